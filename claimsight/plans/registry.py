@@ -166,3 +166,58 @@ def insurer_dimension_history_job(spark: SparkSession, data_dir: str) -> DataFra
 def registry_release_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_release_diff(read_table(spark, data_dir, "insurers"),
                                  read_table(spark, data_dir, "registry_releases"))
+
+
+def insurer_entity_resolution(insurers: DataFrame) -> DataFrame:
+    """Group registrations of one company, linked through a shared tax id or legal name.
+
+    Tax ids are compared with ``.``, ``-`` and ``/`` removed and zero-padded
+    to 14 characters; names trimmed and upper-cased.  ``entity`` is the
+    smallest registration number (as an integer) of the component and
+    ``size`` its number of registrations.
+    """
+    from claimsight.functions.registration import registration_number
+    from claimsight.operators.components import connected_components
+
+    stripped = F.translate(F.col("CNPJ"), "./-", "")
+    tax_key = F.when(F.length(stripped) < 14, F.lpad(stripped, 14, "0")).otherwise(stripped)
+    name_key = F.upper(F.trim(F.col("Razao_Social")))
+    nodes = insurers.select(
+        F.col("REGISTRO_OPERADORA").alias("node"),
+        F.concat(F.lit("c:"), tax_key).alias("tax_key"),
+        F.concat(F.lit("n:"), name_key).alias("name_key"),
+        F.struct(F.coalesce(registration_number(F.col("REGISTRO_OPERADORA")), F.lit(2**63 - 1)).alias("n"),
+                 F.col("REGISTRO_OPERADORA").alias("t")).alias("label"),
+    )
+    memberships = nodes.select("node", F.explode(F.array("tax_key", "name_key")).alias("key")).filter(
+        F.col("key").isNotNull())
+    comps = connected_components(memberships, nodes.select("node", "label"))
+    sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    entity = F.when(F.col("label.n") != F.lit(2**63 - 1), F.col("label.n"))
+    return comps.join(sizes, "label").select(F.col("node").alias("REGISTRO_OPERADORA"),
+                                             entity.cast("bigint").alias("entity"), "size")
+
+
+def upsert_insurer_dimension(spark: SparkSession, releases: DataFrame, path: str) -> DataFrame:
+    """Merge registry releases into the insurer dimension stored at ``path``.
+
+    The newest release of each registration wins (see :func:`latest_states`);
+    only the storage buckets holding merged registrations are rewritten.
+    """
+    from claimsight.operators.dimension import merge_dimension, read_dimension
+
+    merge_dimension(spark, path, latest_states(releases), "REGISTRO_OPERADORA",
+                    order=["last_release", "UF", "Razao_Social", "CNPJ"])
+    return read_dimension(spark, path).select(*DIMENSION_COLUMNS)
+
+
+def insurer_entity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insurer_entity_resolution(read_table(spark, data_dir, "insurers"))
+
+
+def upsert_insurer_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole release feed into a new stored dimension and read it back."""
+    from claimsight.session import fresh_dir
+
+    return upsert_insurer_dimension(spark, read_table(spark, data_dir, "registry_releases"),
+                                    fresh_dir(spark, "insurer_dimension"))

@@ -101,3 +101,24 @@ SELECT REGISTRO_OPERADORA,
        CASE WHEN NOT in_feed THEN 'added' WHEN NOT in_cur THEN 'missing' ELSE 'changed' END AS status,
        CASE WHEN in_feed AND in_cur THEN ch ELSE CAST([] AS VARCHAR[]) END AS changed_columns
 FROM j WHERE NOT in_feed OR NOT in_cur OR len(ch) > 0"""
+
+INSURER_ENTITY_RESOLUTION_SQL = """
+WITH RECURSIVE n AS (
+  SELECT REGISTRO_OPERADORA AS node, TRY_CAST(REGISTRO_OPERADORA AS BIGINT) AS num,
+         CASE WHEN length(replace(replace(replace(CNPJ, '.', ''), '-', ''), '/', '')) < 14
+              THEN lpad(replace(replace(replace(CNPJ, '.', ''), '-', ''), '/', ''), 14, '0')
+              ELSE replace(replace(replace(CNPJ, '.', ''), '-', ''), '/', '') END AS tk,
+         upper(trim(Razao_Social)) AS nk
+  FROM insurers
+), e AS (
+  SELECT a.node AS src, b.node AS dst FROM n a JOIN n b ON a.tk = b.tk
+  UNION SELECT a.node, b.node FROM n a JOIN n b ON a.nk = b.nk
+  UNION SELECT node, node FROM n
+), reach(src, dst) AS (
+  SELECT src, dst FROM e
+  UNION SELECT r.src, e.dst FROM reach r JOIN e ON r.dst = e.src
+), comp AS (
+  SELECT r.src AS node, min(n.num) AS entity, count(DISTINCT r.dst) AS size
+  FROM reach r JOIN n ON n.node = r.dst GROUP BY r.src
+)
+SELECT node AS REGISTRO_OPERADORA, entity, size FROM comp"""
