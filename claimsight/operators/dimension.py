@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight.sources.paths import path_exists
+
 BUCKET = "_bucket"
 
 
@@ -20,10 +22,7 @@ def _bucket_of(key: str, buckets: int) -> Column:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def read_dimension(spark: SparkSession, path: str) -> DataFrame:

@@ -55,29 +55,39 @@ def _named_last(order_cols: list[str], name: str) -> F.Column:
     return F.max(F.when(F.col(name).isNotNull(), F.struct(*[F.col(c) for c in order_cols], F.col(name).alias("name"))))
 
 
-def consolidate_expenses(ledger: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Consolidated claim-expense table: one row per distinct tax id, name, year, quarter and amount.
-
-    One shuffle groups the kept lines by ``(CNPJ, year, quarter, amount)``
-    with map-side partial aggregation, keeping the last name seen in each
-    group; a second, registry-sized aggregate picks each tax id's last name.
+def consolidate_kept(kept: DataFrame, order: list[str], by: list[str] | None = None) -> DataFrame:
+    """Consolidate kept claim lines: distinct amounts per tax id and quarter, one name per tax id.
+
+    ``kept`` needs ``CNPJ``, ``Razao_Social``, ``statement_date``, ``ANO``,
+    ``amount`` and the ``order`` columns; ``by`` names columns that split the
+    result into independent tables (for example one per site).  One shuffle
+    groups the lines by ``(by, CNPJ, year, quarter, amount)`` with map-side
+    partial aggregation, keeping the last name seen in each group; a second,
+    registry-sized aggregate picks each tax id's last name, so no window ever
+    holds a whole (possibly huge) insurer.
     """
-    kept = kept_claim_lines(ledger, insurers).withColumn("TRIMESTRE", quarter_label(F.col("statement_date")))
-    groups = kept.groupBy("CNPJ", "ANO", "TRIMESTRE", F.col("amount").alias("ValorDespesas")).agg(
-        _named_last(_FILE_ORDER, "Razao_Social").alias("_last")
+    by = list(by or [])
+    kept = kept.withColumn("TRIMESTRE", quarter_label(F.col("statement_date")))
+    groups = kept.groupBy(*by, "CNPJ", "ANO", "TRIMESTRE", F.col("amount").alias("ValorDespesas")).agg(
+        _named_last(order, "Razao_Social").alias("_last")
     )
     names = (
         groups.filter(F.col("CNPJ").isNotNull())
-        .groupBy("CNPJ")
+        .groupBy(*by, "CNPJ")
         .agg(F.max("_last").alias("_last"))
-        .select("CNPJ", F.col("_last.name").alias("RazaoSocial"))
+        .select(*by, "CNPJ", F.col("_last.name").alias("RazaoSocial"))
     )
-    return groups.join(names, "CNPJ", "left").select(
-        "CNPJ", "RazaoSocial", F.col("ANO").cast("int").alias("ANO"), "TRIMESTRE",
+    return groups.join(names, [*by, "CNPJ"], "left").select(
+        *by, "CNPJ", "RazaoSocial", F.col("ANO").cast("int").alias("ANO"), "TRIMESTRE",
         F.col("ValorDespesas").cast("decimal(18,2)").alias("ValorDespesas"),
     )
 
 
+def consolidate_expenses(ledger: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Consolidated claim-expense table: one row per distinct tax id, name, year, quarter and amount."""
+    return consolidate_kept(kept_claim_lines(ledger, insurers), _FILE_ORDER)
+
+
 def canonical_names(ledger: DataFrame, insurers: DataFrame) -> DataFrame:
     """Each tax id's legal name: the last non-missing name among its kept lines.
 

@@ -151,3 +151,11 @@ SELECT *, CAST(NULL AS VARCHAR) AS Data_Registro_ANS, CAST(NULL AS VARCHAR) AS M
        CAST(NULL AS VARCHAR) AS UF
 FROM ({VALIDATE_EXPENSES_SQL})
 """
+
+WRITE_FIXED_DECIMALS_CSV_SQL = f"""
+SELECT UF, RazaoSocial, Total_Despesas,
+       CAST(round_even(Media_Despesas, 2) AS DECIMAL(28,2)) AS Media_Despesas,
+       CAST(round_even(Desvio_Padrao, 2) AS DECIMAL(28,2)) AS Desvio_Padrao
+FROM ({EXPENSE_REPORT_SQL})"""
+
+WRITE_ZIPPED_CSV_SQL = CONSOLIDATE_EXPENSES_SQL
