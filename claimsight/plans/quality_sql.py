@@ -98,3 +98,16 @@ SELECT t.archive, t.archive_modified, any_value(c.rows) AS rows, count(*) AS lin
 FROM typed t JOIN c ON c.archive = t.archive AND c.archive_modified = t.archive_modified
 LEFT JOIN k ON k.r = t.registration
 GROUP BY t.archive, t.archive_modified"""
+
+STREAM_LATE_LINE_MONITOR_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (archive, archive_modified, member, line_no) * FROM ledger_lines),
+t AS (
+  SELECT archive, archive_modified, {statement_date('DATA')} AS d,
+         CASE WHEN regexp_full_match(archive, '[1-4]T[0-9]{{4}}\\.zip')
+              THEN CAST(substr(archive, 3, 4) AS INT) * 4 + CAST(substr(archive, 1, 1) AS INT) - 1 END AS aq
+  FROM l
+)
+SELECT archive, archive_modified, count(*) AS late_lines,
+       CAST(min((year(d), quarter(d)))[1] AS INT) AS oldest_ano,
+       CAST(min((year(d), quarter(d)))[2] AS INT) AS oldest_trimestre
+FROM t WHERE d IS NOT NULL AND year(d) * 4 + quarter(d) - 1 < aq GROUP BY ALL"""
