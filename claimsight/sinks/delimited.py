@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.operators.numbering import number_rows
+from claimsight.sources.delimited import EMPTY_MARK, restore_empty_strings
 
 WRITE_OPTIONS = {
     "sep": ";",
@@ -32,6 +33,8 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "nullValue": "",
+    "emptyValue": EMPTY_MARK,
 }
 
 
@@ -43,7 +46,7 @@ def write_delimited(df: DataFrame, path: str, single_file: bool = False) -> None
 
 def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read files written by :func:`write_delimited` with an explicit schema."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return restore_empty_strings(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
 
 
 def write_numbered(df: DataFrame, path: str, order: list[str] | None = None) -> None:
