@@ -154,8 +154,8 @@ FROM ({VALIDATE_EXPENSES_SQL})
 
 WRITE_FIXED_DECIMALS_CSV_SQL = f"""
 SELECT UF, RazaoSocial, Total_Despesas,
-       CAST(round_even(Media_Despesas, 2) AS DECIMAL(28,2)) AS Media_Despesas,
-       CAST(round_even(Desvio_Padrao, 2) AS DECIMAL(28,2)) AS Desvio_Padrao
+       CAST(round_even(CAST(Media_Despesas AS DECIMAL(28,4)), 2) AS DECIMAL(28,2)) AS Media_Despesas,
+       CAST(round_even(CAST(Desvio_Padrao AS DECIMAL(28,4)), 2) AS DECIMAL(28,2)) AS Desvio_Padrao
 FROM ({EXPENSE_REPORT_SQL})"""
 
 WRITE_ZIPPED_CSV_SQL = CONSOLIDATE_EXPENSES_SQL
