@@ -153,5 +153,5 @@ SELECT registration, CAST(year(d) AS INT) AS ANO, CAST(quarter(d) AS INT) AS TRI
        CAST(sum(amount) - sum(opening) AS DECIMAL(29,2)) AS movement
 FROM parsed WHERE d IS NOT NULL AND registration IS NOT NULL GROUP BY ALL"""
 
-APPROX_DISTINCT_FILERS_SQL = f"""WITH {CLAIMS_CTE}
+EXACT_DISTINCT_FILERS_SQL = f"""WITH {CLAIMS_CTE}
 SELECT ANO, TRIMESTRE, CAST(count(DISTINCT registration) AS DOUBLE) AS filers FROM claims GROUP BY ALL"""
