@@ -22,7 +22,8 @@ def _bucket_of(key: str, buckets: int) -> Column:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path + "/_SUCCESS")
+    # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
+    return path_exists(spark, path)
 
 
 def read_dimension(spark: SparkSession, path: str) -> DataFrame:

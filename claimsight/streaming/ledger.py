@@ -49,7 +49,7 @@ def merge_claim_lines(spark: SparkSession, batch: DataFrame, state_path: str) ->
     touched = [r[0] for r in claims.select("archive").distinct().collect()]
     if not touched:
         return []
-    if path_exists(spark, f"{state_path}/_SUCCESS"):
+    if path_exists(spark, state_path):
         stored = spark.read.parquet(state_path).filter(F.col("archive").isin(touched)).select(*STATE_COLUMNS)
         claims = stored.unionByName(claims)
     newest = claims.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified"))
