@@ -248,7 +248,13 @@ def expenses_for_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expenses_for_tax_id(stored: DataFrame, cnpj: str) -> DataFrame:
-    """Rows of one tax id; on a tax-id-bucketed table only its bucket is read."""
+    """Rows of one tax id; on a tax-id-bucketed table only its bucket is read.
+
+    Spark drops the bucketed scan of a plain filter (nothing downstream needs
+    the bucketing), and with it bucket pruning; key lookups on bucketed tables
+    therefore keep bucketed scans on for the session.
+    """
+    stored.sparkSession.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     return stored.filter(F.col("CNPJ") == F.lit(cnpj))
 
 
