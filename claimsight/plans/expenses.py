@@ -71,12 +71,10 @@ def consolidate_kept(kept: DataFrame, order: list[str], by: list[str] | None = N
     groups = kept.groupBy(*by, "CNPJ", "ANO", "TRIMESTRE", F.col("amount").alias("ValorDespesas")).agg(
         _named_last(order, "Razao_Social").alias("_last")
     )
-    names = (
-        groups.filter(F.col("CNPJ").isNotNull())
-        .groupBy(*by, "CNPJ")
-        .agg(F.max("_last").alias("_last"))
-        .select(*by, "CNPJ", F.col("_last.name").alias("RazaoSocial"))
-    )
+    # No NULL-key filter here: NULL tax ids never match in the join, and an
+    # unfiltered aggregate shares the grouping shuffle above.
+    names = groups.groupBy(*by, "CNPJ").agg(F.max("_last").alias("_last")).select(
+        *by, "CNPJ", F.col("_last.name").alias("RazaoSocial"))
     return groups.join(names, [*by, "CNPJ"], "left").select(
         *by, "CNPJ", "RazaoSocial", F.col("ANO").cast("int").alias("ANO"), "TRIMESTRE",
         F.col("ValorDespesas").cast("decimal(18,2)").alias("ValorDespesas"),

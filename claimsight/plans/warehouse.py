@@ -195,7 +195,7 @@ def append_expense_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load facts up to 2024 (and undated), then append 2025 with ids continuing the stored ones."""
     db = create_warehouse(spark, fresh_dir(spark, "warehouse"))
     load_dimension(spark, db, read_table(spark, data_dir, "insurers"))
-    consolidated = _consolidated(spark, data_dir)
+    consolidated = _consolidated(spark, data_dir).checkpoint(eager=True)
     first = load_facts(spark, db, consolidated.filter(F.col("ANO").isNull() | (F.col("ANO") <= 2024)))
     next_id = spark.table(f"{db}.despesas_consolidadas").select(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
     second = load_facts(spark, db, consolidated.filter(F.col("ANO") == 2025), first_id=next_id)
@@ -273,6 +273,7 @@ def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsight.plans.expenses import consolidate_expenses, expense_report, validate_expenses
 
     insurers = read_table(spark, data_dir, "insurers")
-    consolidated = consolidate_expenses(read_table(spark, data_dir, "ledger_lines"), insurers)
+    # Facts and the summary both start from the consolidated table: compute it once.
+    consolidated = consolidate_expenses(read_table(spark, data_dir, "ledger_lines"), insurers).checkpoint(eager=True)
     report = expense_report(validate_expenses(consolidated), insurers)
     return load_warehouse(spark, insurers, consolidated, report, fresh_dir(spark, "warehouse"))
