@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.sources.paths import path_exists
+from claimsight.sources.paths import has_data
 
 BUCKET = "_bucket"
 
@@ -23,7 +23,7 @@ def _bucket_of(key: str, buckets: int) -> Column:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
-    return path_exists(spark, path)
+    return has_data(spark, path)
 
 
 def read_dimension(spark: SparkSession, path: str) -> DataFrame:

@@ -10,3 +10,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder holding data files or partition folders (not only markers)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) or "=" in s.getPath().getName()
+               for s in fs.listStatus(hpath))

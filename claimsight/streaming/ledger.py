@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.dates import quarter_label
 from claimsight.operators.ledger import LINE_KEY, claim_accounts, typed_lines
-from claimsight.sources.paths import path_exists
+from claimsight.sources.paths import has_data
 
 LEDGER_SCHEMA = ("archive string, archive_modified timestamp, member string, line_no bigint, DATA string, "
                  "REG_ANS string, CD_CONTA_CONTABIL string, DESCRICAO string, VL_SALDO_INICIAL string, "
@@ -49,7 +49,7 @@ def merge_claim_lines(spark: SparkSession, batch: DataFrame, state_path: str) ->
     touched = [r[0] for r in claims.select("archive").distinct().collect()]
     if not touched:
         return []
-    if path_exists(spark, state_path):
+    if has_data(spark, state_path):
         stored = spark.read.parquet(state_path).filter(F.col("archive").isin(touched)).select(*STATE_COLUMNS)
         claims = stored.unionByName(claims)
     newest = claims.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified"))
