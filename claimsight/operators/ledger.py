@@ -28,8 +28,17 @@ def latest_versions(lines: DataFrame, archive: str = "archive", version: str = "
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once; repeated deliveries of a line are whole-row copies."""
-    return lines.dropDuplicates(LINE_KEY)
+    """Each line once.
+
+    Repeated deliveries of a line are whole-row copies, so a plain
+    ``distinct`` over the (already projected) columns, which must include the
+    line key, removes them; unlike ``dropDuplicates`` on the key it runs as a
+    hash aggregation instead of sorting every line.
+    """
+    missing = [c for c in LINE_KEY if c not in lines.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line key columns, missing {missing}")
+    return lines.distinct()
 
 
 def claim_accounts(lines: DataFrame, prefix: str = CLAIM_PREFIX) -> DataFrame:

@@ -141,10 +141,10 @@ def account_code_catalog(ledger: DataFrame) -> DataFrame:
 
 def ledger_quality_by_archive(ledger: DataFrame, insurers: DataFrame) -> DataFrame:
     """Rows, distinct lines, unreadable dates and amounts, unknown registrations per archive version."""
-    per_line = ledger.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("DATA").alias("DATA"), F.first("REG_ANS").alias("REG_ANS"),
-        F.first("VL_SALDO_FINAL").alias("VL_SALDO_FINAL"),
-        F.first("VL_SALDO_INICIAL").alias("VL_SALDO_INICIAL"), F.first("CD_CONTA_CONTABIL").alias("CD_CONTA_CONTABIL"))
+    # Copies of a line are whole-row duplicates: grouping by the columns used
+    # counts them with a hash aggregation.
+    used = [*LINE_KEY, "DATA", "REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_INICIAL", "VL_SALDO_FINAL"]
+    per_line = ledger.groupBy(*used).agg(F.count(F.lit(1)).alias("_copies"))
     t = typed_lines(per_line)
     known = registry_by_number(insurers).distinct().withColumn("_known", F.lit(True))
     t = t.join(known, "registration", "left")

@@ -36,7 +36,8 @@ def repair_tax_ids(extracts: DataFrame) -> DataFrame:
 
 def tax_id_rejects(extracts: DataFrame) -> DataFrame:
     """Extract rows that validation drops, each with the first rule it breaks."""
-    rows = extracts.dropDuplicates(["extract", "row_no"])
+    # Rows equal in (extract, row_no) are whole-row copies.
+    rows = extracts.select("extract", "row_no", "CNPJ", "RazaoSocial", "ValorDespesas").distinct()
     amount = plain_amount(F.col("ValorDespesas"))
     reason = (
         F.when(F.col("CNPJ").isNull(), F.lit("missing_cnpj"))
