@@ -38,8 +38,17 @@ def read_ledger_stream(spark: SparkSession, source: str, files_per_batch: int |
     return reader.parquet(source)
 
 
+WRITE_SPREAD = 16
+
+
 def _overwrite_archives(df: DataFrame, path: str) -> None:
-    (df.repartition("archive").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions of the archives present in ``df``.
+
+    Rows are spread over up to ``WRITE_SPREAD`` writers per archive, so an
+    archive holding a large share of all lines is not written by one task.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SPREAD))
+    (df.repartition("archive", salt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("archive").parquet(path))
 
 
