@@ -66,9 +66,9 @@ class _ZippedCsvWriter(DataSourceArrowWriter):
         if rows == 0:
             return _Written(None, None)
         fs, root = _fs(self.path)
-        staged = f"{root}/{_STAGING}/{self.job}-{part:05d}-{attempt}.zip"
+        staged = f"{root}/{_STAGING}-{self.job}/{part:05d}-{attempt}.zip"
         final = f"{root}/part-{part:05d}-{self.job}.zip"
-        fs.create_dir(f"{root}/{_STAGING}", recursive=True)
+        fs.create_dir(f"{root}/{_STAGING}-{self.job}", recursive=True)
         data = io.BytesIO()
         with zipfile.ZipFile(data, "w", compression=zipfile.ZIP_DEFLATED) as book:
             book.writestr(self.member, buffer.getvalue().encode("utf-8"))
@@ -76,20 +76,21 @@ class _ZippedCsvWriter(DataSourceArrowWriter):
             out.write(data.getvalue())
         return _Written(staged, final)
 
+    def _drop_staging(self, fs, root: str) -> None:
+        staging = f"{root}/{_STAGING}-{self.job}"
+        if fs.get_file_info(staging).type != pafs.FileType.NotFound:
+            fs.delete_dir(staging)
+
     def commit(self, messages: list[_Written]) -> None:
-        fs, _ = _fs(self.path)
+        fs, root = _fs(self.path)
         for m in messages:
             if m is not None and m.staged:
                 fs.move(m.staged, m.final)
+        self._drop_staging(fs, root)
 
     def abort(self, messages: list[_Written]) -> None:
-        fs, _ = _fs(self.path)
-        for m in messages:
-            if m is not None and m.staged:
-                try:
-                    fs.delete_file(m.staged)
-                except FileNotFoundError:
-                    pass
+        fs, root = _fs(self.path)
+        self._drop_staging(fs, root)
 
 
 class ZippedCsvDataSource(DataSource):
