@@ -117,6 +117,36 @@ def check_summary(report: DataFrame) -> DataFrame:
     return _first_accepted(rows, ["razao_social", "uf"], reason)
 
 
+def bulk_load(spark: SparkSession, path: str, table: str, mapping: dict[str, str]) -> DataFrame:
+    """Load a ';'-separated UTF-8 file with a header into ``table``, mapping columns by name.
+
+    ``mapping`` maps table columns to file columns.  Values are converted with
+    ``try_cast`` to the table's types; rows whose values do not fit (wrong
+    type or too long) are returned with a reason instead of being stored.
+    Returns every file row with ``accepted`` and ``reason``.
+    """
+    from claimsight.sinks.delimited import READ_OPTIONS
+    from claimsight.sources.delimited import restore_empty_strings
+
+    target = spark.table(table)
+    rows = restore_empty_strings(spark.read.options(**READ_OPTIONS).csv(path))
+    converted, problems = [], []
+    for field in target.schema.fields:
+        source = F.col(f"`{mapping[field.name]}`") if field.name in mapping else F.lit(None)
+        kind = field.dataType.simpleString()
+        limit = field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", "")
+        value = source.try_cast("string" if kind == "string" else kind)
+        converted.append(value.alias(field.name))
+        problems.append(F.when(source.isNotNull() & value.isNull(), F.lit("bad_value")))
+        if limit.startswith(("varchar(", "char(")):
+            n = int(limit[limit.index("(") + 1:-1])
+            problems.append(F.when(F.length(value) > n, F.lit("too_long")))
+    checked = rows.select(*converted, F.coalesce(*problems).alias("reason")).withColumn(
+        "accepted", F.col("reason").isNull()).checkpoint(eager=True)
+    checked.filter("accepted").select(*target.columns).write.insertInto(table)
+    return checked
+
+
 def _store_rejects(checked: DataFrame, db: str, target: str) -> None:
     rejected = checked.filter(~F.col("accepted")).select(
         F.lit(target).alias("target"), "seq", "reason", F.to_json(F.struct(*checked.columns)).alias("row"))
