@@ -43,24 +43,26 @@ def member_kind(name: str) -> str:
     return "other"
 
 
-def _text_records(data: bytes, encoding: str = "latin-1") -> Iterator[list[str]]:
-    reader = csv.reader(io.StringIO(data.decode(encoding), newline=""), delimiter=";", quotechar='"',
-                        doublequote=True)
+def _text_records(stream, encoding: str = "latin-1") -> Iterator[list[str]]:
+    """Records of a delimited member, decoded and parsed as the bytes stream in."""
+    text = io.TextIOWrapper(stream, encoding=encoding, newline="")
+    reader = csv.reader(text, delimiter=";", quotechar='"', doublequote=True)
     for record in reader:
         if record:
             yield record
 
 
-def member_records(name: str, data: bytes) -> tuple[list[str] | None, Iterator[tuple[int, list]]]:
+def member_records(name: str, data) -> tuple[list[str] | None, Iterator[tuple[int, list]]]:
     """Header and data records of one member.
 
-    Each record is ``(line, values)`` where ``values`` holds ``(text, is_number)``
-    per header column, or None for an empty field or absent cell.  Other
-    members give ``(None, empty)``.
+    ``data`` is the member's bytes or a binary stream of them (text members
+    are parsed as they stream).  Each record is ``(line, values)`` where
+    ``values`` holds ``(text, is_number)`` per header column, or None for an
+    empty field or absent cell.  Other members give ``(None, empty)``.
     """
     kind = member_kind(name)
     if kind == "text":
-        records = _text_records(data)
+        records = _text_records(io.BytesIO(data) if isinstance(data, bytes) else data)
         header = next(records, None)
 
         def text_rows():
@@ -68,7 +70,7 @@ def member_records(name: str, data: bytes) -> tuple[list[str] | None, Iterator[t
                 yield line, [((v, False) if v != "" else None) for v in rec]
         return header, text_rows()
     if kind == "sheet":
-        rows = sheet_rows(data)
+        rows = sheet_rows(data if isinstance(data, bytes) else data.read())
         first = next(rows, None)
         if first is None:
             return [], iter(())
@@ -124,7 +126,7 @@ def _layout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if kind == "other":
                     out.append((url, modified, index, info.filename, None, False, "format"))
                     continue
-                header, rows = member_records(info.filename, book.read(info))
+                header, rows = member_records(info.filename, book.open(info))
                 header = list(header or [])
                 if any(c not in header for c in LEDGER_COLUMNS):
                     reason = "missing_columns"
@@ -151,7 +153,7 @@ def _lines(require_all: bool, kinds: tuple[str, ...], sheet_row_numbers: bool =
                 for index, info, book in _archive_members(payload):
                     if member_kind(info.filename) not in kinds:
                         continue
-                    header, rows = member_records(info.filename, book.read(info))
+                    header, rows = member_records(info.filename, book.open(info))
                     header = list(header or [])
                     if require_all and any(c not in header for c in LEDGER_COLUMNS):
                         continue
