@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.dates import quarter_label
-from claimsight.operators.ledger import LINE_KEY, claim_accounts, typed_lines
+from claimsight.operators.ledger import LINE_KEY, claim_accounts, distinct_lines, typed_lines
 from claimsight.sources.paths import has_data
 
 LEDGER_SCHEMA = ("archive string, archive_modified timestamp, member string, line_no bigint, DATA string, "
@@ -54,15 +54,16 @@ def _overwrite_archives(df: DataFrame, path: str) -> None:
 
 def merge_claim_lines(spark: SparkSession, batch: DataFrame, state_path: str) -> list[str]:
     """Merge a batch of raw ledger lines into the claim-line state; returns the touched archives."""
+    touched = [r[0] for r in claim_accounts(batch).select("archive").distinct().collect()]
     claims = typed_lines(claim_accounts(batch)).select(*STATE_COLUMNS)
-    touched = [r[0] for r in claims.select("archive").distinct().collect()]
     if not touched:
         return []
     if has_data(spark, state_path):
         stored = spark.read.parquet(state_path).filter(F.col("archive").isin(touched)).select(*STATE_COLUMNS)
         claims = stored.unionByName(claims)
     newest = claims.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified"))
-    merged = claims.join(newest, ["archive", "archive_modified"], "left_semi").dropDuplicates(LINE_KEY)
+    merged = distinct_lines(claims.join(newest, ["archive", "archive_modified"], "left_semi"))
+    # The merge reads the partitions it replaces, so it is materialised first.
     _overwrite_archives(merged.checkpoint(eager=True), state_path)
     return touched
 
@@ -71,7 +72,7 @@ def rebuild_partials(spark: SparkSession, state_path: str, partial_path: str, to
                      partial: Callable[[DataFrame], DataFrame]) -> None:
     """Recompute the per-archive partial aggregates of the touched archives."""
     lines = spark.read.parquet(state_path).filter(F.col("archive").isin(touched))
-    _overwrite_archives(partial(lines).checkpoint(eager=True), partial_path)
+    _overwrite_archives(partial(lines), partial_path)
 
 
 def run_archive_stream(spark: SparkSession, stream: DataFrame, work_dir: str,
@@ -91,7 +92,7 @@ def run_archive_stream(spark: SparkSession, stream: DataFrame, work_dir: str,
         if not touched:
             return
         rebuild_partials(spark, state, partials, touched, partial)
-        publish(spark.read.parquet(partials)).checkpoint(eager=True).write.mode("overwrite").parquet(result)
+        publish(spark.read.parquet(partials)).write.mode("overwrite").parquet(result)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
