@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.operators.ledger import LEDGER_COLUMNS
+from claimsight.functions.amounts import locale_amount, plain_amount
+from claimsight.functions.dates import statement_date
+from claimsight.functions.registration import registration_number
+from claimsight.operators.ledger import CLAIM_PREFIX, LEDGER_COLUMNS, registry_by_number
+from claimsight.plans.discovery import find_dataset_link, latest_page_links, latest_year_link, select_archives
+from claimsight.plans.expenses import consolidate_kept
 from claimsight.sources.archives import ledger_lines_of, list_members, member_layout, spreadsheet_rows_of
 from claimsight.sources.tables import read_table
 
@@ -57,8 +62,6 @@ def site_archives(pages: DataFrame, archives: DataFrame, n: int = 3, newest: boo
     stored archive at that URL (absent ones are skipped).  Columns: ``site``,
     ``rank`` (link order), ``url``, ``modified``, ``payload``.
     """
-    from claimsight.plans.discovery import find_dataset_link, latest_page_links, latest_year_link, select_archives
-
     links = latest_page_links(pages)
     roots = find_dataset_link(links.filter(F.col("url").endswith("/pda/"))).select(
         F.col("url").alias("site"), "dataset_url")
@@ -77,12 +80,6 @@ def consolidate_latest_year(pages: DataFrame, archives: DataFrame, insurers: Dat
     order, member, line; a closing amount stored as a number in a workbook
     keeps its value instead of the locale rule.
     """
-    from claimsight.functions.amounts import locale_amount, plain_amount
-    from claimsight.functions.dates import statement_date
-    from claimsight.operators.ledger import CLAIM_PREFIX, registry_by_number
-    from claimsight.functions.registration import registration_number
-    from claimsight.plans.expenses import consolidate_kept
-
     chosen = site_archives(pages, archives)
     lines = ledger_lines_of(chosen).join(chosen.select("site", "rank", "url", "modified"), ["url", "modified"])
     claims = lines.filter(F.col("CD_CONTA_CONTABIL").startswith(CLAIM_PREFIX))

@@ -7,7 +7,6 @@ folder and returns what a downstream reader gets back from the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimsight.plans.expenses import consolidate_expenses_job, expense_report_job
 from claimsight.session import fresh_dir

@@ -1,10 +1,9 @@
 """Reference SQL (DuckDB dialect) for the registry jobs."""
 
-from claimsight.plans.expenses_sql import locale_amount, normalize_tax_id, tax_id_valid
+from claimsight.plans.expenses_sql import digits_hold, normalize_tax_id, tax_id_valid
 
 
 def _status(z: str) -> str:
-    from claimsight.plans.expenses_sql import digits_hold
     return f"""CASE WHEN {z} IS NULL THEN 'missing'
      WHEN NOT regexp_full_match({z}, '[0-9]+') THEN 'not_digits'
      WHEN length({z}) <> 14 THEN 'wrong_length'

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.operators.numbering import number_rows
-from claimsight.plans.archives import consolidate_latest_year, skipped_members
+from claimsight.plans.archives import consolidate_latest_year, site_archives, skipped_members
 from claimsight.plans.delivery import STATISTICS
 from claimsight.plans.expenses import consolidate_expenses, expense_report, validate_expenses
 from claimsight.plans.quality import ledger_parse_quarantine
@@ -66,8 +66,6 @@ def run_latest_year(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     pages = read_table(spark, data_dir, "listing_pages")
     archives = read_table(spark, data_dir, "ledger_archives")
     paths = {"skipped": f"{out_dir}/membros_ignorados", "by_site": f"{out_dir}/consolidado_por_site"}
-    from claimsight.plans.archives import site_archives
-
     chosen = site_archives(pages, archives)
     skipped_members(chosen.drop("site", "rank")).write.mode("overwrite").parquet(paths["skipped"])
     result = consolidate_latest_year(pages, archives, read_table(spark, data_dir, "insurers"))

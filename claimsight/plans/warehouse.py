@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.registration import registration_number
 from claimsight.operators.numbering import number_rows
+from claimsight.plans.expenses import (
+    consolidate_expenses,
+    consolidate_expenses_job,
+    expense_report,
+    expense_report_job,
+    validate_expenses,
+)
 from claimsight.session import fresh_dir
+from claimsight.sinks.delimited import READ_OPTIONS
+from claimsight.sources.delimited import restore_empty_strings
 from claimsight.sources.tables import read_table
 
 DIMENSION_DDL = ("registro_ans VARCHAR(20), cnpj VARCHAR(14), razao_social VARCHAR(255), "
@@ -125,8 +134,6 @@ def bulk_load(spark: SparkSession, path: str, table: str, mapping: dict[str, str
     type or too long) are returned with a reason instead of being stored.
     Returns every file row with ``accepted`` and ``reason``.
     """
-    from claimsight.sinks.delimited import READ_OPTIONS
-    from claimsight.sources.delimited import restore_empty_strings
 
     target = spark.table(table)
     rows = restore_empty_strings(spark.read.options(**READ_OPTIONS).csv(path))
@@ -195,8 +202,6 @@ def load_warehouse(spark: SparkSession, insurers: DataFrame, consolidated: DataF
 # ----------------------------------------------------------------------------- jobs
 
 def _consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimsight.plans.expenses import consolidate_expenses_job
-
     return consolidate_expenses_job(spark, data_dir)
 
 
@@ -213,8 +218,6 @@ def load_expense_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_expense_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimsight.plans.expenses import expense_report_job
-
     db = create_warehouse(spark, fresh_dir(spark, "warehouse"))
     checked = load_summary(spark, db, expense_report_job(spark, data_dir))
     return checked.select("razao_social", "uf", "total_despesas", "media_despesas", "desvio_padrao", "accepted",
@@ -300,8 +303,6 @@ def expenses_for_tax_id_job(spark: SparkSession, data_dir: str, registration: st
 
 
 def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimsight.plans.expenses import consolidate_expenses, expense_report, validate_expenses
-
     insurers = read_table(spark, data_dir, "insurers")
     # Facts and the summary both start from the consolidated table: compute it once.
     consolidated = consolidate_expenses(read_table(spark, data_dir, "ledger_lines"), insurers).checkpoint(eager=True)

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimsight.operators.ledger import LEDGER_COLUMNS
 from claimsight.sources.workbook import plain_number, serial_date, sheet_rows

@@ -17,8 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.functions.dates import quarter_label
-from claimsight.operators.ledger import LINE_KEY, claim_accounts, distinct_lines, typed_lines
+from claimsight.functions.dates import archive_period, quarter_index, quarter_label
+from claimsight.operators.ledger import LINE_KEY, claim_accounts, distinct_lines, registry_by_number, typed_lines
 from claimsight.sources.paths import has_data
 
 LEDGER_SCHEMA = ("archive string, archive_modified timestamp, member string, line_no bigint, DATA string, "
@@ -104,8 +104,6 @@ def run_archive_stream(spark: SparkSession, stream: DataFrame, work_dir: str,
 
 def consolidation_partial(insurers: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Per archive: distinct (tax id, year, quarter, amount) with the last name seen, in file order."""
-    from claimsight.operators.ledger import registry_by_number
-
     registry = registry_by_number(insurers, "CNPJ", "Razao_Social")
 
     def partial(lines: DataFrame) -> DataFrame:
@@ -167,8 +165,6 @@ def late_line_counts(stream: DataFrame) -> DataFrame:
     archive name declares.  Copies of a line are dropped within the event
     time watermark on the archive version, which bounds the dedup state.
     """
-    from claimsight.functions.dates import archive_period, quarter_index
-
     year, quarter = archive_period(F.col("archive"))
     typed = typed_lines(stream.withWatermark("archive_modified", "1 day").dropDuplicatesWithinWatermark(LINE_KEY))
     late = typed.filter(quarter_index(F.col("ANO"), F.col("TRIMESTRE")) < quarter_index(year, quarter))

@@ -1,9 +1,7 @@
 """Delivery runs write what downstream readers expect."""
 
-import io
 import os
 import zipfile
-from collections import Counter
 
 import pytest
 
