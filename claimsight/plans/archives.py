@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.amounts import locale_amount, plain_amount
-from claimsight.functions.dates import statement_date
+from claimsight.functions.dates import archive_period, statement_date
 from claimsight.functions.registration import registration_number
 from claimsight.operators.ledger import CLAIM_PREFIX, LEDGER_COLUMNS, registry_by_number
 from claimsight.plans.discovery import find_dataset_link, latest_page_links, latest_year_link, select_archives
@@ -98,3 +98,23 @@ def consolidate_latest_year_job(spark: SparkSession, data_dir: str) -> DataFrame
     return consolidate_latest_year(read_table(spark, data_dir, "listing_pages"),
                                    read_table(spark, data_dir, "ledger_archives"),
                                    read_table(spark, data_dir, "insurers"))
+
+
+def archive_publication_delays(archives: DataFrame) -> DataFrame:
+    """Per archive URL: the quarter its name declares, first and last publication, versions and delay.
+
+    ``delay_days`` counts days from the end of the declared quarter to the
+    first publication; NULL when the name declares no quarter.
+    """
+    year, quarter = archive_period(F.col("archive"))
+    per_url = archives.groupBy("url", "archive").agg(
+        F.min("modified").alias("first_published"), F.max("modified").alias("last_published"),
+        F.count(F.lit(1)).alias("versions"))
+    quarter_end = F.last_day(F.make_date(year, quarter * 3, F.lit(1)))
+    return per_url.select(
+        "url", "archive", year.alias("ano"), quarter.alias("trimestre"), "first_published", "last_published",
+        "versions", F.datediff(F.to_date("first_published"), quarter_end).alias("delay_days"))
+
+
+def archive_publication_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive_publication_delays(read_table(spark, data_dir, "ledger_archives"))

@@ -373,3 +373,19 @@ def approx_top_filers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_state_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_state_median(_claims(spark, data_dir), _insurers(spark, data_dir))
+
+
+def claims_by_account_year(claims: DataFrame) -> DataFrame:
+    """Yearly claim expense per claim account code across all insurers.
+
+    Shows how spending moves between kinds of claim events; parent and child
+    codes are reported separately, as filed.
+    """
+    return claims.groupBy("CD_CONTA_CONTABIL", "ANO").agg(
+        F.sum("amount").cast(MONEY).alias("total"), F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("registration").alias("insurers"),
+    ).select("CD_CONTA_CONTABIL", F.col("ANO").cast("int").alias("ANO"), "total", "lines", "insurers")
+
+
+def claims_by_account_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claims_by_account_year(_claims(spark, data_dir))

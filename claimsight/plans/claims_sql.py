@@ -155,3 +155,8 @@ FROM parsed WHERE d IS NOT NULL AND registration IS NOT NULL GROUP BY ALL"""
 
 EXACT_DISTINCT_FILERS_SQL = f"""WITH {CLAIMS_CTE}
 SELECT ANO, TRIMESTRE, CAST(count(DISTINCT registration) AS DOUBLE) AS filers FROM claims GROUP BY ALL"""
+
+CLAIMS_BY_ACCOUNT_YEAR_SQL = f"""WITH {CLAIMS_CTE}
+SELECT CD_CONTA_CONTABIL, ANO, CAST(sum(amount) AS DECIMAL(28,2)) AS total, count(*) AS lines,
+       count(DISTINCT registration) AS insurers
+FROM claims GROUP BY ALL"""

@@ -219,3 +219,30 @@ def upsert_insurer_dimension_job(spark: SparkSession, data_dir: str) -> DataFram
     """Merge the whole release feed into a new stored dimension and read it back."""
     return upsert_insurer_dimension(spark, read_table(spark, data_dir, "registry_releases"),
                                     fresh_dir(spark, "insurer_dimension"))
+
+
+def registry_changes_by_release(releases: DataFrame) -> DataFrame:
+    """Per registry release: registrations first listed, cancelled, renamed and moved to another state.
+
+    Built on the validity-dated history: a version starting at a release is
+    compared with the version before it of the same registration.
+    """
+    history = insurer_dimension_history(releases)
+    w = Window.partitionBy("REGISTRO_OPERADORA").orderBy("valid_from")
+    prev = {c: F.lag(c).over(w) for c in ("situacao", "Razao_Social", "UF", "valid_from")}
+    marked = history.select(
+        F.col("valid_from").alias("release_date"),
+        prev["valid_from"].isNull().alias("_new"),
+        (prev["valid_from"].isNotNull() & (F.col("situacao") == "CANCELADA")
+         & ~F.coalesce(prev["situacao"] == "CANCELADA", F.lit(False))).alias("_cancelled"),
+        (prev["valid_from"].isNotNull() & ~prev["Razao_Social"].eqNullSafe(F.col("Razao_Social"))).alias("_renamed"),
+        (prev["valid_from"].isNotNull() & ~prev["UF"].eqNullSafe(F.col("UF"))).alias("_moved"),
+    )
+    return marked.groupBy("release_date").agg(
+        F.count_if("_new").alias("added"), F.count_if("_cancelled").alias("cancelled"),
+        F.count_if("_renamed").alias("renamed"), F.count_if("_moved").alias("moved_state"),
+    )
+
+
+def registry_changes_by_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry_changes_by_release(read_table(spark, data_dir, "registry_releases"))

@@ -121,3 +121,18 @@ WITH RECURSIVE n AS (
   FROM reach r JOIN n ON n.node = r.dst GROUP BY r.src
 )
 SELECT node AS REGISTRO_OPERADORA, entity, size FROM comp"""
+
+REGISTRY_CHANGES_BY_RELEASE_SQL = f"""
+WITH h AS ({INSURER_DIMENSION_HISTORY_SQL}), m AS (
+  SELECT valid_from AS release_date, situacao, Razao_Social, UF,
+         lag(valid_from) OVER w AS pv, lag(situacao) OVER w AS ps, lag(Razao_Social) OVER w AS pr,
+         lag(UF) OVER w AS pu
+  FROM h WINDOW w AS (PARTITION BY REGISTRO_OPERADORA ORDER BY valid_from)
+)
+SELECT release_date,
+       count(*) FILTER (WHERE pv IS NULL) AS added,
+       count(*) FILTER (WHERE pv IS NOT NULL AND situacao = 'CANCELADA' AND ps IS DISTINCT FROM 'CANCELADA')
+         AS cancelled,
+       count(*) FILTER (WHERE pv IS NOT NULL AND pr IS DISTINCT FROM Razao_Social) AS renamed,
+       count(*) FILTER (WHERE pv IS NOT NULL AND pu IS DISTINCT FROM UF) AS moved_state
+FROM m GROUP BY release_date"""

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from claimsight.plans import (
+    archives,
+    archives_sql,
     claims,
     claims_sql,
     discovery,
@@ -25,7 +27,7 @@ from tests.compare import diff, duck, duck_rows, spark_rows
 
 def _pairs():
     pairs = []
-    for jobs, sqls in [(expenses, expenses_sql), (claims, claims_sql), (registry, registry_sql),
+    for jobs, sqls in [(archives, archives_sql), (expenses, expenses_sql), (claims, claims_sql), (registry, registry_sql),
                        (quality, quality_sql), (discovery, discovery_sql), (warehouse, warehouse_sql)]:
         for name in dir(sqls):
             if name.endswith("_SQL") and not name.startswith("_"):
