@@ -58,16 +58,25 @@ FROM kept k LEFT JOIN names n ON k.CNPJ = n.CNPJ
 # Tax-id repair: a number gives its integer part, other text loses . - /;
 # then left-padded to 14 without cutting.
 NORMALIZE_TAX_ID = """(CASE WHEN length(coalesce(
-      CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-           THEN CAST(trunc(TRY_CAST({c} AS DECIMAL(38,4))) AS DECIMAL(38,0))::VARCHAR END,
+      CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+           THEN CAST(TRY_CAST(regexp_extract({c}, '^([+-]?)', 1) || '0' || regexp_extract({c}, '^[+-]?([0-9]*)', 1)
+                     AS DECIMAL(38,0)) AS VARCHAR)
+           WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)[eE][+-]?[0-9]+')
+           THEN CAST(trunc(TRY_CAST({c} AS DECIMAL(38,10))) AS DECIMAL(38,0))::VARCHAR END,
       replace(replace(replace({c}, '.', ''), '-', ''), '/', ''))) < 14
   THEN lpad(coalesce(
-      CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-           THEN CAST(trunc(TRY_CAST({c} AS DECIMAL(38,4))) AS DECIMAL(38,0))::VARCHAR END,
+      CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+           THEN CAST(TRY_CAST(regexp_extract({c}, '^([+-]?)', 1) || '0' || regexp_extract({c}, '^[+-]?([0-9]*)', 1)
+                     AS DECIMAL(38,0)) AS VARCHAR)
+           WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)[eE][+-]?[0-9]+')
+           THEN CAST(trunc(TRY_CAST({c} AS DECIMAL(38,10))) AS DECIMAL(38,0))::VARCHAR END,
       replace(replace(replace({c}, '.', ''), '-', ''), '/', '')), 14, '0')
   ELSE coalesce(
-      CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-           THEN CAST(trunc(TRY_CAST({c} AS DECIMAL(38,4))) AS DECIMAL(38,0))::VARCHAR END,
+      CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+           THEN CAST(TRY_CAST(regexp_extract({c}, '^([+-]?)', 1) || '0' || regexp_extract({c}, '^[+-]?([0-9]*)', 1)
+                     AS DECIMAL(38,0)) AS VARCHAR)
+           WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)[eE][+-]?[0-9]+')
+           THEN CAST(trunc(TRY_CAST({c} AS DECIMAL(38,10))) AS DECIMAL(38,0))::VARCHAR END,
       replace(replace(replace({c}, '.', ''), '-', ''), '/', '')) END)"""
 
 

@@ -46,7 +46,8 @@ def ledger_parse_quarantine(ledger: DataFrame) -> DataFrame:
         .when(F.col("statement_date").isNull(), problem("bad_date", F.col("DATA"))),
         F.when(F.col("VL_SALDO_FINAL").isNull(), problem("missing_amount", none))
         .when(F.col("amount").isNull(), problem("bad_amount", F.col("VL_SALDO_FINAL"))),
-        F.when(F.col("registration").isNull(), problem("bad_registration", F.col("REG_ANS"))),
+        F.when(~F.regexp_replace(F.col("REG_ANS"), r"^\s+|\s+$", "").rlike(r"^[0-9]+$"),
+               problem("bad_registration", F.col("REG_ANS"))),
     )
     exploded = t.select(*LINE_KEY, F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("p"))
     return exploded.select(*LINE_KEY, F.col("p.problem").alias("problem"), F.col("p.raw").alias("raw"))

@@ -26,7 +26,7 @@ UNION ALL SELECT archive, archive_modified, member, line_no, 'missing_amount', N
 UNION ALL SELECT archive, archive_modified, member, line_no, 'bad_amount', VL_SALDO_FINAL FROM typed
   WHERE VL_SALDO_FINAL IS NOT NULL AND sf IS NULL
 UNION ALL SELECT archive, archive_modified, member, line_no, 'bad_registration', REG_ANS FROM typed
-  WHERE registration IS NULL"""
+  WHERE NOT coalesce(regexp_full_match(trim(REG_ANS), '[0-9]+'), false)"""
 
 DUPLICATE_LEDGER_LINES_SQL = """
 SELECT archive, archive_modified, member, line_no, count(*) AS copies FROM ledger_lines

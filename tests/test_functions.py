@@ -72,6 +72,9 @@ TAX_IDS = [
     ("112223330001819", "112223330001819", False),
     ("0", "00000000000000", False),
     ("abc", "00000000000abc", False),
+    ("123456000149.99999", "00123456000149", True),
+    ("000123456000149.0", "00123456000149", True),
+    ("-5", "000000000000-5", False),
 ]
 
 
