@@ -67,6 +67,22 @@ SHEET = workbook([
      ("inline", "3,00")],
 ], ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL", "Eventos Ç"])
 
+# A workbook whose shared string is split into formatted runs.
+RICH = zip_of({
+    "xl/workbook.xml": b'<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheets>'
+                       b'<sheet name="A" sheetId="1"/></sheets></workbook>',
+    "xl/sharedStrings.xml": '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><r><t>EVEN'
+                            '</t></r><r><t>TOS</t></r></si></sst>'.encode(),
+    "xl/worksheets/sheet1.xml": ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                                 '<sheetData><row r="1">'
+                                 + "".join(f'<c r="{chr(65 + i)}1" t="inlineStr"><is><t>{h}</t></is></c>'
+                                           for i, h in enumerate(HEADER.split(";")))
+                                 + '</row><row r="3"><c r="A3" t="inlineStr"><is><t>2024-10-01</t></is></c>'
+                                 '<c r="B3"><v>7</v></c><c r="C3" t="inlineStr"><is><t>411</t></is></c>'
+                                 '<c r="D3" t="s"><v>0</v></c><c r="F3"><v>1E3</v></c></row>'
+                                 '</sheetData></worksheet>').encode(),
+})
+
 ARCHIVES = [
     ("https://x.example/2025/1T2025.zip", "2025-05-01 10:00:00", zip_of({"1T2025.csv": CRLF_TEXT, "leia.pdf": b"%PDF"})),
     ("https://x.example/2025/2T2025.zip", "2025-08-01 10:00:00", zip_of({"2T2025.TXT": REORDERED})),
@@ -74,6 +90,8 @@ ARCHIVES = [
     ("https://x.example/2025/3T2025.zip", "2025-11-01 10:00:00", zip_of({"3T2025.xlsx": SHEET})),
     ("https://x.example/2025/4T2025.zip", "2026-02-01 10:00:00", zip_of({"4T2025.csv": NO_DESCRICAO})),
     ("https://x.example/2025/vazio.zip", "2026-02-01 10:00:00", zip_of({})),
+    ("https://x.example/2024/4T2024.zip", "2025-02-01 10:00:00",
+     zip_of({"4T2024.csv": (HEADER + "\n").encode("latin-1"), "rico.xlsx": RICH})),
 ]
 
 
@@ -97,6 +115,8 @@ def test_layout_reasons(archives):
     assert reasons[("1T2025.zip", "leia.pdf")] == "format"
     assert reasons[("4T2025.zip", "4T2025.csv")] == "missing_columns"
     assert reasons[("vazio.zip", None)] == "no_members"
+    assert reasons[("4T2024.zip", "4T2024.csv")] == "no_rows"
+    assert reasons[("4T2024.zip", "rico.xlsx")] is None
 
 
 def test_parse_current_versions(archives):
@@ -113,9 +133,11 @@ def test_parse_current_versions(archives):
     assert (sheet.CD_CONTA_CONTABIL, sheet.DESCRICAO, sheet.VL_SALDO_INICIAL, sheet.VL_SALDO_FINAL) == (
         "411", "Eventos Ç", None, "1234.5")
     assert not any(k[0] == "4T2025.zip" for k in rows)
-    assert len(rows) == 5
+    rich = rows[("4T2024.zip", "rico.xlsx", 1)]
+    assert (rich.REG_ANS, rich.DESCRICAO, rich.VL_SALDO_INICIAL, rich.VL_SALDO_FINAL) == ("7", "EVENTOS", None, "1000")
+    assert len(rows) == 6
 
 
 def test_spreadsheet_rows_keep_sheet_row_numbers(archives):
     rows = sorted((r.row, r.REG_ANS) for r in read_spreadsheet_members(archives).collect())
-    assert rows == [(2, "100004"), (3, "100005")]
+    assert rows == [(2, "100004"), (3, "100005"), (3, "7")]
