@@ -24,6 +24,8 @@ from claimsight.sources.paths import has_data
 LEDGER_SCHEMA = ("archive string, archive_modified timestamp, member string, line_no bigint, DATA string, "
                  "REG_ANS string, CD_CONTA_CONTABIL string, DESCRICAO string, VL_SALDO_INICIAL string, "
                  "VL_SALDO_FINAL string")
+CONSOLIDATED_SCHEMA = "CNPJ string, RazaoSocial string, ANO int, TRIMESTRE string, ValorDespesas decimal(18,2)"
+TOTALS_SCHEMA = "registration bigint, ANO int, TRIMESTRE int, total decimal(28,2), lines bigint"
 STATE_COLUMNS = [*LINE_KEY, "REG_ANS", "registration", "statement_date", "ANO", "TRIMESTRE", "amount"]
 
 
@@ -52,51 +54,81 @@ def _overwrite_archives(df: DataFrame, path: str) -> None:
      .partitionBy("archive").parquet(path))
 
 
-def merge_claim_lines(spark: SparkSession, batch: DataFrame, state_path: str) -> list[str]:
-    """Merge a batch of raw ledger lines into the claim-line state; returns the touched archives."""
-    touched = [r[0] for r in claim_accounts(batch).select("archive").distinct().collect()]
-    claims = typed_lines(claim_accounts(batch)).select(*STATE_COLUMNS)
+def merge_claim_lines(spark: SparkSession, batch: DataFrame, state_path: str, versions_path: str) -> list[str]:
+    """Merge a batch of raw ledger lines into the claim-line state; returns the touched archives.
+
+    The newest version of every archive is tracked from all of its lines (a
+    small table, one row per archive), so a republished archive supersedes
+    its older lines even when its new version has no claim lines at all.
+    State and partials are filtered by that table when read, so superseded
+    partitions are ignored rather than deleted.
+    """
+    batch_versions = batch.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified"))
+    touched = [r[0] for r in batch_versions.select("archive").collect()]
     if not touched:
         return []
+    versions = batch_versions
+    if has_data(spark, versions_path):
+        versions = spark.read.parquet(versions_path).unionByName(batch_versions)
+    versions = versions.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified")).checkpoint(
+        eager=True)
+    claims = typed_lines(claim_accounts(batch)).select(*STATE_COLUMNS)
     if has_data(spark, state_path):
         stored = spark.read.parquet(state_path).filter(F.col("archive").isin(touched)).select(*STATE_COLUMNS)
         claims = stored.unionByName(claims)
-    newest = claims.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified"))
-    merged = distinct_lines(claims.join(newest, ["archive", "archive_modified"], "left_semi"))
+    current = versions.filter(F.col("archive").isin(touched))
+    merged = distinct_lines(claims.join(current, ["archive", "archive_modified"], "left_semi"))
     # The merge reads the partitions it replaces, so it is materialised first.
     _overwrite_archives(merged.checkpoint(eager=True), state_path)
+    versions.write.mode("overwrite").parquet(versions_path)
     return touched
 
 
-def rebuild_partials(spark: SparkSession, state_path: str, partial_path: str, touched: list[str],
-                     partial: Callable[[DataFrame], DataFrame]) -> None:
+def current_rows(spark: SparkSession, path: str, versions_path: str) -> DataFrame:
+    """Rows of a per-archive table that belong to each archive's newest version."""
+    return spark.read.parquet(path).join(spark.read.parquet(versions_path), ["archive", "archive_modified"],
+                                         "left_semi")
+
+
+def rebuild_partials(spark: SparkSession, state_path: str, partial_path: str, versions_path: str,
+                     touched: list[str], partial: Callable[[DataFrame], DataFrame]) -> None:
     """Recompute the per-archive partial aggregates of the touched archives."""
-    lines = spark.read.parquet(state_path).filter(F.col("archive").isin(touched))
+    if not has_data(spark, state_path):
+        return
+    lines = current_rows(spark, state_path, versions_path).filter(F.col("archive").isin(touched))
     _overwrite_archives(partial(lines), partial_path)
 
 
 def run_archive_stream(spark: SparkSession, stream: DataFrame, work_dir: str,
                        partial: Callable[[DataFrame], DataFrame],
-                       publish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                       publish: Callable[[DataFrame], DataFrame],
+                       empty_result: str) -> DataFrame:
     """Drive ``stream`` to the end of the available input and return the published result.
 
     ``partial`` maps claim lines of some archives to partial aggregates that
-    keep an ``archive`` column; ``publish`` maps all partials to the result.
-    Progress lives in ``work_dir/checkpoint``; rerunning resumes after the
-    last committed micro-batch.
+    keep the ``archive`` and ``archive_modified`` columns; ``publish`` maps the
+    current partials to the result.  Progress lives in ``work_dir/checkpoint``;
+    rerunning resumes after the last committed micro-batch.
     """
     state, partials, result = f"{work_dir}/lines", f"{work_dir}/partials", f"{work_dir}/result"
+    versions = f"{work_dir}/versions"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_claim_lines(spark, batch, state)
+        touched = merge_claim_lines(spark, batch, state, versions)
         if not touched:
             return
-        rebuild_partials(spark, state, partials, touched, partial)
-        publish(spark.read.parquet(partials)).write.mode("overwrite").parquet(result)
+        rebuild_partials(spark, state, partials, versions, touched, partial)
+        if has_data(spark, partials):
+            published = publish(current_rows(spark, partials, versions))
+        else:
+            published = spark.createDataFrame([], empty_result)
+        published.write.mode("overwrite").parquet(result)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not has_data(spark, result):
+        return spark.createDataFrame([], empty_result)
     return spark.read.parquet(result)
 
 
@@ -112,7 +144,8 @@ def consolidation_partial(insurers: DataFrame) -> Callable[[DataFrame], DataFram
         last = F.max(F.when(F.col("Razao_Social").isNotNull(),
                             F.struct("archive_modified", "line_no", "member", "archive",
                                      F.col("Razao_Social").alias("name"))))
-        return kept.groupBy("archive", "CNPJ", "ANO", "TRIMESTRE", F.col("amount").alias("ValorDespesas")).agg(
+        return kept.groupBy("archive", "archive_modified", "CNPJ", "ANO", "TRIMESTRE",
+                            F.col("amount").alias("ValorDespesas")).agg(
             last.alias("_last"))
 
     return partial
@@ -134,7 +167,7 @@ def totals_partial(lines: DataFrame) -> DataFrame:
     """Per archive: sum and count of claim lines per registration and quarter."""
     claims = lines.filter(F.col("statement_date").isNotNull() & (F.col("amount") > 0)
                           & F.col("registration").isNotNull())
-    return claims.groupBy("archive", "registration", "ANO", "TRIMESTRE").agg(
+    return claims.groupBy("archive", "archive_modified", "registration", "ANO", "TRIMESTRE").agg(
         F.sum("amount").alias("total"), F.count(F.lit(1)).alias("lines"))
 
 
@@ -148,12 +181,13 @@ def publish_totals(partials: DataFrame) -> DataFrame:
 def stream_ledger_consolidation(spark: SparkSession, stream: DataFrame, insurers: DataFrame,
                                 work_dir: str) -> DataFrame:
     """Keep the consolidated claim-expense table current as ledger lines stream in."""
-    return run_archive_stream(spark, stream, work_dir, consolidation_partial(insurers), publish_consolidation)
+    return run_archive_stream(spark, stream, work_dir, consolidation_partial(insurers), publish_consolidation,
+                              CONSOLIDATED_SCHEMA)
 
 
 def stream_quarterly_claims_totals(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Keep per-registration quarterly claim totals current; republished archives replace older versions."""
-    return run_archive_stream(spark, stream, work_dir, totals_partial, publish_totals)
+    return run_archive_stream(spark, stream, work_dir, totals_partial, publish_totals, TOTALS_SCHEMA)
 
 
 # -------------------------------------------------------------- late lines

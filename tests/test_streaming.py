@@ -87,3 +87,28 @@ def test_versions_split_across_files(spark, small_dir):
     got = Counter(tuple(r) for r in stream_quarterly_claims_totals(spark, stream, work).collect())
     want = Counter(tuple(r) for r in quarterly_claims_by_insurer(claim_lines(ledger)).collect())
     assert got == want
+
+
+def test_republished_archive_without_claims_supersedes(spark, small_dir):
+    """A newer version of an archive that has no claim lines removes the older version's claims."""
+    ledger = read_table(spark, small_dir, "ledger_lines")
+    insurers = read_table(spark, small_dir, "insurers")
+    target = sorted(r[0] for r in ledger.select("archive").distinct().collect())[0]
+    # Made-up republication: the target archive again, a day later, with only non-claim accounts.
+    newer = ledger.filter((F.col("archive") == target) & ~F.col("CD_CONTA_CONTABIL").startswith("411")).withColumn(
+        "archive_modified", F.col("archive_modified") + F.expr("INTERVAL 1 DAY"))
+    folder = fresh_dir(spark, "t_stream_sup")
+    for i, part in enumerate([ledger, newer]):
+        part.coalesce(1).write.parquet(f"{folder}/part{i}")
+        for f in os.listdir(f"{folder}/part{i}"):
+            os.utime(f"{folder}/part{i}/{f}", (3_000_000 + i, 3_000_000 + i))
+    both = ledger.unionByName(newer)
+    work = fresh_dir(spark, "t_stream_sup_cons")
+    got = stream_ledger_consolidation(spark, read_ledger_stream(spark, f"{folder}/*", files_per_batch=1), insurers,
+                                      work)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(
+        tuple(r) for r in consolidate_expenses(both, insurers).collect())
+    work = fresh_dir(spark, "t_stream_sup_tot")
+    got = stream_quarterly_claims_totals(spark, read_ledger_stream(spark, f"{folder}/*", files_per_batch=1), work)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(
+        tuple(r) for r in quarterly_claims_by_insurer(claim_lines(both)).collect())
