@@ -4,10 +4,12 @@ Ledger lines arrive as files (one file source, files in arrival order).
 Every micro-batch is merged into a line state stored per archive: for each
 archive only the lines of its newest version seen so far are kept, each
 line once.  Only the archives touched by the batch are rewritten (dynamic
-partition overwrite), their per-archive partial aggregates are rebuilt from
-that state, and the published result is the (small) aggregate of all
-partials.  Merging is idempotent, so a micro-batch replayed after a restart
-changes nothing; progress itself is kept in the stream's checkpoint.
+partition overwrite) and their per-archive partial aggregates rebuilt.  The
+result is stored in hash buckets of its key, and only the buckets holding
+keys of the touched archives are recomputed from the current partials, so a
+batch costs what it touches.  Merging is idempotent, so a micro-batch
+replayed after a restart changes nothing; progress itself is kept in the
+stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -43,19 +45,33 @@ def read_ledger_stream(spark: SparkSession, source: str, files_per_batch: int |
 WRITE_SPREAD = 16
 
 
-def _overwrite_archives(df: DataFrame, path: str) -> None:
+def _overwrite_archives(df: DataFrame, path: str, cluster: str | None = None) -> None:
     """Replace the partitions of the archives present in ``df``.
 
     Rows are spread over up to ``WRITE_SPREAD`` writers per archive, so an
-    archive holding a large share of all lines is not written by one task.
+    archive holding a large share of all lines is not written by one task;
+    ``cluster`` sorts rows within files so readers can skip row groups by it.
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SPREAD))
-    (df.repartition("archive", salt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spread = df.repartition("archive", salt)
+    if cluster:
+        spread = spread.sortWithinPartitions("archive", cluster)
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("archive").parquet(path))
 
 
-def merge_claim_lines(spark: SparkSession, batch: DataFrame, state_path: str, versions_path: str) -> list[str]:
-    """Merge a batch of raw ledger lines into the claim-line state; returns the touched archives.
+RESULT_BUCKETS = 64
+BUCKET = "_bucket"
+MARKER = "_marker"
+
+
+def _bucket_of(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(RESULT_BUCKETS)).cast("int")
+
+
+def merge_claim_lines(spark: SparkSession, batch: DataFrame, touched: list[str], state_path: str,
+                      versions_path: str) -> None:
+    """Merge a batch of raw ledger lines into the claim-line state.
 
     The newest version of every archive is tracked from all of its lines (a
     small table, one row per archive), so a republished archive supersedes
@@ -64,9 +80,6 @@ def merge_claim_lines(spark: SparkSession, batch: DataFrame, state_path: str, ve
     partitions are ignored rather than deleted.
     """
     batch_versions = batch.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified"))
-    touched = [r[0] for r in batch_versions.select("archive").collect()]
-    if not touched:
-        return []
     versions = batch_versions
     if has_data(spark, versions_path):
         versions = spark.read.parquet(versions_path).unionByName(batch_versions)
@@ -81,7 +94,6 @@ def merge_claim_lines(spark: SparkSession, batch: DataFrame, state_path: str, ve
     # The merge reads the partitions it replaces, so it is materialised first.
     _overwrite_archives(merged.checkpoint(eager=True), state_path)
     versions.write.mode("overwrite").parquet(versions_path)
-    return touched
 
 
 def current_rows(spark: SparkSession, path: str, versions_path: str) -> DataFrame:
@@ -90,46 +102,70 @@ def current_rows(spark: SparkSession, path: str, versions_path: str) -> DataFram
                                          "left_semi")
 
 
+def _buckets_of_archives(spark: SparkSession, partials: str, versions: str, touched: list[str]) -> set[int]:
+    if not (has_data(spark, partials) and has_data(spark, versions)):
+        return set()
+    rows = current_rows(spark, partials, versions).filter(F.col("archive").isin(touched))
+    return {r[0] for r in rows.select(BUCKET).distinct().collect()}
+
+
 def rebuild_partials(spark: SparkSession, state_path: str, partial_path: str, versions_path: str,
-                     touched: list[str], partial: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute the per-archive partial aggregates of the touched archives."""
+                     touched: list[str], partial: Callable[[DataFrame], DataFrame], key: str) -> None:
+    """Recompute the per-archive partial aggregates of the touched archives, tagged with result buckets."""
     if not has_data(spark, state_path):
         return
     lines = current_rows(spark, state_path, versions_path).filter(F.col("archive").isin(touched))
-    _overwrite_archives(partial(lines), partial_path)
+    _overwrite_archives(partial(lines).withColumn(BUCKET, _bucket_of(key)), partial_path, cluster=BUCKET)
+
+
+def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The published result without bucket markers."""
+    if not has_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).filter(~F.col(MARKER)).drop(MARKER, BUCKET)
 
 
 def run_archive_stream(spark: SparkSession, stream: DataFrame, work_dir: str,
                        partial: Callable[[DataFrame], DataFrame],
                        publish: Callable[[DataFrame], DataFrame],
-                       empty_result: str) -> DataFrame:
+                       key: str, result_schema: str) -> DataFrame:
     """Drive ``stream`` to the end of the available input and return the published result.
 
     ``partial`` maps claim lines of some archives to partial aggregates that
-    keep the ``archive`` and ``archive_modified`` columns; ``publish`` maps the
-    current partials to the result.  Progress lives in ``work_dir/checkpoint``;
-    rerunning resumes after the last committed micro-batch.
+    keep ``archive``, ``archive_modified`` and the result ``key``; ``publish``
+    maps current partials to result rows, all rows of one key together.  The
+    result is stored in hash buckets of ``key``; a micro-batch recomputes only
+    the buckets holding keys of the archives it touched, before or after the
+    merge, so its cost follows the batch, not the table.  Progress lives in
+    ``work_dir/checkpoint``; rerunning resumes after the last committed batch.
     """
     state, partials, result = f"{work_dir}/lines", f"{work_dir}/partials", f"{work_dir}/result"
     versions = f"{work_dir}/versions"
+    names = [f.name for f in spark.createDataFrame([], result_schema).schema.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_claim_lines(spark, batch, state, versions)
+        touched = [r[0] for r in batch.select("archive").distinct().collect()]
         if not touched:
             return
-        rebuild_partials(spark, state, partials, versions, touched, partial)
-        if has_data(spark, partials):
-            published = publish(current_rows(spark, partials, versions))
-        else:
-            published = spark.createDataFrame([], empty_result)
-        published.write.mode("overwrite").parquet(result)
+        before = _buckets_of_archives(spark, partials, versions, touched)
+        merge_claim_lines(spark, batch, touched, state, versions)
+        rebuild_partials(spark, state, partials, versions, touched, partial, key)
+        affected = sorted(before | _buckets_of_archives(spark, partials, versions, touched))
+        if not affected:
+            return
+        rows = publish(current_rows(spark, partials, versions).filter(F.col(BUCKET).isin(affected)))
+        rows = rows.select(*names).withColumn(BUCKET, _bucket_of(key)).withColumn(MARKER, F.lit(False))
+        # One marker row per affected bucket makes the overwrite replace buckets that became empty.
+        markers = spark.createDataFrame([(b,) for b in affected], f"{BUCKET} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields[:-2]],
+            F.col(BUCKET), F.lit(True).alias(MARKER))
+        (rows.unionByName(markers).repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(result))
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not has_data(spark, result):
-        return spark.createDataFrame([], empty_result)
-    return spark.read.parquet(result)
+    return read_result(spark, result, result_schema)
 
 
 # -------------------------------------------------------------- consolidation
@@ -182,12 +218,13 @@ def stream_ledger_consolidation(spark: SparkSession, stream: DataFrame, insurers
                                 work_dir: str) -> DataFrame:
     """Keep the consolidated claim-expense table current as ledger lines stream in."""
     return run_archive_stream(spark, stream, work_dir, consolidation_partial(insurers), publish_consolidation,
-                              CONSOLIDATED_SCHEMA)
+                              "CNPJ", CONSOLIDATED_SCHEMA)
 
 
 def stream_quarterly_claims_totals(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Keep per-registration quarterly claim totals current; republished archives replace older versions."""
-    return run_archive_stream(spark, stream, work_dir, totals_partial, publish_totals, TOTALS_SCHEMA)
+    return run_archive_stream(spark, stream, work_dir, totals_partial, publish_totals, "registration",
+                              TOTALS_SCHEMA)
 
 
 # -------------------------------------------------------------- late lines
