@@ -159,7 +159,9 @@ def run_archive_stream(spark: SparkSession, stream: DataFrame, work_dir: str,
         markers = spark.createDataFrame([(b,) for b in affected], f"{BUCKET} int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields[:-2]],
             F.col(BUCKET), F.lit(True).alias(MARKER))
-        (rows.unionByName(markers).repartition(BUCKET).write.mode("overwrite")
+        out = rows.unionByName(markers)
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in out.columns]), F.lit(WRITE_SPREAD))
+        (out.repartition(BUCKET, salt).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(result))
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
