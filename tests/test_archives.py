@@ -141,3 +141,15 @@ def test_parse_current_versions(archives):
 def test_spreadsheet_rows_keep_sheet_row_numbers(archives):
     rows = sorted((r.row, r.REG_ANS) for r in read_spreadsheet_members(archives).collect())
     assert rows == [(2, "100004"), (3, "100005"), (3, "7")]
+
+
+def test_large_member_streams_in_batches(spark):
+    # Invented member with more lines than one output batch holds.
+    body = "\n".join(f"2025-01-01;{100000 + i % 7};411;Eventos;0,00;{i},00" for i in range(25_003))
+    payload = zip_of({"grande.csv": (HEADER + "\n" + body + "\n").encode("latin-1")})
+    df = spark.createDataFrame([("https://x.example/g.zip", "2025-05-01 10:00:00", payload)],
+                               "url string, modified string, payload binary").withColumn(
+        "modified", F.to_timestamp("modified"))
+    rows = parse_archive_ledgers(df).select("line", "VL_SALDO_FINAL").collect()
+    assert sorted(r.line for r in rows) == list(range(1, 25_004))
+    assert {r.line: r.VL_SALDO_FINAL for r in rows}[25_003] == "25002,00"
