@@ -67,3 +67,20 @@ def test_bulk_load_maps_by_name_and_rejects(spark):
         ("00123456000149", "too_long"), ("11222333000181", None)]
     stored = spark.table(f"{db}.operadoras_cadastrais").collect()
     assert [(r.registro_ans, r.uf) for r in stored] == [("100001", "SP")]
+
+
+def test_rejects_and_validated_rows_partition_the_extracts(spark, odd_dir):
+    from claimsight.functions import normalize_tax_id, plain_amount
+    from claimsight.plans.expenses import validate_expenses, whole_year
+    from claimsight.plans.registry import tax_id_rejects
+
+    extracts = read_table(spark, odd_dir, "expense_extracts")
+    rejected = tax_id_rejects(extracts)
+    keys = extracts.select("extract", "row_no").distinct()
+    kept = extracts.join(rejected, ["extract", "row_no"], "left_anti")
+    assert kept.select("extract", "row_no").distinct().count() + rejected.count() == keys.count()
+    repaired = kept.select(
+        normalize_tax_id(F.col("CNPJ")).alias("CNPJ"), "RazaoSocial", whole_year(F.col("ANO")).alias("ANO"),
+        "TRIMESTRE", plain_amount(F.col("ValorDespesas")).alias("ValorDespesas")).distinct()
+    assert Counter(tuple(r) for r in repaired.collect()) == Counter(
+        tuple(r) for r in validate_expenses(extracts).collect())
