@@ -116,3 +116,20 @@ def test_entity_resolution_by_brute_force(spark):
     df = spark.createDataFrame(rows, "REGISTRO_OPERADORA string, CNPJ string, Razao_Social string")
     got = {r.REGISTRO_OPERADORA: (r.entity, r.size) for r in insurer_entity_resolution(df).collect()}
     assert got == {"10": (10, 3), "20": (10, 3), "30": (10, 3), "40": (40, 1), "5": (5, 1)}
+
+
+def test_state_shares_add_up_to_one(spark, data_root):
+    lines = claim_lines(read_table(spark, f"{data_root}/sf0.01", "ledger_lines"))
+    shares = claims.insurer_share_of_state(lines, read_table(spark, f"{data_root}/sf0.01", "insurers"))
+    totals = defaultdict(float)
+    for r in shares.collect():
+        totals[r.UF] += r.share
+    assert totals and all(abs(v - 1.0) < 1e-9 for v in totals.values())
+
+
+def test_missing_quarters_match_gaps(spark, data_root):
+    lines = claim_lines(read_table(spark, f"{data_root}/sf0.01", "ledger_lines"))
+    gaps = {r.registration: r.gaps for r in claims.insurer_activity_span(lines).collect()}
+    missing = Counter(r.registration for r in claims.missing_quarter_filings(lines).collect())
+    assert all(missing.get(k, 0) == v for k, v in gaps.items())
+    assert sum(gaps.values()) == sum(missing.values())
