@@ -84,3 +84,19 @@ def test_rejects_and_validated_rows_partition_the_extracts(spark, odd_dir):
         "TRIMESTRE", plain_amount(F.col("ValorDespesas")).alias("ValorDespesas")).distinct()
     assert Counter(tuple(r) for r in repaired.collect()) == Counter(
         tuple(r) for r in validate_expenses(extracts).collect())
+
+
+def test_dimension_merge_is_idempotent_and_order_free(spark, small_dir):
+    from claimsight.operators.dimension import merge_dimension, read_dimension
+    from claimsight.plans.registry import DIMENSION_COLUMNS, latest_states
+
+    releases = read_table(spark, small_dir, "registry_releases")
+    dates = sorted(r[0] for r in releases.select("release_date").distinct().collect())
+    late, early = dates[len(dates) // 2:], dates[:len(dates) // 2]
+    order = ["last_release", "UF", "Razao_Social", "CNPJ"]
+    path = fresh_dir(spark, "t_dim_merge") + "/dimension"
+    for part in (late, early, late):
+        batch = latest_states(releases.filter(F.col("release_date").isin(part)))
+        merge_dimension(spark, path, batch, "REGISTRO_OPERADORA", order=order, buckets=8)
+    got = Counter(tuple(r) for r in read_dimension(spark, path).select(*DIMENSION_COLUMNS).collect())
+    assert got == Counter(tuple(r) for r in latest_states(releases).select(*DIMENSION_COLUMNS).collect())
