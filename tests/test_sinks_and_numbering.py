@@ -60,3 +60,16 @@ def test_number_rows_is_gapless_and_ordered(spark, partitions):
     rows = number_rows(df, ["k"], name="n", start=1).collect()
     assert sorted(r.n for r in rows) == list(range(1, 2001))
     assert all(a.k < b.k for a, b in zip(sorted(rows, key=lambda r: r.n), sorted(rows, key=lambda r: r.n)[1:]))
+
+
+def test_failed_zipped_write_publishes_nothing(spark):
+    import os
+
+    from claimsight.sinks.zipped import write_zipped_csv
+
+    path = fresh_dir(spark, "t_zip_fail")
+    rows = spark.range(0, 1000, numPartitions=4).select(
+        F.col("id"), F.when(F.col("id") == 999, F.raise_error(F.lit("task fails on purpose"))).alias("boom"))
+    with pytest.raises(Exception):
+        write_zipped_csv(rows, path)
+    assert [f for f in os.listdir(path) if f.endswith(".zip") or f.startswith("_staging")] == []
