@@ -65,6 +65,7 @@ class Words:
     starts: np.ndarray  # byte positions within ``data``
     ends: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray  # byte positions of the texts within ``data``
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -114,7 +115,7 @@ def _words(data: np.ndarray, at: np.ndarray, first: int, lower: bool) -> Words:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_LOWERED_VALUES if lower else _BYTE_VALUES)[data] * powers[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return Words(first, offsets, hashes, starts, ends, data)
+    return Words(first, offsets, hashes, starts, ends, data, at)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
