@@ -14,6 +14,7 @@ import base64
 import hashlib
 import heapq
 import json
+import os
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -250,16 +251,24 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
         run, f"id {kind}, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)
 
 
-def encoded_digests_job(spark: SparkSession, data_dir: str, vocabulary_path: str) -> DataFrame:
+def vocabulary_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return f"{os.environ['TOKENIZER_DIR']}/{name}"
+
+
+def encoded_digests_job(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and the decoded bytes of all ``documents``."""
+    vocabulary_path = vocabulary_path or vocabulary_file("byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return encode_texts(docs, read_ranks(spark, vocabulary_path)).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def token_counts_job(spark: SparkSession, data_dir: str, vocabulary_path: str, limit: int = 1024) -> DataFrame:
+def token_counts_job(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None,
+                     limit: int = 1024) -> DataFrame:
     """Bytes and tokens of all ``documents``, and whether a text exceeds ``limit`` tokens."""
+    vocabulary_path = vocabulary_path or vocabulary_file("byte_bpe_50k.json")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return count_tokens(docs, read_json_vocabulary(spark, vocabulary_path)).withColumn(
         "over_limit", F.col("n_tokens") > limit)

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimsight.llm.words import Words, iter_words
 
@@ -175,15 +176,21 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label_col: str, id_col: st
     return fit(texts, table.column("_label").to_numpy())
 
 
-def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, score)`` for every row; a null or empty text is scored from its (zero) statistics."""
+def score_documents(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """Add the probability of label 1 to every row, replacing a column of that name.
+
+    A null or empty text is scored from its (zero) statistics.
+    """
+    kept = [c for c in docs.columns if c != score_col]
+    at = kept.index(text_col)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(score_texts(model, batch.column(1)), pa.float64())],
-                                  names=["id", "score"])
+            yield pa.record_batch([*batch.columns, pa.array(score_texts(model, batch.column(at)), pa.float64())],
+                                  names=[*kept, score_col])
 
-    kind = dict(docs.dtypes)[id_col]
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    slim = docs.select(*kept)
+    return slim.mapInArrow(run, T.StructType([*slim.schema.fields, T.StructField(score_col, T.DoubleType())]))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -195,6 +202,6 @@ def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of all ``documents``, learned from the labels of those not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out(F.col("doc_id")))
-    scored = score_documents(docs, fit_on_labels(docs, labels, "quality"))
+    scored = score_documents(docs.select("doc_id", "text"), fit_on_labels(docs, labels, "quality"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
