@@ -15,10 +15,11 @@ one.  No link that could join two groups is skipped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.llm.words import Words, iter_words, mix, odd_constants, windows
@@ -30,6 +31,9 @@ BANDS = 40
 ROWS = 6
 #: A pair of similarity 0.75 shares no band with probability (1 - 0.75**6)**40, 4 in 10,000.
 
+#: Documents in one block that another document is compared with, on average.
+BLOCK = 256
+
 _SKETCH = "id long, shingles long, set_hash binary, bands array<long>, signature binary"
 _SETS = "id long, shingles long, members binary"
 
@@ -115,15 +119,35 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Compare one document per row with a block of others; keep likely pairs from different parts."""
+    for batch in batches:
+        found = []
+        for row in range(batch.num_rows):
+            block = batch.column("block")[row].values
+            one, part = batch.column("id")[row].as_py(), batch.column("part")[row].as_py()
+            signature = np.frombuffer(batch.column("signature")[row].as_buffer(), np.uint8)
+            others = np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint8).reshape(len(block), -1)
+            likely = (others == signature).mean(axis=1) >= least
+            ids = block.field("id").to_numpy()[likely & (block.field("part").to_numpy() != part)]
+            found.append(np.stack([np.minimum(ids, one), np.maximum(ids, one)]))
+        if found:
+            a, b = np.concatenate(found, axis=1)
+            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
 class _Verifier:
     """Checks candidate pairs of merged documents, first on signatures, then on full shingle sets."""
 
-    def __init__(self, texts: DataFrame, sketches: DataFrame, percent: int):
-        self.texts, self.percent = texts, percent
+    def __init__(self, texts: DataFrame, sketches: DataFrame, members: DataFrame, percent: int):
+        """``members`` holds the ids of all documents that may occur in a pair."""
+        self.percent = percent
         self.signatures = sketches.select("id", "signature")
-        # Five standard errors below the threshold: a true pair is lost once in three million.
+        self.sets = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
+            _full_sets, _SETS).dropDuplicates(["id"]).checkpoint()
+        # Four standard errors below the threshold: a pair right at it is lost once in thirty thousand.
         share = percent / 100
-        self.least = share - 5 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
+        self.least = share - 4 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
         def with_both(left: DataFrame, right: DataFrame, value: str, short: str) -> DataFrame:
@@ -134,52 +158,63 @@ class _Verifier:
         least, percent = self.least, self.percent
         likely = with_both(pairs, self.signatures, "signature", "s").mapInArrow(
             lambda batches: _screen(batches, least), "a long, b long").checkpoint()
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = self.texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, _SETS).dropDuplicates(["id"])
-        return with_both(likely, sets.checkpoint(), "members", "m").mapInArrow(
+        return with_both(likely, self.sets, "members", "m").mapInArrow(
             lambda batches: _confirm(batches, percent), "a long, b long")
 
 
-def _pairs(left: Column | str, right: Column | str) -> list[Column]:
-    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+    def across_parts(self, apart: DataFrame, parts: DataFrame) -> DataFrame:
+        """Likely pairs ``(a, b)`` of one bucket in different parts.
+
+        Documents outside their bucket's largest part are compared with all others, which lie in blocks of about
+        ``BLOCK``, so there is one row per document and block and not one per pair.
+        """
+        least = self.least
+        sizes = parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
+                                            F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+        signed = apart.join(self.signatures, "id").join(sizes, "bucket").checkpoint()
+        blocks = signed.groupBy("bucket", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("number")).agg(
+            F.collect_list(F.struct("id", "part", "signature")).alias("block")).drop("number")
+        return signed.filter("part <> main").select("bucket", "id", "part", "signature").join(blocks, "bucket").mapInArrow(
+            lambda batches: _compare_blocks(batches, least), "a long, b long")
 
 
 def _group_links(members: DataFrame, verify: _Verifier) -> DataFrame:
     """Confirmed links ``(a, b)`` that join all bucket members which any chain of true links joins.
 
-    ``members`` has one row ``(bucket, id)`` per document and band.
+    ``members`` has one row ``(bucket, id)`` per document and band, of buckets with several documents.
     """
-    none = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    links, apart, turn = none, members.withColumn("part", F.col("id")), 0
-    tried = none
-    while True:
+    links = tried = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    apart, before = members.withColumn("part", F.col("id")), None
+    for turn in count():
         # Pairs of one bucket that are still in different parts, counted without listing them.
         parts = apart.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
-        buckets = parts.groupBy("bucket").agg(
-            F.sum("n").alias("size"), F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs")).filter("pairs > 0")
-        apart = apart.join(buckets.select("bucket", "size"), "bucket").checkpoint()
-        size, pairs = buckets.agg(F.sum("size"), F.sum("pairs")).first()
+        open_buckets = parts.groupBy("bucket").agg(
+            F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs")).filter("pairs > 0").checkpoint()
+        pairs = open_buckets.agg(F.sum("pairs")).first()[0]
         if not pairs:
             return links
-        last = turn > 0 and pairs <= 4 * size
+        apart = apart.join(open_buckets.select("bucket"), "bucket").checkpoint()
+        # Pivots pay as long as each halves what is left; then the rest is compared pair by pair.
+        last = before is not None and 2 * pairs > before
+        before = pairs
         if last:
-            other = apart.select("bucket", F.col("id").alias("other"), F.col("part").alias("other_part"))
-            found = apart.join(other, "bucket").filter("id < other and part <> other_part")
+            fresh = verify.across_parts(apart, parts)
         else:
+            rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
             pivot = apart.groupBy("bucket").agg(F.min(F.struct(
-                F.when(F.lit(turn == 0), F.col("id")).otherwise(F.xxhash64("id", F.lit(turn))).alias("rank"),
-                F.col("id").alias("other"), F.col("part").alias("other_part"))).alias("p")).select("bucket", "p.*")
-            found = apart.join(pivot, "bucket").filter("part <> other_part")
-        fresh = found.select(*_pairs("id", "other")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+                rank.alias("rank"), F.col("id").alias("other"), F.col("part").alias("other_part"))).alias("p"))
+            fresh = apart.join(pivot.select("bucket", "p.*"), "bucket").filter("part <> other_part").select(
+                F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        fresh = fresh.distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
         links = links.unionByName(verify(fresh)).checkpoint()
         if last:
             return links
         tried = tried.unionByName(fresh)
         found = star_components(links)
-        apart = apart.drop("part", "size").join(
+        apart = apart.drop("part").join(
             found.select(F.col("node").alias("id"), F.col("component").alias("found")), "id", "left").select(
             "bucket", "id", F.coalesce("found", "id").alias("part"))
-        turn += 1
+    raise AssertionError("unreachable")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
@@ -198,8 +233,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
     same_set = ["set_hash", "shingles"]
     merged = sketches.groupBy(*same_set).agg(F.min("id").alias("id"))
     lone = sketches.join(merged.select("id"), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "signature")
-    members = lone.select("id", F.explode("bands").alias("bucket"))
-    links = _group_links(members, _Verifier(texts, lone, percent))
+    dealt = lone.select("id", F.explode("bands").alias("bucket"))
+    shared = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
+    members = dealt.join(shared, "bucket").checkpoint()
+    links = _group_links(members, _Verifier(texts, lone, members, percent))
     groups = merged.join(star_components(links), F.col("id") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "id").alias("component_id"))
     grouped = sketches.select("id", *same_set).join(groups, same_set).select("id", "shingles", "component_id")
