@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 _WIDE = "decimal(38,10)"
 
 
+def _rounded(text: Column, scale: int, precision: int) -> Column:
+    """Round once: digits behind the first one that decides are cut, not rounded, before the cast."""
+    deciding = F.regexp_replace(text, rf"^(\s*[+-]?[0-9]*\.[0-9]{{{scale + 1}}})[0-9]+(\s*)$", "$1$2")
+    return F.round(deciding.try_cast(_WIDE), scale).try_cast(f"decimal({precision},{scale})")
+
+
 def locale_amount(c: Column, scale: int = 2, precision: int = 18) -> Column:
     """Parse an amount written in Brazilian form, ``1.234.567,89``.
 
@@ -18,7 +24,7 @@ def locale_amount(c: Column, scale: int = 2, precision: int = 18) -> Column:
     not a number afterwards (``abc``, ``R$ 1,00``, ``1,2,3``, blank) is NULL.
     """
     text = F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    return F.round(text.try_cast(_WIDE), scale).try_cast(f"decimal({precision},{scale})")
+    return _rounded(text, scale, precision)
 
 
 def plain_amount(c: Column, scale: int = 2, precision: int = 18) -> Column:
@@ -27,4 +33,4 @@ def plain_amount(c: Column, scale: int = 2, precision: int = 18) -> Column:
     The value is rounded half away from zero to ``scale`` places; text that is
     not a number is NULL.
     """
-    return F.round(c.try_cast(_WIDE), scale).try_cast(f"decimal({precision},{scale})")
+    return _rounded(c, scale, precision)

@@ -2,8 +2,8 @@
 
 Comments and ``script`` / ``style`` elements are removed first; then every
 ``<a ...>`` tag's ``href`` attribute value is taken in document order.  This
-suits server-generated index pages; it does not handle a ``>`` inside an
-earlier attribute value.
+suits server-generated index pages.  Earlier attributes are stepped over whole,
+so text inside their values is never taken for a target.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # Comments, and script or style elements, whose anchors do not count.
 HIDDEN_PATTERN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
 # An <a> tag's href attribute (not data-href); group 1 is the raw value.
-HREF_PATTERN = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+HREF_PATTERN = (r"""(?is)<a(?:\s+(?!href\s*=)[^\s=>]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?)*+"""
+                r"""\s+href\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 # Character entities decoded in attribute values; &amp; goes last so that
 # "&amp;lt;" decodes once, to "&lt;".
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))

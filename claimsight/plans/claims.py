@@ -128,17 +128,15 @@ def claims_running_total(claims: DataFrame) -> DataFrame:
 def claims_concentration(claims: DataFrame) -> DataFrame:
     """Insurer count, largest share and Herfindahl index of claim expense per quarter."""
     q = quarterly_claims_by_insurer(claims)
-    totals = q.groupBy("ANO", "TRIMESTRE").agg(
+    total = F.col("total").cast("double")
+    # The index is the sum of squared shares, so one grouping gives it: sum(total^2) / sum(total)^2.
+    per_quarter = q.groupBy("ANO", "TRIMESTRE").agg(
         F.count(F.lit(1)).alias("insurers"), F.sum("total").cast(MONEY).alias("quarter_total"),
-        F.max("total").alias("_top"),
-    )
-    share = F.col("total").cast("double") / F.col("quarter_total").cast("double")
-    hhi = q.join(totals.select("ANO", "TRIMESTRE", "quarter_total"), ["ANO", "TRIMESTRE"]).groupBy(
-        "ANO", "TRIMESTRE").agg(F.sum(share * share).alias("hhi"))
-    return totals.join(hhi, ["ANO", "TRIMESTRE"]).select(
-        "ANO", "TRIMESTRE", "insurers", "quarter_total",
-        (F.col("_top").cast("double") / F.col("quarter_total").cast("double")).alias("top_share"), "hhi",
-    )
+        F.max("total").alias("_top"), F.sum(total * total).alias("_squares"))
+    whole = F.col("quarter_total").cast("double")
+    return per_quarter.select("ANO", "TRIMESTRE", "insurers", "quarter_total",
+                              (F.col("_top").cast("double") / whole).alias("top_share"),
+                              (F.col("_squares") / (whole * whole)).alias("hhi"))
 
 
 def insurers_without_claims(claims: DataFrame, insurers: DataFrame) -> DataFrame:
@@ -155,7 +153,7 @@ def insurers_without_claims(claims: DataFrame, insurers: DataFrame) -> DataFrame
 
 def unregistered_filers(ledger: DataFrame, insurers: DataFrame) -> DataFrame:
     """Registrations that file ledger lines but are absent from the registry, with their volume."""
-    lines = typed_lines(distinct_lines(latest_versions(ledger)))
+    lines = typed_lines(distinct_lines(latest_versions(ledger.drop("DESCRICAO"))))
     lines = lines.filter(F.col("registration").isNotNull())
     is_claim = (F.col("CD_CONTA_CONTABIL").startswith("411") & F.col("statement_date").isNotNull()
                 & (F.col("amount") > 0))
@@ -236,7 +234,7 @@ def balance_movement(ledger: DataFrame) -> DataFrame:
 
     No sign filter applies; unreadable balances are ignored.
     """
-    lines = typed_lines(distinct_lines(claim_accounts(latest_versions(ledger))))
+    lines = typed_lines(distinct_lines(claim_accounts(latest_versions(ledger.drop("DESCRICAO")))))
     lines = lines.filter(F.col("statement_date").isNotNull() & F.col("registration").isNotNull())
     g = lines.groupBy("registration", "ANO", "TRIMESTRE").agg(
         F.sum("opening_amount").cast(MONEY).alias("opening"), F.sum("amount").cast(MONEY).alias("closing"))

@@ -28,7 +28,7 @@ MONEY = "decimal(28,2)"
 
 def ledger_line_parsing(ledger: DataFrame) -> DataFrame:
     """Every distinct ledger line with its readable values typed, the rest NULL."""
-    t = typed_lines(distinct_lines(ledger))
+    t = typed_lines(distinct_lines(ledger.drop("DESCRICAO")))
     return t.select(*LINE_KEY, "registration", F.col("CD_CONTA_CONTABIL").alias("account"), "statement_date",
                     F.col("ANO").cast("int").alias("ANO"), quarter_label(F.col("statement_date")).alias("TRIMESTRE"),
                     F.col("opening_amount").alias("saldo_inicial"), F.col("amount").alias("saldo_final"))
@@ -36,7 +36,7 @@ def ledger_line_parsing(ledger: DataFrame) -> DataFrame:
 
 def ledger_parse_quarantine(ledger: DataFrame) -> DataFrame:
     """One row per line and problem: missing or bad date, missing or bad amount, bad registration."""
-    t = typed_lines(distinct_lines(ledger))
+    t = typed_lines(distinct_lines(ledger.drop("DESCRICAO")))
     def problem(name: str, raw) -> F.Column:
         return F.struct(F.lit(name).alias("problem"), raw.cast("string").alias("raw"))
 
@@ -70,7 +70,7 @@ def restated_lines(ledger: DataFrame) -> DataFrame:
     w = Window.partitionBy("archive").orderBy(F.col("archive_modified").desc())
     ranked = versions.withColumn("_v", F.row_number().over(w)).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("archive"))).filter((F.col("_n") >= 2) & (F.col("_v") <= 2))
-    lines = distinct_lines(ledger.join(ranked.select("archive", "archive_modified"), ["archive", "archive_modified"],
+    lines = distinct_lines(ledger.drop("DESCRICAO").join(ranked.select("archive", "archive_modified"), ["archive", "archive_modified"],
                                        "left_semi")).join(ranked.select("archive", "archive_modified", "_v"),
                                                           ["archive", "archive_modified"])
     grouped = lines.groupBy("archive", "_v", "REG_ANS", "CD_CONTA_CONTABIL", "DATA").agg(
@@ -97,7 +97,7 @@ def _reported_vs_archive(lines: DataFrame) -> DataFrame:
 
 def late_filed_lines(ledger: DataFrame) -> DataFrame:
     """Lines reporting a quarter earlier than their archive's, per archive and reported quarter."""
-    t = _reported_vs_archive(distinct_lines(latest_versions(ledger))).filter(F.col("_rq") < F.col("_aq"))
+    t = _reported_vs_archive(distinct_lines(latest_versions(ledger.drop("DESCRICAO")))).filter(F.col("_rq") < F.col("_aq"))
     return t.groupBy("archive", "ANO", "TRIMESTRE").agg(
         F.max(F.col("_aq") - F.col("_rq")).cast("int").alias("quarters_late"), F.count(F.lit(1)).alias("lines")
     ).select("archive", F.col("ANO").cast("int").alias("ANO"), F.col("TRIMESTRE").cast("int").alias("TRIMESTRE"),
@@ -110,7 +110,7 @@ def parent_child_double_count(ledger: DataFrame) -> DataFrame:
     Each code is matched to its candidate parents by its own prefixes, an
     equi-join, so no group ever forms all pairs of its codes.
     """
-    lines = distinct_lines(claim_accounts(latest_versions(ledger)))
+    lines = distinct_lines(claim_accounts(latest_versions(ledger.drop("DESCRICAO"))))
     amount = locale_amount(F.col("VL_SALDO_FINAL"))
     per_code = lines.groupBy("archive", "REG_ANS", "DATA", "CD_CONTA_CONTABIL").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(amount > 0, amount)).alias("pos"))

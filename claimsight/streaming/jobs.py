@@ -1,4 +1,9 @@
-"""Streaming jobs over a data folder: the stored table is read as a file stream."""
+"""Streaming jobs over a data folder: the stored table is read as a file stream.
+
+A table may be one file or a folder of part files.  A stream's source must be a
+folder or a pattern, so the table's path ends in a one-letter pattern, which
+matches both.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,7 @@ from claimsight.streaming import ledger, registry
 
 
 def _ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.read_ledger_stream(spark, data_dir, name_glob="ledger_lines.parquet")
+    return ledger.read_ledger_stream(spark, f"{data_dir}/ledger_lines.parque[t]")
 
 
 def stream_ledger_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +34,5 @@ def stream_late_line_monitor_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_registry_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = registry.read_release_stream(spark, data_dir, name_glob="registry_releases.parquet")
+    stream = registry.read_release_stream(spark, f"{data_dir}/registry_releases.parque[t]")
     return registry.stream_registry_merge(spark, stream, fresh_dir(spark, "stream_registry"))

@@ -31,14 +31,11 @@ TOTALS_SCHEMA = "registration bigint, ANO int, TRIMESTRE int, total decimal(28,2
 STATE_COLUMNS = [*LINE_KEY, "REG_ANS", "registration", "statement_date", "ANO", "TRIMESTRE", "amount"]
 
 
-def read_ledger_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
-                     name_glob: str | None = None) -> DataFrame:
+def read_ledger_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Ledger lines as a stream of Parquet files at ``source`` (a folder or glob)."""
     reader = spark.readStream.schema(LEDGER_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(source)
 
 
@@ -235,12 +232,13 @@ def late_line_counts(stream: DataFrame) -> DataFrame:
     """Streaming count of late lines per archive version, with the oldest quarter reported.
 
     A line is late when its statement quarter precedes the quarter the
-    archive name declares.  Copies of a line are dropped within the event
-    time watermark on the archive version, which bounds the dedup state.
+    archive name declares.  Copies of a late line count once however much
+    later they arrive; only late lines, a small share, are remembered for that.
     """
     year, quarter = archive_period(F.col("archive"))
-    typed = typed_lines(stream.withWatermark("archive_modified", "1 day").dropDuplicatesWithinWatermark(LINE_KEY))
-    late = typed.filter(quarter_index(F.col("ANO"), F.col("TRIMESTRE")) < quarter_index(year, quarter))
+    late = typed_lines(stream).filter(
+        quarter_index(F.col("ANO"), F.col("TRIMESTRE")) < quarter_index(year, quarter)).select(
+        *LINE_KEY, "ANO", "TRIMESTRE").dropDuplicates(LINE_KEY)
     return late.groupBy("archive", "archive_modified").agg(
         F.count(F.lit(1)).alias("late_lines"), F.min(F.struct("ANO", "TRIMESTRE")).alias("_oldest"))
 

@@ -11,13 +11,10 @@ RELEASE_SCHEMA = ("release_date date, REGISTRO_OPERADORA string, CNPJ string, Ra
                   "Modalidade string, UF string, Data_Registro_ANS string, situacao string")
 
 
-def read_release_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
-                     name_glob: str | None = None) -> DataFrame:
+def read_release_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(RELEASE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(source)
 
 
