@@ -31,6 +31,8 @@ WINDOW = 13
 ANCHOR_WORDS = 5
 #: Longest run of windows in one piece; periodic text would otherwise make pieces of any length.
 PIECE_WINDOWS = 32
+#: Text bytes whose pieces are packed together; more pack better and take more memory.
+TOGETHER = 12 << 20
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _PIECES = pa.schema([("anchor", pa.uint32()), ("doc", pa.int64()), ("start", pa.int32()), ("text", pa.string())])
@@ -68,26 +70,36 @@ def _pieces(words: Words, ids: np.ndarray) -> tuple[np.ndarray, pa.Table]:
          pa.array(within[begins].astype(np.int32)), texts], schema=_PIECES)
 
 
+def _blocks(parts: list[tuple[np.ndarray, pa.Table]], shards: int) -> pa.RecordBatch:
+    """One compressed block of pieces per shard."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
+    shard = (np.concatenate([anchors for anchors, _ in parts]) >> np.uint64(32)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    table = pa.concat_tables([t for _, t in parts]).take(pa.array(order)).combine_chunks()
+    numbers, starts = np.unique(shard[order], return_index=True)
+    blocks = []
+    for start, end in zip(starts, np.append(starts[1:], len(order)), strict=True):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _PIECES, options=options) as writer:
+            writer.write_table(table.slice(start, end - start))
+        blocks.append(sink.getvalue().to_pybytes())
+    return pa.record_batch([pa.array(numbers.astype(np.int32)), pa.array(blocks, pa.binary())],
+                           names=["shard", "block"])
+
+
 def _deal(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """One compressed block of pieces per batch and shard."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    """Compressed blocks of pieces for every shard, made from about ``TOGETHER`` bytes of text at a time."""
+    parts, size = [], 0
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        parts = [_pieces(words, ids[words.first:words.first + len(words)]) for words in iter_words(batch.column(1))]
-        if not parts:
-            continue
-        shard = (np.concatenate([anchors for anchors, _ in parts]) >> np.uint64(32)) % np.uint64(shards)
-        order = np.argsort(shard, kind="stable")
-        table = pa.concat_tables([t for _, t in parts]).take(pa.array(order)).combine_chunks()
-        numbers, starts = np.unique(shard[order], return_index=True)
-        blocks = []
-        for start, end in zip(starts, np.append(starts[1:], len(order)), strict=True):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, _PIECES, options=options) as writer:
-                writer.write_table(table.slice(start, end - start))
-            blocks.append(sink.getvalue().to_pybytes())
-        yield pa.record_batch([pa.array(numbers.astype(np.int32)), pa.array(blocks, pa.binary())],
-                              names=["shard", "block"])
+        for words in iter_words(batch.column(1)):
+            parts.append(_pieces(words, ids[words.first:words.first + len(words)]))
+            size += len(words.data)
+            if size >= TOGETHER:
+                yield _blocks(parts, shards)
+                parts, size = [], 0
+    if parts:
+        yield _blocks(parts, shards)
 
 
 def _shared(pieces: pa.Table) -> pa.Table:
