@@ -120,7 +120,10 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Compare one document per row with a block of others; keep likely pairs from different parts."""
+    """Compare one document per row with a block of others; keep likely pairs from different parts.
+
+    Similar documents share several bands; a pair is kept only in the first one, told by equal signature places.
+    """
     for batch in batches:
         found = []
         for row in range(batch.num_rows):
@@ -128,7 +131,9 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator
             one, part = batch.column("id")[row].as_py(), batch.column("part")[row].as_py()
             signature = np.frombuffer(batch.column("signature")[row].as_buffer(), np.uint8)
             others = np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint8).reshape(len(block), -1)
-            likely = (others == signature).mean(axis=1) >= least
+            same = others == signature
+            shared = same.reshape(len(block), BANDS, ROWS).all(axis=2)
+            likely = (same.mean(axis=1) >= least) & (shared.argmax(axis=1) == batch.column("band")[row].as_py())
             ids = block.field("id").to_numpy()[likely & (block.field("part").to_numpy() != part)]
             found.append(np.stack([np.minimum(ids, one), np.maximum(ids, one)]))
         if found:
@@ -145,9 +150,9 @@ class _Verifier:
         self.signatures = sketches.select("id", "signature")
         self.sets = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
             _full_sets, _SETS).dropDuplicates(["id"]).checkpoint()
-        # Four standard errors below the threshold: a pair right at it is lost once in thirty thousand.
+        # Three standard errors below the threshold: of pairs right at it, one in a thousand is lost.
         share = percent / 100
-        self.least = share - 4 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
+        self.least = share - 3 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
         def with_both(left: DataFrame, right: DataFrame, value: str, short: str) -> DataFrame:
@@ -174,14 +179,15 @@ class _Verifier:
         signed = apart.join(self.signatures, "id").join(sizes, "bucket").checkpoint()
         blocks = signed.groupBy("bucket", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("number")).agg(
             F.collect_list(F.struct("id", "part", "signature")).alias("block")).drop("number")
-        return signed.filter("part <> main").select("bucket", "id", "part", "signature").join(blocks, "bucket").mapInArrow(
+        return signed.filter("part <> main").select(
+            "bucket", "band", "id", "part", "signature").join(blocks, "bucket").mapInArrow(
             lambda batches: _compare_blocks(batches, least), "a long, b long")
 
 
 def _group_links(members: DataFrame, verify: _Verifier) -> DataFrame:
     """Confirmed links ``(a, b)`` that join all bucket members which any chain of true links joins.
 
-    ``members`` has one row ``(bucket, id)`` per document and band, of buckets with several documents.
+    ``members`` has one row ``(bucket, band, id)`` per document and band, of buckets with several documents.
     """
     links = tried = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     apart, before = members.withColumn("part", F.col("id")), None
@@ -213,7 +219,7 @@ def _group_links(members: DataFrame, verify: _Verifier) -> DataFrame:
         found = star_components(links)
         apart = apart.drop("part").join(
             found.select(F.col("node").alias("id"), F.col("component").alias("found")), "id", "left").select(
-            "bucket", "id", F.coalesce("found", "id").alias("part"))
+            "bucket", "band", "id", F.coalesce("found", "id").alias("part"))
     raise AssertionError("unreachable")
 
 
@@ -233,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
     same_set = ["set_hash", "shingles"]
     merged = sketches.groupBy(*same_set).agg(F.min("id").alias("id"))
     lone = sketches.join(merged.select("id"), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "signature")
-    dealt = lone.select("id", F.explode("bands").alias("bucket"))
+    dealt = lone.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = dealt.join(shared, "bucket").checkpoint()
     links = _group_links(members, _Verifier(texts, lone, members, percent))
