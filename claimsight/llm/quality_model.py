@@ -169,11 +169,25 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label_col: str, id_col: st
     known = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(
         F.max(label_col).cast("int").alias("_label"))
     sample = known.orderBy(F.xxhash64(F.col(id_col)), F.col(id_col)).limit(limit)
-    table = docs.select(id_col, F.col(text_col).alias("_text")).join(sample, id_col).orderBy(
-        id_col, "_text").select("_text", "_label").toArrow().combine_chunks()
-    texts = table.column("_text")
-    texts = texts.combine_chunks() if texts.num_chunks else pa.array([], pa.string())
-    return fit(texts, table.column("_label").to_numpy())
+    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        sample.select(F.col(id_col).alias("id"), "_label"), "id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [batch for batch in batches if batch.num_rows]
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows).sort_by([("id", "ascending"), ("text", "ascending")])
+        model = fit(pa.array(table.column("text").to_pylist(), pa.string()), table.column("_label").to_numpy())
+        yield pa.record_batch([pa.array([model.bias])] + [pa.array([x.tobytes()], pa.binary()) for x in (
+            model.weights, model.factors, model.edges)], names=["bias", "weights", "factors", "edges"])
+
+    # The sample is small and bounded, so one task fits the model; only its weights reach the driver.
+    found = chosen.repartition(1).mapInArrow(run, "bias double, weights binary, factors binary, edges binary").first()
+    if found is None:
+        return fit(pa.array([], pa.string()), np.zeros(0))
+    return Model(found["bias"], np.frombuffer(found["weights"], np.float32),
+                 np.frombuffer(found["factors"], np.float32).reshape(-1, FACTORS),
+                 np.frombuffer(found["edges"], np.float64).reshape(len(STATISTICS), BINS))
 
 
 def score_documents(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
