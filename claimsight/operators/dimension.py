@@ -1,54 +1,41 @@
 """A stored dimension keyed by one column, updated by merging batches.
 
-The table is stored as Parquet partitioned by a hash bucket of the key.  A
-merge rewrites only the buckets that hold keys of the batch (dynamic
-partition overwrite); all other buckets stay untouched.  For each key the
-row with the greatest ordering struct wins, so replaying a batch, or merging
-batches out of order, leaves the same table.
+The table is a folder of Parquet files to which a merge only appends the rows
+that change a key's state; nothing stored is rewritten or deleted, so a merge
+that stops midway loses nothing and can be repeated.  For each key the row
+with the greatest ordering struct wins when the table is read, so replaying a
+batch, or merging batches out of order, leaves the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.sources.paths import has_data
 
-BUCKET = "_bucket"
 
+def _states(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One ``(key, state)`` per key, the state being the greatest struct of ``order`` and the other columns."""
+    rest = [c for c in rows.columns if c != key and c not in order]
+    return rows.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("state"))
 
-def _bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
+def read_dimension(spark: SparkSession, path: str, key: str, order: list[str]) -> DataFrame:
+    """The newest row of every key in the dimension stored at ``path``."""
+    return _states(spark.read.parquet(path), key, order).select(key, "state.*")
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
-    return has_data(spark, path)
 
-
-def read_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """The stored dimension without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
-
-
-def merge_dimension(spark: SparkSession, path: str, updates: DataFrame, key: str, order: list[str],
-                    buckets: int = 64) -> None:
+def merge_dimension(spark: SparkSession, path: str, updates: DataFrame, key: str, order: list[str]) -> None:
     """Upsert ``updates`` into the dimension stored at ``path``.
 
     ``order`` names the columns whose struct decides which row of a key is
     newer (greatest wins).  ``updates`` may hold several rows per key.
     """
-    columns = updates.columns
-    updates = updates.withColumn(BUCKET, _bucket_of(key, buckets))
-    if _exists(spark, path):
-        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-        current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
-        candidates = current.unionByName(updates)
-    else:
-        candidates = updates
-    best = candidates.groupBy(key).agg(F.max(F.struct(*order, *[c for c in columns if c not in order and c != key]))
-                                       .alias("_s"))
-    merged = best.select(key, *[F.col(f"_s.{c}").alias(c) for c in columns if c != key]).select(*columns)
-    merged = merged.withColumn(BUCKET, _bucket_of(key, buckets)).checkpoint(eager=True)
-    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    changed = _states(updates, key, order)
+    if has_data(spark, path):
+        stored = _states(spark.read.parquet(path).select(*updates.columns), key, order).select(
+            F.col(key).alias("_key"), F.col("state").alias("_stored"))
+        changed = changed.join(stored, F.col(key).eqNullSafe(F.col("_key")), "left").filter(
+            F.col("_stored").isNull() | (F.col("state") > F.col("_stored")))
+    changed.select(key, "state.*").select(*updates.columns).write.mode("append").parquet(path)

@@ -20,6 +20,8 @@ from claimsight.sources.tables import read_table
 
 DIMENSION_COLUMNS = ["REGISTRO_OPERADORA", "CNPJ", "Razao_Social", "Modalidade", "UF", "Data_Registro_ANS",
                      "situacao", "last_release"]
+# The greatest of these decides which row of a registration is its state.
+DIMENSION_ORDER = ["last_release", "UF", "Razao_Social", "CNPJ"]
 STATE_COLUMNS = ["CNPJ", "Razao_Social", "Modalidade", "UF", "Data_Registro_ANS", "situacao"]
 
 
@@ -204,11 +206,10 @@ def upsert_insurer_dimension(spark: SparkSession, releases: DataFrame, path: str
     """Merge registry releases into the insurer dimension stored at ``path``.
 
     The newest release of each registration wins (see :func:`latest_states`);
-    only the storage buckets holding merged registrations are rewritten.
+    only registrations whose state changes are written.
     """
-    merge_dimension(spark, path, latest_states(releases), "REGISTRO_OPERADORA",
-                    order=["last_release", "UF", "Razao_Social", "CNPJ"])
-    return read_dimension(spark, path).select(*DIMENSION_COLUMNS)
+    merge_dimension(spark, path, latest_states(releases), "REGISTRO_OPERADORA", DIMENSION_ORDER)
+    return read_dimension(spark, path, "REGISTRO_OPERADORA", DIMENSION_ORDER).select(*DIMENSION_COLUMNS)
 
 
 def insurer_entity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +217,11 @@ def insurer_entity_resolution_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def upsert_insurer_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole release feed into a new stored dimension and read it back."""
-    return upsert_insurer_dimension(spark, read_table(spark, data_dir, "registry_releases"),
-                                    fresh_dir(spark, "insurer_dimension"))
+    """Merge the release feed into a new stored dimension, the newest release on top of all earlier ones."""
+    releases, path = read_table(spark, data_dir, "registry_releases"), fresh_dir(spark, "insurer_dimension")
+    newest = F.lit(releases.agg(F.max("release_date")).first()[0])
+    upsert_insurer_dimension(spark, releases.filter(~F.col("release_date").eqNullSafe(newest)), path)
+    return upsert_insurer_dimension(spark, releases.filter(F.col("release_date").eqNullSafe(newest)), path)
 
 
 def registry_changes_by_release(releases: DataFrame) -> DataFrame:

@@ -1,15 +1,12 @@
-"""Streaming ledger lines into per-archive state and derived claim tables.
+"""Streaming ledger lines into derived claim tables.
 
 Ledger lines arrive as files (one file source, files in arrival order).
-Every micro-batch is merged into a line state stored per archive: for each
-archive only the lines of its newest version seen so far are kept, each
-line once.  Only the archives touched by the batch are rewritten (dynamic
-partition overwrite) and their per-archive partial aggregates rebuilt.  The
-result is stored in hash buckets of its key, and only the buckets holding
-keys of the touched archives are recomputed from the current partials, so a
-batch costs what it touches.  Merging is idempotent, so a micro-batch
-replayed after a restart changes nothing; progress itself is kept in the
-stream's checkpoint.
+Every micro-batch appends what it adds to the result to a folder of its own,
+then logs itself by writing, as one file, the archive versions it has seen.
+Nothing stored is rewritten or deleted.  A batch that stopped before its log
+entry is not read and writes its folder anew when it is replayed; a logged one
+is skipped.  The result is merged from the logged batches when it is read, so
+it is current after every batch, whatever order versions and lines arrive in.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.dates import archive_period, quarter_index, quarter_label
 from claimsight.operators.ledger import LINE_KEY, claim_accounts, distinct_lines, registry_by_number, typed_lines
-from claimsight.sources.paths import has_data
+from claimsight.sources.paths import has_data, path_exists
 
 LEDGER_SCHEMA = ("archive string, archive_modified timestamp, member string, line_no bigint, DATA string, "
                  "REG_ANS string, CD_CONTA_CONTABIL string, DESCRICAO string, VL_SALDO_INICIAL string, "
@@ -39,138 +36,53 @@ def read_ledger_stream(spark: SparkSession, source: str, files_per_batch: int |
     return reader.parquet(source)
 
 
-WRITE_SPREAD = 16
-
-
-def _overwrite_archives(df: DataFrame, path: str, cluster: str | None = None) -> None:
-    """Replace the partitions of the archives present in ``df``.
-
-    Rows are spread over up to ``WRITE_SPREAD`` writers per archive, so an
-    archive holding a large share of all lines is not written by one task;
-    ``cluster`` sorts rows within files so readers can skip row groups by it.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SPREAD))
-    spread = df.repartition("archive", salt)
-    if cluster:
-        spread = spread.sortWithinPartitions("archive", cluster)
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive").parquet(path))
-
-
-RESULT_BUCKETS = 64
-BUCKET = "_bucket"
-MARKER = "_marker"
-
-
-def _bucket_of(key: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(RESULT_BUCKETS)).cast("int")
-
-
-def merge_claim_lines(spark: SparkSession, batch: DataFrame, touched: list[str], state_path: str,
-                      versions_path: str) -> None:
-    """Merge a batch of raw ledger lines into the claim-line state.
-
-    The newest version of every archive is tracked from all of its lines (a
-    small table, one row per archive), so a republished archive supersedes
-    its older lines even when its new version has no claim lines at all.
-    State and partials are filtered by that table when read, so superseded
-    partitions are ignored rather than deleted.
-    """
-    batch_versions = batch.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified"))
-    versions = batch_versions
-    if has_data(spark, versions_path):
-        versions = spark.read.parquet(versions_path).unionByName(batch_versions)
-    versions = versions.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified")).checkpoint(
-        eager=True)
-    claims = typed_lines(claim_accounts(batch)).select(*STATE_COLUMNS)
-    if has_data(spark, state_path):
-        stored = spark.read.parquet(state_path).filter(F.col("archive").isin(touched)).select(*STATE_COLUMNS)
-        claims = stored.unionByName(claims)
-    current = versions.filter(F.col("archive").isin(touched))
-    merged = distinct_lines(claims.join(current, ["archive", "archive_modified"], "left_semi"))
-    # The merge reads the partitions it replaces, so it is materialised first.
-    _overwrite_archives(merged.checkpoint(eager=True), state_path)
-    versions.write.mode("overwrite").parquet(versions_path)
-
-
-def current_rows(spark: SparkSession, path: str, versions_path: str) -> DataFrame:
-    """Rows of a per-archive table that belong to each archive's newest version."""
-    return spark.read.parquet(path).join(spark.read.parquet(versions_path), ["archive", "archive_modified"],
-                                         "left_semi")
-
-
-def _buckets_of_archives(spark: SparkSession, partials: str, versions: str, touched: list[str]) -> set[int]:
-    if not (has_data(spark, partials) and has_data(spark, versions)):
-        return set()
-    rows = current_rows(spark, partials, versions).filter(F.col("archive").isin(touched))
-    return {r[0] for r in rows.select(BUCKET).distinct().collect()}
-
-
-def rebuild_partials(spark: SparkSession, state_path: str, partial_path: str, versions_path: str,
-                     touched: list[str], partial: Callable[[DataFrame], DataFrame], key: str) -> None:
-    """Recompute the per-archive partial aggregates of the touched archives, tagged with result buckets."""
-    if not has_data(spark, state_path):
+def append_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: str,
+                 partial: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``partial`` of the batch's claim lines, then the log entry that makes them count."""
+    entry = f"{work_dir}/versions/batch={batch_id}"
+    if path_exists(spark, f"{entry}/_SUCCESS"):
         return
-    lines = current_rows(spark, state_path, versions_path).filter(F.col("archive").isin(touched))
-    _overwrite_archives(partial(lines).withColumn(BUCKET, _bucket_of(key)), partial_path, cluster=BUCKET)
+    claims = typed_lines(claim_accounts(batch)).select(*STATE_COLUMNS)
+    partial(claims).write.mode("overwrite").parquet(f"{work_dir}/partials/batch={batch_id}")
+    # Versions come from all lines: a new version without claim lines replaces the older one's as well.
+    batch.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified")).coalesce(1).write.mode(
+        "overwrite").parquet(entry)
 
 
-def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The published result without bucket markers."""
-    if not has_data(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(~F.col(MARKER)).drop(MARKER, BUCKET)
+def current_partials(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Partials of all logged batches that belong to each archive's newest version."""
+    log = spark.read.parquet(f"{work_dir}/versions")
+    newest = log.groupBy("archive").agg(F.max("archive_modified").alias("archive_modified"))
+    return spark.read.parquet(f"{work_dir}/partials").join(log.select("batch").distinct(), "batch", "left_semi").join(
+        newest, ["archive", "archive_modified"], "left_semi").drop("batch")
 
 
 def run_archive_stream(spark: SparkSession, stream: DataFrame, work_dir: str,
                        partial: Callable[[DataFrame], DataFrame],
-                       publish: Callable[[DataFrame], DataFrame],
-                       key: str, result_schema: str) -> DataFrame:
-    """Drive ``stream`` to the end of the available input and return the published result.
-
-    ``partial`` maps claim lines of some archives to partial aggregates that
-    keep ``archive``, ``archive_modified`` and the result ``key``; ``publish``
-    maps current partials to result rows, all rows of one key together.  The
-    result is stored in hash buckets of ``key``; a micro-batch recomputes only
-    the buckets holding keys of the archives it touched, before or after the
-    merge, so its cost follows the batch, not the table.  Progress lives in
-    ``work_dir/checkpoint``; rerunning resumes after the last committed batch.
+                       publish: Callable[[DataFrame], DataFrame], result_schema: str) -> DataFrame:
+    """Drive ``stream`` to the end of the available input and return the result.
+
+    ``partial`` maps the claim lines of a batch to rows that keep ``archive``
+    and ``archive_modified``; ``publish`` maps the current rows of all batches
+    to the result and must count a line once that several batches delivered.
+    Progress lives in ``work_dir/checkpoint``; rerunning resumes after the last
+    committed batch.
     """
-    state, partials, result = f"{work_dir}/lines", f"{work_dir}/partials", f"{work_dir}/result"
-    versions = f"{work_dir}/versions"
-    names = [f.name for f in spark.createDataFrame([], result_schema).schema.fields]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        touched = [r[0] for r in batch.select("archive").distinct().collect()]
-        if not touched:
-            return
-        before = _buckets_of_archives(spark, partials, versions, touched)
-        merge_claim_lines(spark, batch, touched, state, versions)
-        rebuild_partials(spark, state, partials, versions, touched, partial, key)
-        affected = sorted(before | _buckets_of_archives(spark, partials, versions, touched))
-        if not affected:
-            return
-        rows = publish(current_rows(spark, partials, versions).filter(F.col(BUCKET).isin(affected)))
-        rows = rows.select(*names).withColumn(BUCKET, _bucket_of(key)).withColumn(MARKER, F.lit(False))
-        # One marker row per affected bucket makes the overwrite replace buckets that became empty.
-        markers = spark.createDataFrame([(b,) for b in affected], f"{BUCKET} int").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields[:-2]],
-            F.col(BUCKET), F.lit(True).alias(MARKER))
-        out = rows.unionByName(markers)
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in out.columns]), F.lit(WRITE_SPREAD))
-        (out.repartition(BUCKET, salt).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(result))
-
-    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
-             .trigger(availableNow=True).start())
+    needed = stream.select(*LINE_KEY, "DATA", "REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_FINAL",
+                           F.lit(None).cast("string").alias("VL_SALDO_INICIAL"))
+    query = (needed.writeStream.foreachBatch(
+        lambda batch, batch_id: append_batch(spark, batch, batch_id, work_dir, partial))
+        .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_result(spark, result, result_schema)
+    if not has_data(spark, f"{work_dir}/versions"):
+        return spark.createDataFrame([], result_schema)
+    return publish(current_partials(spark, work_dir))
 
 
 # -------------------------------------------------------------- consolidation
 
 def consolidation_partial(insurers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Per archive: distinct (tax id, year, quarter, amount) with the last name seen, in file order."""
+    """Per archive version: distinct (tax id, year, quarter, amount) with the last name seen, in file order."""
     registry = registry_by_number(insurers, "CNPJ", "Razao_Social")
 
     def partial(lines: DataFrame) -> DataFrame:
@@ -187,7 +99,7 @@ def consolidation_partial(insurers: DataFrame) -> Callable[[DataFrame], DataFram
 
 
 def publish_consolidation(partials: DataFrame) -> DataFrame:
-    """The consolidated table from all archives' partials."""
+    """The consolidated table from the partials of all batches."""
     groups = partials.groupBy("CNPJ", "ANO", "TRIMESTRE", "ValorDespesas").agg(F.max("_last").alias("_last"))
     names = groups.filter(F.col("CNPJ").isNotNull()).groupBy("CNPJ").agg(F.max("_last").alias("_last")).select(
         "CNPJ", F.col("_last.name").alias("RazaoSocial"))
@@ -199,31 +111,28 @@ def publish_consolidation(partials: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- quarterly totals
 
 def totals_partial(lines: DataFrame) -> DataFrame:
-    """Per archive: sum and count of claim lines per registration and quarter."""
-    claims = lines.filter(F.col("statement_date").isNotNull() & (F.col("amount") > 0)
-                          & F.col("registration").isNotNull())
-    return claims.groupBy("archive", "archive_modified", "registration", "ANO", "TRIMESTRE").agg(
-        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("lines"))
+    """The claim lines that totals count, each once."""
+    return distinct_lines(lines.filter(
+        F.col("statement_date").isNotNull() & (F.col("amount") > 0) & F.col("registration").isNotNull()
+    ).select(*LINE_KEY, "registration", "ANO", "TRIMESTRE", "amount"))
 
 
-def publish_totals(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("registration", "ANO", "TRIMESTRE").agg(
-        F.sum("total").cast("decimal(28,2)").alias("total"), F.sum("lines").cast("bigint").alias("lines")
-    ).select("registration", F.col("ANO").cast("int").alias("ANO"), F.col("TRIMESTRE").cast("int").alias("TRIMESTRE"),
-             "total", "lines")
+def publish_totals(lines: DataFrame) -> DataFrame:
+    """Sum and count of claim lines per registration and quarter; a line of several batches counts once."""
+    return distinct_lines(lines).groupBy("registration", "ANO", "TRIMESTRE").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("lines"))
 
 
 def stream_ledger_consolidation(spark: SparkSession, stream: DataFrame, insurers: DataFrame,
                                 work_dir: str) -> DataFrame:
     """Keep the consolidated claim-expense table current as ledger lines stream in."""
     return run_archive_stream(spark, stream, work_dir, consolidation_partial(insurers), publish_consolidation,
-                              "CNPJ", CONSOLIDATED_SCHEMA)
+                              CONSOLIDATED_SCHEMA)
 
 
 def stream_quarterly_claims_totals(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Keep per-registration quarterly claim totals current; republished archives replace older versions."""
-    return run_archive_stream(spark, stream, work_dir, totals_partial, publish_totals, "registration",
-                              TOTALS_SCHEMA)
+    return run_archive_stream(spark, stream, work_dir, totals_partial, publish_totals, TOTALS_SCHEMA)
 
 
 # -------------------------------------------------------------- late lines

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsight.operators.dimension import merge_dimension, read_dimension
-from claimsight.plans.registry import DIMENSION_COLUMNS, latest_states
+from claimsight.plans.registry import DIMENSION_COLUMNS, DIMENSION_ORDER, latest_states
 
 RELEASE_SCHEMA = ("release_date date, REGISTRO_OPERADORA string, CNPJ string, Razao_Social string, "
                   "Modalidade string, UF string, Data_Registro_ANS string, situacao string")
@@ -29,10 +29,9 @@ def stream_registry_merge(spark: SparkSession, stream: DataFrame, work_dir: str)
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_dimension(spark, dimension, latest_states(batch), "REGISTRO_OPERADORA",
-                        order=["last_release", "UF", "Razao_Social", "CNPJ"])
+        merge_dimension(spark, dimension, latest_states(batch), "REGISTRO_OPERADORA", DIMENSION_ORDER)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_dimension(spark, dimension).select(*DIMENSION_COLUMNS)
+    return read_dimension(spark, dimension, "REGISTRO_OPERADORA", DIMENSION_ORDER).select(*DIMENSION_COLUMNS)

@@ -95,8 +95,11 @@ def test_dimension_merge_is_idempotent_and_order_free(spark, small_dir):
     late, early = dates[len(dates) // 2:], dates[:len(dates) // 2]
     order = ["last_release", "UF", "Razao_Social", "CNPJ"]
     path = fresh_dir(spark, "t_dim_merge") + "/dimension"
+    stored = []
     for part in (late, early, late):
         batch = latest_states(releases.filter(F.col("release_date").isin(part)))
-        merge_dimension(spark, path, batch, "REGISTRO_OPERADORA", order=order, buckets=8)
-    got = Counter(tuple(r) for r in read_dimension(spark, path).select(*DIMENSION_COLUMNS).collect())
+        merge_dimension(spark, path, batch, "REGISTRO_OPERADORA", order=order)
+        stored.append(spark.read.parquet(path).count())
+    got = Counter(tuple(r) for r in read_dimension(spark, path, "REGISTRO_OPERADORA", order).select(*DIMENSION_COLUMNS).collect())
     assert got == Counter(tuple(r) for r in latest_states(releases).select(*DIMENSION_COLUMNS).collect())
+    assert stored[2] == stored[1], "a replayed merge writes no unchanged rows"

@@ -12,7 +12,15 @@ from claimsight.plans.expenses import consolidate_expenses
 from claimsight.plans.registry import latest_states
 from claimsight.session import fresh_dir
 from claimsight.sources.tables import read_table
-from claimsight.streaming.ledger import read_ledger_stream, stream_ledger_consolidation, stream_quarterly_claims_totals
+from claimsight.streaming.ledger import (
+    append_batch,
+    current_partials,
+    publish_totals,
+    read_ledger_stream,
+    stream_ledger_consolidation,
+    stream_quarterly_claims_totals,
+    totals_partial,
+)
 from claimsight.streaming.registry import read_release_stream, stream_registry_merge
 
 
@@ -112,3 +120,23 @@ def test_republished_archive_without_claims_supersedes(spark, small_dir):
     got = stream_quarterly_claims_totals(spark, read_ledger_stream(spark, f"{folder}/*", files_per_batch=1), work)
     assert Counter(tuple(r) for r in got.collect()) == Counter(
         tuple(r) for r in quarterly_claims_by_insurer(claim_lines(both)).collect())
+
+
+def test_stop_between_any_two_writes_loses_nothing(spark, small_dir):
+    """A batch counts only once it is logged, and a replay after a stop at any write completes it."""
+    ledger = read_table(spark, small_dir, "ledger_lines")
+    first, second = (ledger.filter(F.col("line_no") % 2 == i) for i in range(2))
+    work = fresh_dir(spark, "t_stream_stop")
+
+    def totals():
+        return Counter(tuple(r) for r in publish_totals(current_partials(spark, work)).collect())
+
+    append_batch(spark, first, 0, work, totals_partial)
+    before = totals()
+    # As a stop leaves it: the second batch's lines are stored in part, its log entry is missing.
+    stored = spark.read.parquet(f"{work}/partials/batch=0").limit(5)
+    stored.write.parquet(f"{work}/partials/batch=1")
+    assert totals() == before
+    for _ in range(2):
+        append_batch(spark, second, 1, work, totals_partial)
+        assert totals() == Counter(tuple(r) for r in quarterly_claims_by_insurer(claim_lines(ledger)).collect())
