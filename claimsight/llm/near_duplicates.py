@@ -216,10 +216,11 @@ def _group_links(members: DataFrame, verify: _Verifier) -> DataFrame:
         if last:
             return links
         tried = tried.unionByName(fresh)
-        found = star_components(links)
-        apart = apart.drop("part").join(
-            found.select(F.col("node").alias("id"), F.col("component").alias("found")), "id", "left").select(
-            "bucket", "band", "id", F.coalesce("found", "id").alias("part"))
+        # Documents with the same smallest neighbour are connected; what one step leaves apart is compared again.
+        nearest = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(
+            F.col("a").alias("id")).agg(F.min("b").alias("nearest"))
+        apart = apart.drop("part").join(nearest, "id", "left").select(
+            "bucket", "band", "id", F.least("id", "nearest").alias("part"))
     raise AssertionError("unreachable")
 
 
