@@ -17,6 +17,9 @@ expense_report
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +74,14 @@ def consolidate_kept(kept: DataFrame, order: list[str], by: list[str] | None = N
     groups = kept.groupBy(*by, "CNPJ", "ANO", "TRIMESTRE", F.col("amount").alias("ValorDespesas")).agg(
         _named_last(order, "Razao_Social").alias("_last")
     )
-    # No NULL-key filter here: NULL tax ids never match in the join, and an
-    # unfiltered aggregate shares the grouping shuffle above.
-    names = groups.groupBy(*by, "CNPJ").agg(F.max("_last").alias("_last")).select(
-        *by, "CNPJ", F.col("_last.name").alias("RazaoSocial"))
-    return groups.join(names, [*by, "CNPJ"], "left").select(
+    # Matching NULL tax ids too, and using both last names below, keeps the two uses of ``groups`` alike,
+    # so that the lines are read and shuffled once.
+    keys = [*by, "CNPJ"]
+    names = groups.groupBy(*keys).agg(F.max("_last").alias("_newest")).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], "_newest")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    name = F.when(F.col("CNPJ").isNotNull(), F.coalesce("_newest.name", "_last.name"))
+    return groups.join(names, same, "left").withColumn("RazaoSocial", name).select(
         *by, "CNPJ", "RazaoSocial", F.col("ANO").cast("int").alias("ANO"), "TRIMESTRE",
         F.col("ValorDespesas").cast("decimal(18,2)").alias("ValorDespesas"),
     )

@@ -5,7 +5,7 @@ import time
 from pyspark.sql import functions as F
 
 from claimsight.plans.claims import quarterly_claims_by_insurer_job, top_insurers_per_state_job
-from claimsight.plans.expenses import insurer_expense_ranking_job
+from claimsight.plans.expenses import consolidate_expenses_job, insurer_expense_ranking_job
 from claimsight.plans.warehouse import expenses_for_period, expenses_for_tax_id, store_bucketed, store_by_period
 from claimsight.session import fresh_dir
 
@@ -52,3 +52,10 @@ def test_tax_id_lookup_reads_one_bucket(spark):
     found = expenses_for_tax_id(stored, "00000000000042")
     assert [r.v for r in found.collect()] == [42]
     assert "SelectedBucketsCount: 1 out of 8" in plan_text(found)
+
+
+def test_consolidation_reads_claim_lines_once(spark, small_dir):
+    df = consolidate_expenses_job(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("StringStartsWith(CD_CONTA_CONTABIL") == 1
