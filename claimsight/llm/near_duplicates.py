@@ -122,7 +122,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 def _compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Compare one document per row with a block of others; keep likely pairs from different parts.
 
-    Similar documents share several bands; a pair is kept only in the first one, told by equal signature places.
+    Similar documents share several bands; a pair is kept only in the first one, where no earlier band is equal.
     """
     for batch in batches:
         found = []
@@ -131,9 +131,9 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator
             one, part = batch.column("id")[row].as_py(), batch.column("part")[row].as_py()
             signature = np.frombuffer(batch.column("signature")[row].as_buffer(), np.uint8)
             others = np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint8).reshape(len(block), -1)
-            same = others == signature
-            shared = same.reshape(len(block), BANDS, ROWS).all(axis=2)
-            likely = (same.mean(axis=1) >= least) & (shared.argmax(axis=1) == batch.column("band")[row].as_py())
+            earlier = batch.column("earlier")[row].values.to_numpy()
+            seen = block.field("earlier").flatten().to_numpy().reshape(len(block), len(earlier)) == earlier
+            likely = ((others == signature).mean(axis=1) >= least) & ~seen.any(axis=1)
             ids = block.field("id").to_numpy()[likely & (block.field("part").to_numpy() != part)]
             found.append(np.stack([np.minimum(ids, one), np.maximum(ids, one)]))
         if found:
@@ -147,7 +147,7 @@ class _Verifier:
     def __init__(self, texts: DataFrame, sketches: DataFrame, members: DataFrame, percent: int):
         """``members`` holds the ids of all documents that may occur in a pair."""
         self.percent = percent
-        self.signatures = sketches.select("id", "signature")
+        self.sketches = sketches.select("id", "bands", "signature")
         self.sets = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
             _full_sets, _SETS).dropDuplicates(["id"]).checkpoint()
         # Three standard errors below the threshold: of pairs right at it, one in a thousand is lost.
@@ -161,7 +161,7 @@ class _Verifier:
             return left.select("a", "b", short + "a", short + "b")
 
         least, percent = self.least, self.percent
-        likely = with_both(pairs, self.signatures, "signature", "s").mapInArrow(
+        likely = with_both(pairs, self.sketches, "signature", "s").mapInArrow(
             lambda batches: _screen(batches, least), "a long, b long").checkpoint()
         return with_both(likely, self.sets, "members", "m").mapInArrow(
             lambda batches: _confirm(batches, percent), "a long, b long")
@@ -176,11 +176,12 @@ class _Verifier:
         least = self.least
         sizes = parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
                                             F.ceil(F.sum("n") / BLOCK).alias("blocks"))
-        signed = apart.join(self.signatures, "id").join(sizes, "bucket").checkpoint()
+        signed = apart.join(self.sketches, "id").join(sizes, "bucket").withColumn(
+            "earlier", F.slice("bands", F.lit(1), F.col("band"))).drop("band", "bands").checkpoint()
         blocks = signed.groupBy("bucket", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("number")).agg(
-            F.collect_list(F.struct("id", "part", "signature")).alias("block")).drop("number")
+            F.collect_list(F.struct("id", "part", "signature", "earlier")).alias("block")).drop("number")
         return signed.filter("part <> main").select(
-            "bucket", "band", "id", "part", "signature").join(blocks, "bucket").mapInArrow(
+            "bucket", "id", "part", "signature", "earlier").join(blocks, "bucket").mapInArrow(
             lambda batches: _compare_blocks(batches, least), "a long, b long")
 
 

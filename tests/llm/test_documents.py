@@ -66,6 +66,19 @@ def test_near_duplicates_equal_brute_force(docs, texts):
         i: (len(sets[i]), group[i], group[i] == i) for i in range(len(sets))}
 
 
+def test_pairs_are_compared_in_the_first_band_they_really_share(spark):
+    # Made-up sketches: all signature places agree, but only the last of all bands is equal.
+    bands = near_duplicates.BANDS
+    sketches = spark.createDataFrame(
+        [(i, [100 * i + k for k in range(bands - 1)] + [7], bytearray(bands * near_duplicates.ROWS)) for i in (1, 2)],
+        "id long, bands array<long>, signature binary")
+    apart = spark.createDataFrame([(7, bands - 1, i, i) for i in (1, 2)], "bucket long, band int, id long, part long")
+    texts = spark.createDataFrame([(1, "a"), (2, "b")], "id long, text string")
+    parts = apart.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+    verify = near_duplicates._Verifier(texts, sketches, apart, 75)
+    assert {tuple(r) for r in verify.across_parts(apart, parts).collect()} == {(1, 2)}
+
+
 def test_passages_equal_brute_force(docs, texts):
     first = {}
     for i, text in enumerate(texts):
