@@ -150,9 +150,9 @@ class _Verifier:
         self.sketches = sketches.select("id", "bands", "signature")
         self.sets = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
             _full_sets, _SETS).dropDuplicates(["id"]).checkpoint()
-        # Three standard errors below the threshold: of pairs right at it, one in a thousand is lost.
+        # Four standard errors below the threshold: of pairs right at it, fewer than one in ten thousand are lost.
         share = percent / 100
-        self.least = share - 3 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
+        self.least = share - 4 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
         def with_both(left: DataFrame, right: DataFrame, value: str, short: str) -> DataFrame:

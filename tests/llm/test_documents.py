@@ -79,6 +79,17 @@ def test_pairs_are_compared_in_the_first_band_they_really_share(spark):
     assert {tuple(r) for r in verify.across_parts(apart, parts).collect()} == {(1, 2)}
 
 
+def test_unlucky_signatures_do_not_drop_a_pair(spark):
+    # Made-up signatures: 155 of 240 places agree, though the texts overlap by more than 75%.
+    text = " ".join(f"w{i}" for i in range(100))
+    texts = spark.createDataFrame([(1, text), (2, text + " x")], "id long, text string")
+    sketches = spark.createDataFrame([(1, [0], bytearray(240)), (2, [0], bytearray(155) + bytearray([1] * 85))],
+                                     "id long, bands array<long>, signature binary")
+    verify = near_duplicates._Verifier(texts, sketches, texts.select("id"), 75)
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    assert [tuple(r) for r in verify(pairs).collect()] == [(1, 2)]
+
+
 def test_passages_equal_brute_force(docs, texts):
     first = {}
     for i, text in enumerate(texts):
