@@ -28,7 +28,8 @@ ORDERS, ROUNDS = 6, 2
 STRETCH = 512
 #: Neighbours less similar than this lead to no links and are dropped.
 USEFUL = 0.8
-AUDITED, RECALL = 200, 0.99
+#: Vectors with links that an audit needs, and how many vectors it draws at a time to find them.
+AUDITED, DRAWN, RECALL = 200, 2000, 0.99
 #: Vectors per block when links of a component are counted, on average.
 BLOCK = 256
 
@@ -125,23 +126,40 @@ def _count_links(vectors: DataFrame, components: DataFrame, least: float) -> Dat
 
 
 def _recall(vectors: DataFrame, counted: DataFrame, least: float) -> float:
-    """Share of the links of a few vectors, compared with all others, that were found."""
-    sample = vectors.join(counted.select("id", "n"), "id", "left").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(
-        AUDITED).select("id", "vector", "copies", F.coalesce("n", "copies").alias("n")).collect()
-    if not sample:
-        return 1.0
-    asked = np.frombuffer(b"".join(bytes(r["vector"]) for r in sample), np.float64).reshape(len(sample), -1)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                linked = _matrix(batch.column("vector")) @ asked.T >= least
-                found = batch.column("copies").to_numpy() @ linked
-                yield pa.record_batch([pa.array(np.arange(len(asked))), pa.array(found)], names=["row", "n"])
-
-    true = vectors.select("vector", "copies").mapInArrow(scan, "row long, n long").groupBy("row").agg(F.sum("n")).collect()
-    links = sum(n - sample[row]["copies"] for row, n in true)
-    return sum(r["n"] - r["copies"] for r in sample) / links if links > 0 else 1.0
+    """Share of a vector's links that were found, on average over random vectors with links.
+
+    Vectors are compared with all others until ``AUDITED`` with links lie outside components of more than ``BLOCK``
+    vectors, or none are left to draw.  Large components are averaged apart, and the lower average counts, so their
+    many links hide nothing.
+    """
+    sizes = counted.groupBy("component").agg((F.count(F.lit(1)) > BLOCK).alias("large"))
+    total = vectors.count()
+    drawn = vectors.withColumn("ticket", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(total, 1))))
+    shares: dict[bool, list[float]] = {False: [], True: []}
+    for begin in range(0, total, DRAWN):
+        sample = drawn.filter(F.col("ticket").between(begin, begin + DRAWN - 1)).join(
+            counted.join(sizes, "component").select("id", "n", "large"), "id", "left").select(
+            "vector", "copies", F.coalesce("n", "copies").alias("n"), F.coalesce("large", F.lit(False)).alias("large")).collect()
+        if not sample:
+            continue
+        asked = np.frombuffer(b"".join(bytes(r["vector"]) for r in sample), np.float64).reshape(len(sample), -1)
+
+        def scan(batches: Iterator[pa.RecordBatch], asked: np.ndarray = asked) -> Iterator[pa.RecordBatch]:
+            found = np.zeros(len(asked), np.int64)
+            for batch in batches:
+                for first in range(0, batch.num_rows, 1000):
+                    part = batch.slice(first, 1000)
+                    found += part.column("copies").to_numpy() @ (_matrix(part.column("vector")) @ asked.T >= least)
+            yield pa.record_batch([pa.array(np.arange(len(asked))), pa.array(found)], names=["row", "n"])
+
+        true = vectors.select("vector", "copies").mapInArrow(scan, "row long, n long").groupBy("row").agg(F.sum("n"))
+        for row, n in true.collect():
+            own = sample[row]
+            if n > own["copies"]:
+                shares[own["large"]].append((own["n"] - own["copies"]) / (n - own["copies"]))
+        if len(shares[False]) >= AUDITED:
+            break
+    return min((sum(found) / len(found) for found in shares.values() if found), default=1.0)
 
 
 def embedding_links(embeddings: DataFrame, least: float = 0.95, id_col: str = "vec_id",

@@ -55,6 +55,21 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(links[i] == 0 for i, _ in odd)
 
 
+@pytest.mark.parametrize("spread", [0.001, 1.0])
+def test_audit_sees_a_missed_pair_beside_a_crowd(spark, spread):
+    """The crowd is one large group with all links found, or has no links at all."""
+    random = np.random.default_rng(3)
+    crowd = random.normal(size=16) * (spread < 1) + random.normal(0, spread, (1500, 16))
+    pair = random.normal(size=16) + random.normal(0, 0.001, (2, 16))
+    unit = np.concatenate([crowd, pair])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, bytearray(v.tobytes()), 1) for i, v in enumerate(unit)],
+                                    "id long, vector binary, copies long")
+    counted = spark.createDataFrame([(i, 0, 1500) for i in range(1500)] if spread < 1 else [],
+                                    "id long, component long, n long")
+    assert embedding_links._recall(vectors, counted, 0.95) < 0.5
+
+
 @pytest.mark.parametrize("symbols", [3, 60])
 def test_fm_index_finds_every_occurrence(symbols):
     random = np.random.default_rng(4)
