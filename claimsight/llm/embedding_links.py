@@ -3,8 +3,9 @@
 The graph starts from short stretches of a few random orders, in which close
 vectors tend to stand together, and is refined by comparing every vector with
 the neighbours of its neighbours.  A list whose places are all taken by links
-grows.  Links join vectors into components; links are then counted exactly
-inside each component, block against block, so no list has to hold them all.
+grows.  Links join vectors into components; a link that no list has room for
+still counts for them, unless other links are known to join its ends.  Links are
+then counted exactly inside each component, block against block.
 A sample of vectors is compared with all others to measure the recall, and
 further random orders are added until it suffices.
 """
@@ -59,8 +60,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
+def _joined(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix: the first row that any chain of links leads to."""
+    linked = linked | np.eye(len(linked), dtype=bool)
+    lowest = np.arange(len(linked))
+    while True:
+        fresh = np.where(linked, lowest, len(linked)).min(axis=1, initial=len(linked))
+        fresh = fresh[fresh]
+        if (fresh == lowest).all():
+            return lowest
+        lowest = fresh
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Nearest neighbours within overlapping stretches of sorted vectors, and one link per vector if it has any."""
+    """Nearest neighbours within overlapping stretches of sorted vectors, and one link per vector if it has any.
+
+    Rows without a cosine tell which vectors the links of a stretch join, directly or not.
+    """
     for batch in batches:
         for begin in range(0, max(1, batch.num_rows - STRETCH // 2), STRETCH // 2):
             part = batch.slice(begin, STRETCH)
@@ -74,31 +90,44 @@ def _stretches(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.R
             row, place = np.nonzero(near >= min(USEFUL, least))
             yield pa.record_batch([pa.array(ids[row]), pa.array(ids[other[row, place]]), pa.array(near[row, place])],
                                   names=["id", "other", "cosine"])
+            linked = cosine >= least
+            lowest = _joined(linked | linked.T)
+            row = np.flatnonzero(lowest != np.arange(len(lowest)))
+            yield pa.record_batch([pa.array(ids[row]), pa.array(ids[lowest[row]]), pa.nulls(len(row), pa.float64())],
+                                  names=["id", "other", "cosine"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             cosine = (_matrix(batch.column("vector")) * _matrix(batch.column("other_vector"))).sum(axis=1)
-            yield pa.record_batch([batch.column("id"), batch.column("other"), pa.array(cosine)],
-                                  names=["id", "other", "cosine"]).filter(pa.array(cosine >= USEFUL))
+            yield pa.record_batch([batch.column("id"), batch.column("other"), pa.array(cosine), batch.column("joined")],
+                                  names=["id", "other", "cosine", "joined"]).filter(pa.array(cosine >= min(USEFUL, least)))
 
 
 def _refine(graph: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
-    """Add neighbours of neighbours and keep the nearest of each vector."""
-    onward = graph.select(F.col("id").alias("other"), F.col("other").alias("next"))
-    pairs = graph.select("id", "other").join(onward, "other").filter("id <> next").select(
-        "id", F.col("next").alias("other")).distinct().join(graph.select("id", "other"), ["id", "other"], "left_anti")
+    """Add neighbours of neighbours; keep the nearest of each vector and every link that may join components.
+
+    The links of ``graph`` must be known already: a new link between the ends of two of them joins nothing.
+    """
+    near = graph.select("id", "other", (F.col("cosine") >= least).alias("linked"))
+    onward = near.select(F.col("id").alias("other"), F.col("other").alias("next"), F.col("linked").alias("next_linked"))
+    pairs = near.join(onward, "other").filter("id <> next").groupBy("id", F.col("next").alias("other")).agg(
+        F.bool_or(F.col("linked") & F.col("next_linked")).alias("joined")).join(
+        graph.select("id", "other"), ["id", "other"], "left_anti")
     compared = pairs.join(vectors.select("id", "vector"), "id").join(
         vectors.select(F.col("id").alias("other"), F.col("vector").alias("other_vector")), "other").mapInArrow(
-        _compare, "id long, other long, cosine double")
-    return _nearest(graph.unionByName(compared), least).checkpoint()
+        lambda batches: _compare(batches, least), "id long, other long, cosine double, joined boolean")
+    return _nearest(graph.select("id", "other", "cosine", F.lit(True).alias("joined")).unionByName(compared), least).checkpoint()
 
 
 def _nearest(edges: DataFrame, least: float) -> DataFrame:
+    """The nearest of each vector, ``listed``, and links beyond them whose ends are not ``joined`` otherwise."""
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "other"))
-    kept = (F.col("place") <= NEIGHBOURS) | ((F.col("cosine") >= least) & (F.col("place") <= GROWTH * NEIGHBOURS))
-    return edges.distinct().withColumn("place", place).filter(kept).drop("place")
+    link = F.col("cosine") >= least
+    listed = (F.col("place") <= NEIGHBOURS) | (link & (F.col("place") <= GROWTH * NEIGHBOURS))
+    return edges.distinct().withColumn("place", place).withColumn("listed", listed).filter(
+        F.col("listed") | (link & ~F.col("joined"))).select("id", "other", "cosine", "listed")
 
 
 def _count_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -186,12 +215,15 @@ def embedding_links(embeddings: DataFrame, least: float = 0.95, id_col: str = "v
         start = turns.repartitionByRange("turn", "place").sortWithinPartitions("turn", "place").select(
             "id", "vector").mapInArrow(lambda batches: _stretches(batches, least), "id long, other long, cosine double")
         start = start.checkpoint()
-        fresh = start.filter(F.col("cosine") >= least)
+        fresh = start.filter("cosine is null").select("id", "other")
         links = fresh if links is None else links.unionByName(fresh)
-        graph = _nearest(start if graph is None else start.unionByName(graph), least).checkpoint()
+        start = start.filter("cosine is not null")
+        graph = _nearest((start if graph is None else start.unionByName(graph)).withColumn("joined", F.lit(True)),
+                         least).drop("listed").checkpoint()
         for _ in range(ROUNDS):
-            graph = _refine(graph, vectors, least)
-        links = links.unionByName(graph.filter(F.col("cosine") >= least))
+            refined = _refine(graph, vectors, least)
+            links = links.unionByName(refined.filter(F.col("cosine") >= least).select("id", "other"))
+            graph = refined.filter("listed").drop("listed")
         components = star_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
         counted = _count_links(vectors, components, least)
         if _recall(vectors, counted, least) >= RECALL:

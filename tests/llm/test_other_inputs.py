@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,28 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(links[i] == 0 for i, _ in odd)
 
 
+def test_links_between_dense_groups_are_not_lost(spark):
+    """Two groups of 45 vectors: only the last of one and the first of the other are linked."""
+    angles = np.concatenate([np.linspace(0, 0.02, 45), np.linspace(0.3373, 0.3573, 45)])
+    unit = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    cosine = unit @ unit.T
+    assert (cosine[:45, 45:] >= 0.95).sum() == 1
+
+    def batch(ids):
+        return pa.record_batch([pa.array(ids), pa.array([unit[i].tobytes() for i in ids])], names=["id", "vector"])
+
+    # Side by side in one stretch, the far ends first.
+    found = [r for b in embedding_links._stretches(iter([batch([0, 89, *range(1, 89)])]), 0.95) for r in b.to_pylist()]
+    assert any((r["id"] < 45) != (r["other"] < 45) and (r["cosine"] is None or r["cosine"] >= 0.95) for r in found)
+
+    # Reached over a neighbour that is no link, when nearer vectors fill the list.
+    vectors = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(unit)], "id long, vector binary")
+    edges = [(44, 46), (46, 45), (44, 43), *((43, i) for i in range(43))]
+    graph = spark.createDataFrame([(a, b, float(cosine[a, b])) for a, b in edges], "id long, other long, cosine double")
+    refined = embedding_links._refine(graph, vectors, 0.95).filter("cosine >= 0.95")
+    assert refined.filter("id = 44 and other = 45").count() == 1
+
+
 @pytest.mark.parametrize("spread", [0.001, 1.0])
 def test_audit_sees_a_missed_pair_beside_a_crowd(spark, spread):
     """The crowd is one large group with all links found, or has no links at all."""
