@@ -257,15 +257,17 @@ def approx_claim_quantiles(claims: DataFrame, accuracy: int = 10000) -> DataFram
                     *[F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_top_filers(claims: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` registrations filing the most claim lines.
+def approx_top_filers(claims: DataFrame, percent: int = 1) -> DataFrame:
+    """All registrations that file more than ``percent`` percent of the claim lines.
 
     Per-registration counts are combined map-side, so the shuffle carries one
-    partial count per registration and task; the top ``k`` is then taken per
-    partition and merged.  Counts are exact, well inside the allowed error.
+    partial count per registration and task.  Fewer than ``100 / percent``
+    registrations can pass, so ranking them is cheap at any size.  Counts are
+    exact, well inside the allowed error.
     """
     counts = claims.groupBy("registration").agg(F.count(F.lit(1)).alias("est_lines"))
-    top = counts.orderBy(F.col("est_lines").desc(), F.col("registration").asc()).limit(k)
+    total = counts.agg(F.sum("est_lines").alias("_total"))
+    top = counts.crossJoin(F.broadcast(total)).filter(F.col("est_lines") * 100 > F.col("_total") * percent)
     w = Window.orderBy(F.col("est_lines").desc(), F.col("registration").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "registration", "est_lines")
 

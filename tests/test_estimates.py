@@ -55,15 +55,10 @@ def test_top_filers(claim_rows):
     counts = Counter(r.registration for r in rows)
     n = len(rows)
     top = claims.approx_top_filers(lines).collect()
-    assert len(top) <= 20 and [r.rank for r in top] == list(range(1, len(top) + 1))
+    assert [r.rank for r in top] == list(range(1, len(top) + 1))
     heavy = {k for k, c in counts.items() if c > 0.01 * n}
-    chosen = {r.registration for r in top}
-    if len(heavy) <= 20:
-        assert heavy <= chosen
-    else:
-        # More heavy filers than rows allowed: the 20 largest are kept.
-        cut = sorted(counts.values(), reverse=True)[19]
-        assert all(counts[k] >= cut for k in chosen)
+    assert len(heavy) > 20 and {r.registration for r in top} == heavy
+    assert [(-r.est_lines, r.registration) for r in top] == sorted((-r.est_lines, r.registration) for r in top)
     assert all(abs(r.est_lines - counts[r.registration]) <= 0.001 * n for r in top)
 
 
