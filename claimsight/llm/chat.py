@@ -61,10 +61,13 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ``messages``: ``tree``, ``node`` (unique in its tree), ``parent``, ``role``, ``text``, ``score``.  A path's score is
     the sum of its messages' scores (null counts 0); of equal paths the longer, then the one with the smallest leaf
     comes first.  A message whose parent is null or missing starts a path.  Messages that answer each other in a
-    circle are on no path.  Returns ``tree``, ``branch`` (1 for the best), ``position`` (1 for the root), ``role``, ``text``.
+    circle are on no path.  Messages whose tree is null form one tree of their own.  Returns ``tree``, ``branch``
+    (1 for the best), ``position`` (1 for the root), ``role``, ``text``.
     """
     checkpoint_root(messages.sparkSession)
-    messages = messages.withColumn("score", F.coalesce(F.col("score").cast("double"), F.lit(0.0)))
+    # A struct around the tree is never null, so the joins below match null trees as well.
+    messages = messages.withColumn("score", F.coalesce(F.col("score").cast("double"), F.lit(0.0))).withColumn(
+        "tree", F.struct("tree"))
     jumps, totals = _jumps(messages.select("tree", "node", "parent", "score"))
     answered = messages.filter("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
     order = Window.partitionBy("tree").orderBy(F.desc("total"), F.desc("steps"), "node")
@@ -75,7 +78,8 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         further = paths.join(jump, ["tree", "node"]).select(
             "tree", "branch", F.col("up").alias("node"), (F.col("position") - 2 ** k).alias("position"))
         paths = paths.unionByName(further).checkpoint()
-    return paths.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).drop("node")
+    return paths.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select(
+        F.col("tree.tree").alias("tree"), "branch", "position", "role", "text")
 
 
 def format_paths(paths: DataFrame) -> DataFrame:
@@ -124,7 +128,8 @@ def learned_text(formatted: Column, learned: Column) -> Column:
 def conversation_trees(conversations: DataFrame) -> DataFrame:
     """Linear conversations ``(conv_id, turn, role, text)`` as reply trees: each turn answers the one before.
 
-    Turns that share a number follow each other by role and text, null turns come first.
+    Turns that share a number follow each other by role and text, null turns come first.  Turns without a ``conv_id``
+    form one conversation, whose tree is null.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     node = F.row_number().over(order)

@@ -28,6 +28,14 @@ def test_best_branch_of_a_reply_tree(spark):
         (1, 2): ([("user", "root"), ("assistant", "bad")], "bad"), (3, 1): ([("", "")], "")}
 
 
+def test_turns_without_a_conversation_id_form_one_conversation(spark):
+    # Made-up chat turns.
+    rows = [(None, 0, "user", "hello"), (None, 1, "assistant", "hi"), (None, 2, "user", "bye"), (5, 0, "user", "alone")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.conversation_digests(turns).collect()}
+    assert found == {None: (3, 2), 5: (1, 0)}
+
+
 def test_page_text_leaves_out_everything_around_the_article(spark):
     # Made-up pages with the usual parts.
     page = ('<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Menu</a></nav>'
