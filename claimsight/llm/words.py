@@ -86,20 +86,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), at
 
 
-def iter_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Hash every word of a text column, in pieces of whole texts; ``lower`` folds A-Z."""
+def iter_words(column: pa.Array, lower: bool = False, between: np.ndarray = _BLANK) -> Iterator[Words]:
+    """Hash every word of a text column, in pieces of whole texts; ``lower`` folds A-Z.
+
+    ``between`` tells for each of the 256 bytes whether it separates words; bytes of non-ASCII characters must not.
+    """
     data, at = text_bytes(column)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(at, at[first] + CHUNK, side="right")) - 1)
         last = min(last, len(column))
-        yield _words(data[at[first]:at[last]], at[first:last + 1] - at[first], first, lower)
+        yield _words(data[at[first]:at[last]], at[first:last + 1] - at[first], first, lower, between)
         first = last
 
 
-def _words(data: np.ndarray, at: np.ndarray, first: int, lower: bool) -> Words:
+def _words(data: np.ndarray, at: np.ndarray, first: int, lower: bool, between: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_BLANK[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[at] = True  # a word also ends where its text ends
     begins = inside.copy()
