@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.registration import registration_number
-from claimsight.operators.numbering import number_rows
+from claimsight.operators.numbering import number_all_and_some, number_rows
 from claimsight.plans.expenses import (
     consolidate_expenses,
     consolidate_expenses_job,
@@ -31,8 +31,7 @@ from claimsight.plans.expenses import (
     validate_expenses,
 )
 from claimsight.session import fresh_dir
-from claimsight.sinks.delimited import READ_OPTIONS
-from claimsight.sources.delimited import restore_empty_strings
+from claimsight.sources.delimited import scan_delimited
 from claimsight.sources.tables import read_table
 
 DIMENSION_DDL = ("registro_ans VARCHAR(20), cnpj VARCHAR(14), razao_social VARCHAR(255), "
@@ -40,6 +39,8 @@ DIMENSION_DDL = ("registro_ans VARCHAR(20), cnpj VARCHAR(14), razao_social VARCH
 FACT_DDL = "id BIGINT, cnpj VARCHAR(14), valor_despesa DECIMAL(18,2), ano INT, trimestre INT"
 SUMMARY_DDL = ("razao_social VARCHAR(255), uf CHAR(2), total_despesas DECIMAL(18,2), "
                "media_despesas DECIMAL(18,2), desvio_padrao DECIMAL(18,2)")
+#: Files to load are UTF-8; everything else is as in published source files.
+FILE_OPTIONS = {"encoding": "UTF-8"}
 FACT_ORDER = ["ANO", "TRIMESTRE", "CNPJ", "ValorDespesas", "RazaoSocial"]
 FACT_COLUMNS = ["seq", "id", "cnpj", "ano", "trimestre", "valor_despesa", "accepted", "reason"]
 
@@ -91,23 +92,20 @@ def check_dimension(insurers: DataFrame) -> DataFrame:
     return _first_accepted(rows, ["cnpj"], reason)
 
 
-def check_facts(consolidated: DataFrame, dimension_keys: DataFrame, first_id: int | Column = 1) -> DataFrame:
+def check_facts(consolidated: DataFrame, dimension_keys: DataFrame, first_id: int = 1) -> DataFrame:
     """Fact load outcome per consolidated row, ordered by year, quarter, tax id, amount and name.
 
     Accepted rows get ids ``first_id, first_id + 1, ...`` in that order.
     """
-    rows = number_rows(consolidated, [F.col(c).asc_nulls_first() for c in FACT_ORDER], name="seq", start=1)
     known = dimension_keys.select(F.col("cnpj").alias("CNPJ")).distinct().withColumn("_known", F.lit(True))
-    rows = rows.join(known, "CNPJ", "left")
     reason = F.when(F.col("CNPJ").isNotNull() & F.col("_known").isNull(), F.lit("unknown_cnpj"))
-    checked = rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    accepted = number_rows(checked.filter("accepted").select("seq"), ["seq"], name="_pos", start=0)
-    with_ids = checked.join(accepted, "seq", "left")
-    return with_ids.select(
-        "seq", (F.col("_pos") + F.lit(first_id)).cast("bigint").alias("id"), F.col("CNPJ").alias("cnpj"),
-        F.col("ANO").alias("ano"), F.substring("TRIMESTRE", 1, 1).try_cast("int").alias("trimestre"),
-        F.col("ValorDespesas").alias("valor_despesa"), "accepted", "reason",
-    )
+    checked = consolidated.join(known, "CNPJ", "left").withColumn("reason", reason).withColumn(
+        "accepted", F.col("reason").isNull())
+    return number_all_and_some(checked, [F.col(c).asc_nulls_first() for c in FACT_ORDER], "seq", "accepted", "id",
+                               some_start=first_id).select(
+        "seq", "id", F.col("CNPJ").alias("cnpj"), F.col("ANO").alias("ano"),
+        F.substring("TRIMESTRE", 1, 1).try_cast("int").alias("trimestre"), F.col("ValorDespesas").alias("valor_despesa"),
+        "accepted", "reason")
 
 
 def _money(c: str) -> Column:
@@ -127,17 +125,16 @@ def check_summary(report: DataFrame) -> DataFrame:
 
 
 def bulk_load(spark: SparkSession, path: str, table: str, mapping: dict[str, str]) -> DataFrame:
-    """Load a ';'-separated UTF-8 file with a header into ``table``, mapping columns by name.
+    """Load ';'-separated UTF-8 files with headers into ``table``, mapping columns by name.
 
-    ``mapping`` maps table columns to file columns.  Values are converted with
-    ``try_cast`` to the table's types; rows whose values do not fit (wrong
-    type or too long) are returned with a reason instead of being stored.
-    Returns every file row with ``accepted`` and ``reason``.
+    ``mapping`` maps table columns to file columns, which may stand in another order in every file.  Values are converted
+    to the table's types.  A line that cannot be split into its header's columns (``bad_line``), or that holds a value of
+    the wrong type (``bad_value``) or one that is too long (``too_long``), is not stored.  Returns every line with
+    ``accepted``, ``reason`` and, for a bad line, its text as ``line``.
     """
-
     target = spark.table(table)
-    rows = restore_empty_strings(spark.read.options(**READ_OPTIONS).csv(path))
-    converted, problems = [], []
+    rows = scan_delimited(spark, path, malformed="line", **FILE_OPTIONS)
+    converted, problems = [], [F.when(F.col("line").isNotNull(), F.lit("bad_line"))]
     for field in target.schema.fields:
         source = F.col(f"`{mapping[field.name]}`") if field.name in mapping else F.lit(None)
         kind = field.dataType.simpleString()
@@ -148,13 +145,13 @@ def bulk_load(spark: SparkSession, path: str, table: str, mapping: dict[str, str
         if limit.startswith(("varchar(", "char(")):
             n = int(limit[limit.index("(") + 1:-1])
             problems.append(F.when(F.length(value) > n, F.lit("too_long")))
-    checked = rows.select(*converted, F.coalesce(*problems).alias("reason")).withColumn(
+    checked = rows.select(*converted, F.coalesce(*problems).alias("reason"), "line").withColumn(
         "accepted", F.col("reason").isNull()).checkpoint(eager=True)
     checked.filter("accepted").select(*target.columns).write.insertInto(table)
     return checked
 
 
-def _store_rejects(checked: DataFrame, db: str, target: str) -> None:
+def store_rejects(checked: DataFrame, db: str, target: str) -> None:
     rejected = checked.filter(~F.col("accepted")).select(
         F.lit(target).alias("target"), "seq", "reason", F.to_json(F.struct(*checked.columns)).alias("row"))
     rejected.write.insertInto(f"{db}.rejeitados")
@@ -164,16 +161,16 @@ def load_dimension(spark: SparkSession, db: str, insurers: DataFrame) -> DataFra
     checked = check_dimension(insurers).checkpoint(eager=True)
     checked.filter("accepted").select("registro_ans", "cnpj", "razao_social", "modalidade", "uf").write.insertInto(
         f"{db}.operadoras_cadastrais")
-    _store_rejects(checked, db, "operadoras_cadastrais")
+    store_rejects(checked, db, "operadoras_cadastrais")
     return checked
 
 
-def load_facts(spark: SparkSession, db: str, consolidated: DataFrame, first_id: int | Column = 1) -> DataFrame:
+def load_facts(spark: SparkSession, db: str, consolidated: DataFrame, first_id: int = 1) -> DataFrame:
     dimension = spark.table(f"{db}.operadoras_cadastrais")
     checked = check_facts(consolidated, dimension, first_id).checkpoint(eager=True)
     checked.filter("accepted").select("id", "cnpj", "valor_despesa", "ano", "trimestre").write.insertInto(
         f"{db}.despesas_consolidadas")
-    _store_rejects(checked, db, "despesas_consolidadas")
+    store_rejects(checked, db, "despesas_consolidadas")
     return checked
 
 
@@ -181,7 +178,7 @@ def load_summary(spark: SparkSession, db: str, report: DataFrame) -> DataFrame:
     checked = check_summary(report).checkpoint(eager=True)
     checked.filter("accepted").select("razao_social", "uf", "total_despesas", "media_despesas",
                                       "desvio_padrao").write.insertInto(f"{db}.despesas_agregadas")
-    _store_rejects(checked, db, "despesas_agregadas")
+    store_rejects(checked, db, "despesas_agregadas")
     return checked
 
 
