@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,12 @@ def latest_versions(lines: DataFrame, archive: str = "archive", version: str = "
     return lines.join(newest, [archive, version], "left_semi")
 
 
+def first_versions(lines: DataFrame) -> DataFrame:
+    """Keep only the lines of each archive's oldest version, the ledger before anything was republished."""
+    oldest = lines.groupBy("archive").agg(F.min("archive_modified").alias("archive_modified"))
+    return lines.join(oldest, ["archive", "archive_modified"], "left_semi")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once.
 
@@ -41,9 +50,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def claim_accounts(lines: DataFrame, prefix: str = CLAIM_PREFIX) -> DataFrame:
-    """Lines whose account code starts with the claim prefix (pushed to the scan)."""
-    return lines.filter(F.col("CD_CONTA_CONTABIL").startswith(prefix))
+def claim_accounts(lines: DataFrame, *prefixes: str) -> DataFrame:
+    """Lines whose account code starts with one of ``prefixes``, by default the claim prefix (pushed to the scan)."""
+    return lines.filter(reduce(or_, [F.col("CD_CONTA_CONTABIL").startswith(p) for p in prefixes or (CLAIM_PREFIX,)]))
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -60,15 +69,16 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def claim_lines(ledger: DataFrame) -> DataFrame:
-    """Claim lines that every claim statistic counts.
+def claim_lines(ledger: DataFrame, *prefixes: str) -> DataFrame:
+    """Claim lines that every claim statistic counts, or lines of other accounts by the same rules.
 
-    Current archive versions only, each line once, claim accounts, a readable
-    statement date, a positive closing amount and an integer registration.
+    Current archive versions only, each line once, claim accounts (or those
+    starting with one of ``prefixes``), a readable statement date, a positive
+    closing amount and an integer registration.
     Columns: the line key, ``REG_ANS``, ``CD_CONTA_CONTABIL``, ``registration``,
     ``ANO``, ``TRIMESTRE`` (1-4) and ``amount`` (decimal(18,2)).
     """
-    current = claim_accounts(latest_versions(ledger))
+    current = claim_accounts(latest_versions(ledger), *prefixes)
     slim = current.select(*LINE_KEY, "DATA", "REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_FINAL")
     typed = typed_lines(distinct_lines(slim).withColumn("VL_SALDO_INICIAL", F.lit(None).cast("string")))
     return typed.filter(

@@ -38,13 +38,18 @@ _FILE_ORDER = ["archive_modified", "line_no", "member", "archive"]
 
 
 def kept_claim_lines(ledger: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Claim lines before naming: newest archive version, claim account,
-    registry identity attached by integer registration, positive amount.
+    """Claim lines of each archive's newest version, before naming; see :func:`identified_claim_lines`."""
+    return identified_claim_lines(latest_versions(ledger), insurers)
+
+
+def identified_claim_lines(ledger: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Claim lines of all archive versions: claim account, positive amount,
+    registry identity attached by integer registration.
 
     Unmatched lines keep NULL ``CNPJ`` and ``Razao_Social``.  Repeated lines
     are not removed; the consolidated table is distinct anyway.
     """
-    lines = claim_accounts(latest_versions(ledger)).select(*_FILE_ORDER, "DATA", "REG_ANS", "VL_SALDO_FINAL",
+    lines = claim_accounts(ledger).select(*_FILE_ORDER, "DATA", "REG_ANS", "VL_SALDO_FINAL",
                                                             F.lit(None).cast("string").alias("VL_SALDO_INICIAL"))
     typed = typed_lines(lines).filter(F.col("amount") > 0)
     registry = registry_by_number(insurers, "CNPJ", "Razao_Social")
@@ -110,6 +115,18 @@ def whole_year(c: F.Column) -> F.Column:
     return F.when(value == F.floor(value), value.try_cast("int"))
 
 
+def repair_expenses(extracts: DataFrame, *keep: str) -> DataFrame:
+    """Extract rows with repaired tax id, year and amount, after the columns named in ``keep``."""
+    return extracts.select(
+        *keep,
+        normalize_tax_id(F.col("CNPJ")).alias("CNPJ"),
+        F.col("RazaoSocial"),
+        whole_year(F.col("ANO")).alias("ANO"),
+        F.col("TRIMESTRE").cast("string").alias("TRIMESTRE"),
+        plain_amount(F.col("ValorDespesas")).alias("ValorDespesas"),
+    )
+
+
 def validate_expenses(extracts: DataFrame) -> DataFrame:
     """Repair and validate consolidated expense rows; keep valid, distinct rows.
 
@@ -118,13 +135,7 @@ def validate_expenses(extracts: DataFrame) -> DataFrame:
     to cents and must be positive; the legal name must be present.  The year
     is read as a whole number; quarter and name are kept as given.
     """
-    repaired = extracts.select(
-        normalize_tax_id(F.col("CNPJ")).alias("CNPJ"),
-        F.col("RazaoSocial"),
-        whole_year(F.col("ANO")).alias("ANO"),
-        F.col("TRIMESTRE").cast("string").alias("TRIMESTRE"),
-        plain_amount(F.col("ValorDespesas")).alias("ValorDespesas"),
-    )
+    repaired = repair_expenses(extracts)
     kept = repaired.filter(
         tax_id_is_valid(F.col("CNPJ")) & (F.col("ValorDespesas") > 0) & F.col("RazaoSocial").isNotNull()
     )

@@ -48,7 +48,8 @@ def ingest_run(spark: SparkSession, archives: DataFrame, table_path: str, log_pa
     todo = archives.join(chosen.select("url", "modified"), ["url", "modified"], "left_semi")
     lines = ledger_lines_of(todo).select(*INGESTED_COLUMNS).withColumn("batch", F.lit(batch))
     lines.write.mode("append").partitionBy("batch").parquet(table_path)
-    chosen.select("url", "modified", "batch").write.mode("append").parquet(log_path)
+    # One file, so that the batch appears with all of its archives or not at all.
+    chosen.select("url", "modified", "batch").coalesce(1).write.mode("append").parquet(log_path)
     return count
 
 

@@ -7,7 +7,7 @@ registrations and releases rather than with a single machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.amounts import plain_amount
@@ -40,19 +40,23 @@ def repair_tax_ids(extracts: DataFrame) -> DataFrame:
     return repaired.select("raw", "normalized", tax_id_is_valid(F.col("normalized")).alias("valid"), "rows")
 
 
-def tax_id_rejects(extracts: DataFrame) -> DataFrame:
-    """Extract rows that validation drops, each with the first rule it breaks."""
-    # Rows equal in (extract, row_no) are whole-row copies.
-    rows = extracts.select("extract", "row_no", "CNPJ", "RazaoSocial", "ValorDespesas").distinct()
+def rejection_reason() -> Column:
+    """First validation rule that an extract row breaks, NULL for a valid one."""
     amount = plain_amount(F.col("ValorDespesas"))
-    reason = (
+    return (
         F.when(F.col("CNPJ").isNull(), F.lit("missing_cnpj"))
         .when(~tax_id_is_valid(normalize_tax_id(F.col("CNPJ"))), F.lit("bad_cnpj"))
         .when(amount.isNull(), F.lit("bad_amount"))
         .when(amount <= 0, F.lit("not_positive"))
         .when(F.col("RazaoSocial").isNull(), F.lit("missing_name"))
     )
-    return rows.select("extract", "row_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def tax_id_rejects(extracts: DataFrame) -> DataFrame:
+    """Extract rows that validation drops, each with the first rule it breaks."""
+    # Rows equal in (extract, row_no) are whole-row copies.
+    rows = extracts.select("extract", "row_no", "CNPJ", "RazaoSocial", "ValorDespesas").distinct()
+    return rows.select("extract", "row_no", rejection_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def shared_tax_id_registrations(insurers: DataFrame) -> DataFrame:

@@ -92,15 +92,20 @@ def check_dimension(insurers: DataFrame) -> DataFrame:
     return _first_accepted(rows, ["cnpj"], reason)
 
 
+def find_unknown(consolidated: DataFrame, dimension_keys: DataFrame) -> DataFrame:
+    """Consolidated rows with ``accepted`` and ``reason``: a tax id must be in the dimension, or NULL."""
+    known = dimension_keys.select(F.col("cnpj").alias("CNPJ")).distinct().withColumn("_known", F.lit(True))
+    reason = F.when(F.col("CNPJ").isNotNull() & F.col("_known").isNull(), F.lit("unknown_cnpj"))
+    return consolidated.join(known, "CNPJ", "left").withColumn("reason", reason).withColumn(
+        "accepted", F.col("reason").isNull())
+
+
 def check_facts(consolidated: DataFrame, dimension_keys: DataFrame, first_id: int = 1) -> DataFrame:
     """Fact load outcome per consolidated row, ordered by year, quarter, tax id, amount and name.
 
     Accepted rows get ids ``first_id, first_id + 1, ...`` in that order.
     """
-    known = dimension_keys.select(F.col("cnpj").alias("CNPJ")).distinct().withColumn("_known", F.lit(True))
-    reason = F.when(F.col("CNPJ").isNotNull() & F.col("_known").isNull(), F.lit("unknown_cnpj"))
-    checked = consolidated.join(known, "CNPJ", "left").withColumn("reason", reason).withColumn(
-        "accepted", F.col("reason").isNull())
+    checked = find_unknown(consolidated, dimension_keys)
     return number_all_and_some(checked, [F.col(c).asc_nulls_first() for c in FACT_ORDER], "seq", "accepted", "id",
                                some_start=first_id).select(
         "seq", "id", F.col("CNPJ").alias("cnpj"), F.col("ANO").alias("ano"),

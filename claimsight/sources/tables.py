@@ -11,6 +11,7 @@ TABLES = (
     "insurers",
     "registry_releases",
     "expense_extracts",
+    "covered_persons",
 )
 
 

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ledger_lines", "ledger_archives", "listing_pages", "insurers", "registry_releases", "expense_extracts")
+TABLES = ("ledger_lines", "ledger_archives", "listing_pages", "insurers", "registry_releases", "expense_extracts",
+          "covered_persons")
 
 
 def data_root() -> str:

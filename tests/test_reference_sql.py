@@ -8,15 +8,23 @@ from claimsight.plans import (
     archives,
     archives_sql,
     claims,
+    claims_over_time,
+    claims_over_time_sql,
     claims_sql,
     discovery,
     discovery_sql,
     expenses,
     expenses_sql,
+    ledger_table,
+    ledger_table_sql,
     quality,
     quality_sql,
+    reconciliation,
+    reconciliation_sql,
     registry,
     registry_sql,
+    restatements,
+    restatements_sql,
     warehouse,
     warehouse_sql,
 )
@@ -28,7 +36,9 @@ from tests.compare import diff, duck, duck_rows, spark_rows
 def _pairs():
     pairs = []
     for jobs, sqls in [(archives, archives_sql), (expenses, expenses_sql), (claims, claims_sql), (registry, registry_sql),
-                       (quality, quality_sql), (discovery, discovery_sql), (warehouse, warehouse_sql)]:
+                       (quality, quality_sql), (discovery, discovery_sql), (warehouse, warehouse_sql),
+                       (claims_over_time, claims_over_time_sql), (reconciliation, reconciliation_sql),
+                       (restatements, restatements_sql), (ledger_table, ledger_table_sql)]:
         for name in dir(sqls):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = getattr(jobs, name[:-4].lower() + "_job", None)
