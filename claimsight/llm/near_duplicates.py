@@ -8,8 +8,8 @@ on their full shingle sets, and joined into groups by connected components.
 Documents with equal shingle sets are merged first and compared as one.
 Inside a band's bucket no list of all pairs is made: every document is compared
 with one pivot, and pairs across groups that are still apart afterwards are
-compared with further pivots until few are left, which are then compared one by
-one.  No link that could join two groups is skipped.
+compared with further pivots as long as these help; what is left is compared block
+by block, on full shingle sets.  No link that could join two groups is skipped.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ ROWS = 6
 
 #: Documents in one block that another document is compared with, on average.
 BLOCK = 256
+#: Shingles in one block, on average; long documents make smaller blocks.
+BLOCK_SHINGLES = 1 << 19
 
 _SKETCH = "id long, shingles long, set_hash binary, bands array<long>, signature binary"
 _SETS = "id long, shingles long, members binary"
@@ -119,26 +121,51 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Compare one document per row with a block of others; keep likely pairs from different parts.
+def _overlaps(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets overlap by at least ``percent`` of their union."""
+    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+        return False
+    both = int((other[np.minimum(np.searchsorted(other, one), len(other) - 1)] == one).sum())
+    return 100 * both >= percent * (len(one) + len(other) - both)
 
-    Similar documents share several bands; a pair is kept only in the first one, where no earlier band is equal.
+
+class _Block:
+    """Some documents of one bucket with all that is needed to compare them."""
+
+    def __init__(self, rows: pa.StructArray):
+        self.ids, self.parts = (rows.field(name).to_numpy() for name in ("id", "part"))
+        self.apart = rows.field("apart").to_numpy(zero_copy_only=False)
+        self.signatures = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint8).reshape(len(rows), -1)
+        self.earlier = rows.field("earlier").flatten().to_numpy().reshape(len(rows), -1)
+        self.sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.field("members")]
+
+
+def _link_blocks(batches: Iterator[pa.RecordBatch], least: float, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks that join parts, confirmed on full sets; parts already joined are not compared again.
+
+    Similar documents share several bands; a pair is compared only in the first one, where no earlier band is equal.
     """
     for batch in batches:
-        found = []
-        for row in range(batch.num_rows):
-            block = batch.column("block")[row].values
-            one, part = batch.column("id")[row].as_py(), batch.column("part")[row].as_py()
-            signature = np.frombuffer(batch.column("signature")[row].as_buffer(), np.uint8)
-            others = np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint8).reshape(len(block), -1)
-            earlier = batch.column("earlier")[row].values.to_numpy()
-            seen = block.field("earlier").flatten().to_numpy().reshape(len(block), len(earlier)) == earlier
-            likely = ((others == signature).mean(axis=1) >= least) & ~seen.any(axis=1)
-            ids = block.field("id").to_numpy()[likely & (block.field("part").to_numpy() != part)]
-            found.append(np.stack([np.minimum(ids, one), np.maximum(ids, one)]))
-        if found:
-            a, b = np.concatenate(found, axis=1)
-            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+        links = []
+        for asks, block in zip(batch.column("asks"), batch.column("block"), strict=True):
+            asked, others = _Block(asks.values), _Block(block.values)
+            joined = {}
+
+            def root(part: int, joined: dict = joined) -> int:
+                while part in joined:
+                    part = joined[part]
+                return part
+
+            for i, part in enumerate(asked.parts):
+                likely = (others.signatures == asked.signatures[i]).mean(axis=1) >= least
+                likely &= (others.parts != part) & ~(others.earlier == asked.earlier[i]).any(axis=1)
+                likely &= ~others.apart | (others.ids > asked.ids[i])  # of two asked documents the smaller id asks
+                for j in np.flatnonzero(likely):
+                    a, b = root(part), root(others.parts[j])
+                    if a != b and _overlaps(asked.sets[i], others.sets[j], percent):
+                        joined[a] = b
+                        links.append(sorted((int(asked.ids[i]), int(others.ids[j]))))
+        yield pa.record_batch([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
 class _Verifier:
@@ -168,21 +195,30 @@ class _Verifier:
 
 
     def across_parts(self, apart: DataFrame, parts: DataFrame) -> DataFrame:
-        """Likely pairs ``(a, b)`` of one bucket in different parts.
+        """Links ``(a, b)`` that join the parts of each bucket as far as true links do.
 
-        Documents outside their bucket's largest part are compared with all others, which lie in blocks of about
-        ``BLOCK``, so there is one row per document and block and not one per pair.
+        Documents outside their bucket's largest part are compared with all others.  Both sides lie in blocks of about
+        ``BLOCK`` documents or ``BLOCK_SHINGLES`` shingles, which are compared whole, so pairs are never listed.
         """
-        least = self.least
-        sizes = parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
-                                            F.ceil(F.sum("n") / BLOCK).alias("blocks"))
-        signed = apart.join(self.sketches, "id").join(sizes, "bucket").withColumn(
-            "earlier", F.slice("bands", F.lit(1), F.col("band"))).drop("band", "bands").checkpoint()
-        blocks = signed.groupBy("bucket", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("number")).agg(
-            F.collect_list(F.struct("id", "part", "signature", "earlier")).alias("block")).drop("number")
-        return signed.filter("part <> main").select(
-            "bucket", "id", "part", "signature", "earlier").join(blocks, "bucket").mapInArrow(
-            lambda batches: _compare_blocks(batches, least), "a long, b long")
+        least, percent = self.least, self.percent
+        main = parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+        signed = apart.join(self.sketches, "id").join(self.sets, "id").join(main, "bucket").select(
+            "bucket", "id", "part", "signature", F.slice("bands", F.lit(1), F.col("band")).alias("earlier"), "members",
+            "shingles", (F.col("part") != F.col("main")).alias("apart")).checkpoint()
+
+        def blocks(rows: DataFrame, name: str, number: str) -> DataFrame:
+            share = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)
+            sizes = rows.groupBy("bucket").agg(F.ceil(share).alias("_blocks"))
+            return rows.join(sizes, "bucket").groupBy(
+                "bucket", "_blocks", F.pmod(F.xxhash64("id"), "_blocks").alias(number)).agg(
+                F.collect_list(F.struct("id", "part", "signature", "earlier", "members", "apart")).alias(name))
+
+        others = blocks(signed, "block", "number")
+        asks = blocks(signed.filter("apart"), "asks", "_asked").drop("_blocks").join(
+            others.select("bucket", "_blocks").distinct(), "bucket").select(
+            "bucket", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("number"), "asks")
+        return asks.join(others, ["bucket", "number"]).select("asks", "block").mapInArrow(
+            lambda batches: _link_blocks(batches, least, percent), "a long, b long")
 
 
 def _group_links(members: DataFrame, verify: _Verifier) -> DataFrame:
@@ -201,21 +237,18 @@ def _group_links(members: DataFrame, verify: _Verifier) -> DataFrame:
         if not pairs:
             return links
         apart = apart.join(open_buckets.select("bucket"), "bucket").checkpoint()
-        # Pivots pay as long as each halves what is left; then the rest is compared pair by pair.
+        # Pivots pay as long as each halves what is left; then the rest is compared block by block.
         last = before is not None and 2 * pairs > before
         before = pairs
         if last:
-            fresh = verify.across_parts(apart, parts)
-        else:
-            rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-            pivot = apart.groupBy("bucket").agg(F.min(F.struct(
-                rank.alias("rank"), F.col("id").alias("other"), F.col("part").alias("other_part"))).alias("p"))
-            fresh = apart.join(pivot.select("bucket", "p.*"), "bucket").filter("part <> other_part").select(
-                F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+            return links.unionByName(verify.across_parts(apart, parts)).checkpoint()
+        rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
+        pivot = apart.groupBy("bucket").agg(F.min(F.struct(
+            rank.alias("rank"), F.col("id").alias("other"), F.col("part").alias("other_part"))).alias("p"))
+        fresh = apart.join(pivot.select("bucket", "p.*"), "bucket").filter("part <> other_part").select(
+            F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         fresh = fresh.distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
         links = links.unionByName(verify(fresh)).checkpoint()
-        if last:
-            return links
         tried = tried.unionByName(fresh)
         # Documents with the same smallest neighbour are connected; what one step leaves apart is compared again.
         nearest = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(

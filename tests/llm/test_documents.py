@@ -73,12 +73,32 @@ def test_pairs_are_compared_in_the_first_band_they_really_share(spark):
         [(i, [100 * i + k for k in range(bands - 1)] + [7], bytearray(bands * near_duplicates.ROWS)) for i in (1, 2)],
         "id long, bands array<long>, signature binary")
     apart = spark.createDataFrame([(7, bands - 1, i, i) for i in (1, 2)], "bucket long, band int, id long, part long")
-    texts = spark.createDataFrame([(1, "a"), (2, "b")], "id long, text string")
+    texts = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e")], "id long, text string")
     parts = apart.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
     verify = near_duplicates._Verifier(texts, sketches, apart, 75)
     assert {tuple(r) for r in verify.across_parts(apart, parts).collect()} == {(1, 2)}
 
 
+def test_parts_are_joined_by_few_links_whatever_the_blocks(spark, monkeypatch):
+    # Made-up chain in one bucket: neighbours overlap by 90%, the ends not at all; one text is far from all.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[5 * i:5 * i + 100])) for i in range(40)] + [(99, " ".join(reversed(words[:100])))]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    sketches = texts.mapInArrow(near_duplicates._sketch, near_duplicates._SKETCH)
+    apart = texts.select(F.lit(7).cast("long").alias("bucket"), F.lit(0).alias("band"), "id", F.col("id").alias("part"))
+    parts = apart.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+    verify = near_duplicates._Verifier(texts, sketches, apart, 75)
+    links = {tuple(r) for r in verify.across_parts(apart, parts).collect()}
+    assert len(links) < 40 * 4 and {abs(a - b) for a, b in links} <= {1, 2}
+    assert 99 not in {x for link in links for x in link}
+    reached, more = {0}, {0}
+    while more:
+        more = {y for a, b in links for x, y in ((a, b), (b, a)) if x in reached} - reached
+        reached |= more
+    assert reached == set(range(40))
+
+
 def test_unlucky_signatures_do_not_drop_a_pair(spark):
     # Made-up signatures: 155 of 240 places agree, though the texts overlap by more than 75%.
     text = " ".join(f"w{i}" for i in range(100))
