@@ -36,6 +36,8 @@ TOGETHER = 12 << 20
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _PIECES = pa.schema([("anchor", pa.uint32()), ("doc", pa.int64()), ("start", pa.int32()), ("text", pa.string())])
+#: Word positions of piece copies that are looked at together.
+COPIED = 1 << 20
 
 
 def _pieces(words: Words, ids: np.ndarray) -> tuple[np.ndarray, pa.Table]:
@@ -71,7 +73,7 @@ def _pieces(words: Words, ids: np.ndarray) -> tuple[np.ndarray, pa.Table]:
 
 
 def _blocks(parts: list[tuple[np.ndarray, pa.Table]], shards: int) -> pa.RecordBatch:
-    """One compressed block of pieces per shard."""
+    """One compressed block of pieces per shard, in which equal texts stand once."""
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
     shard = (np.concatenate([anchors for anchors, _ in parts]) >> np.uint64(32)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
@@ -80,8 +82,10 @@ def _blocks(parts: list[tuple[np.ndarray, pa.Table]], shards: int) -> pa.RecordB
     blocks = []
     for start, end in zip(starts, np.append(starts[1:], len(order)), strict=True):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, _PIECES, options=options) as writer:
-            writer.write_table(table.slice(start, end - start))
+        own = table.slice(start, end - start)
+        own = own.set_column(3, "text", own["text"].combine_chunks().dictionary_encode())
+        with pa.ipc.new_stream(sink, own.schema, options=options) as writer:
+            writer.write_table(own)
         blocks.append(sink.getvalue().to_pybytes())
     return pa.record_batch([pa.array(numbers.astype(np.int32)), pa.array(blocks, pa.binary())],
                            names=["shard", "block"])
@@ -141,57 +145,82 @@ def first_documents(symbols: np.ndarray, lengths: np.ndarray, docs: np.ndarray)
     return found
 
 
-def _spans(pieces: pa.Table) -> pa.RecordBatch | None:
-    """Word spans ``[from, to, from, to, ...]`` per document that an earlier document also has."""
+def _spans(pieces: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents and word spans ``[from, to]`` that an earlier document also has.
+
+    Equal pieces are searched once; what was found is then laid over their copies, some at a time.
+    """
     if not len(pieces):
-        return None
-    pieces = _shared(pieces).combine_chunks()
+        return
+    pieces = _shared(pieces).unify_dictionaries().combine_chunks()
     if not len(pieces):
-        return None
+        return
+    doc, start, text = pieces["doc"].to_numpy(), pieces["start"].to_numpy(), pieces["text"].combine_chunks()
+    used, code = np.unique(text.indices.to_numpy(), return_inverse=True)
     hashes, sizes = [], []
-    for chunk in pieces["text"].chunks:
-        for words in iter_words(chunk):
-            hashes.append(words.hashes)
-            sizes.append(np.diff(words.offsets))
+    for words in iter_words(text.dictionary.take(pa.array(used))):
+        hashes.append(words.hashes)
+        sizes.append(np.diff(words.offsets))
     hashes, sizes = np.concatenate(hashes), np.concatenate(sizes)
-    doc, start = pieces["doc"].to_numpy(), pieces["start"].to_numpy()
+    # Texts may differ in their blanks only; what counts is the sequence of words.
     begins = np.cumsum(sizes) - sizes
     within = np.arange(len(hashes)) - np.repeat(begins, sizes)
     keys = mix(np.add.reduceat(hashes * odd_constants(PIECE_WINDOWS + WINDOW, 7)[within], begins))
     _, sample, same = np.unique(keys, return_index=True, return_inverse=True)
-    order = np.argsort(same, kind="stable")
-    docs = np.minimum.reduceat(doc[order], np.searchsorted(same[order], np.arange(len(sample))))
-    chosen = np.repeat(begins[sample] - (np.cumsum(sizes[sample]) - sizes[sample]), sizes[sample]) + np.arange(
-        sizes[sample].sum())
-    symbols = np.unique(hashes[chosen], return_inverse=True)[1] + 1
-    first = first_documents(symbols, sizes[sample], docs)
-    # Back to every copy of a piece: its windows that an earlier document has.
-    own = np.cumsum(sizes[sample]) - sizes[sample]
-    copies = np.repeat(own[same] - begins, sizes) + np.arange(len(hashes))
-    hit = first[copies] < np.repeat(doc, sizes)
-    if not hit.any():
-        return None
+    code = same[code]
+    docs = np.full(len(sample), np.iinfo(np.int64).max)
+    np.minimum.at(docs, code, doc)
+    sizes, begins = sizes[sample], begins[sample]
+    own = np.cumsum(sizes) - sizes
+    symbols = np.unique(hashes[np.repeat(begins - own, sizes) + np.arange(sizes.sum())], return_inverse=True)[1] + 1
+    first = first_documents(symbols, sizes, docs)
+    # Only copies of a piece with a window that a document before them has.
+    hit = np.flatnonzero(np.minimum.reduceat(first, own)[code] < doc)
+    for some in np.array_split(hit, len(hit) * (PIECE_WINDOWS + WINDOW) // COPIED + 1) if len(hit) else ():
+        yield _laid_over(first, own[code[some]], sizes[code[some]], doc[some], start[some])
+
+
+def _laid_over(first: np.ndarray, begins: np.ndarray, sizes: np.ndarray, doc: np.ndarray,
+               start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of piece copies: runs of windows whose first document comes before the copy's own."""
+    piece = np.repeat(np.arange(len(doc)), sizes)
+    within = np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hit = first[begins[piece] + within] < doc[piece]
     runs = np.flatnonzero(hit & ~(np.concatenate([[False], hit[:-1]]) & (within > 0)))
     last = np.flatnonzero(hit & ~(np.concatenate([hit[1:], [False]]) & np.concatenate([within[1:] > 0, [False]])))
-    owner = np.repeat(np.arange(len(doc)), sizes)[runs]
-    spans = np.stack([start[owner] + within[runs], start[owner] + within[last] + WINDOW], axis=1)
-    order = np.argsort(doc[owner], kind="stable")
-    ids, at = np.unique(doc[owner][order], return_index=True)
-    return pa.record_batch([pa.array(ids), pa.ListArray.from_arrays(
-        pa.array(np.append(at, len(order)).astype(np.int32) * 2), pa.array(spans[order].astype(np.int32).ravel()))],
-        names=["id", "spans"])
+    owner = piece[runs]
+    return doc[owner], np.stack([start[owner] + within[runs], start[owner] + within[last] + WINDOW], axis=1)
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the repeated spans of every shard dealt to this task, one shard at a time."""
+def _search(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Find the repeated spans of every shard dealt to this task; one row for each part of the documents they go to."""
     blocks = defaultdict(list)
     for batch in batches:
         for shard, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             blocks[shard].append(block)
     for shard in list(blocks):
-        found = _spans(pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in blocks.pop(shard)]))
-        if found is not None:
-            yield found
+        for doc, spans in _spans(pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in blocks.pop(shard)])):
+            part = (mix(doc.astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            numbers, at = np.unique(part[order], return_index=True)
+            rows = np.concatenate([doc[order, None], spans[order]], axis=1)
+            yield pa.record_batch([pa.array(numbers), pa.array(
+                [rows[i:j].tobytes() for i, j in zip(at, np.append(at[1:], len(rows)), strict=True)], pa.binary())],
+                names=["part", "found"])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All spans of each document in one row."""
+    found = [np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 3) for batch in batches for x in batch.column("found")]
+    if found:
+        rows = np.concatenate(found)
+        rows = rows[np.argsort(rows[:, 0], kind="stable")]
+        ids, at = np.unique(rows[:, 0], return_index=True)
+        for i in range(0, len(ids), 10_000):
+            bounds = np.append(at, len(rows))[i:i + 10_001]
+            yield pa.record_batch([pa.array(ids[i:i + 10_000]), pa.ListArray.from_arrays(
+                pa.array(((bounds - bounds[0]) * 2).astype(np.int32)),
+                pa.array(rows[bounds[0]:bounds[-1], 1:].astype(np.int32).ravel()))], names=["id", "spans"])
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -199,8 +228,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
     dealt = texts.mapInArrow(lambda batches: _deal(batches, shards), "shard int, block binary")
-    found = dealt.repartitionById(shards, F.col("shard")).mapInArrow(_search, "id long, spans array<int>")
-    return found.groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    found = dealt.repartitionById(shards, F.col("shard")).mapInArrow(
+        lambda batches: _search(batches, shards), "part int, found binary")
+    return found.repartitionById(shards, F.col("part")).mapInArrow(_gather, "id long, spans array<int>")
 
 
 def _keep(raw: bytes, spans: list[int] | None, single_blanks: bool) -> tuple[bytes, int, int]:
