@@ -32,6 +32,18 @@ def skipped_members(archives: DataFrame) -> DataFrame:
     return member_layout(current_archives(archives)).filter(~F.col("usable"))
 
 
+def archive_damage_report(archives: DataFrame) -> DataFrame:
+    """Every member of every archive version with its number of ledger lines, or the reason why it has none.
+
+    An archive that cannot be opened or has no members has one row without a member; those with the reasons ``not_zip``,
+    ``incomplete`` and ``corrupt`` should be downloaded again.
+    """
+    member = ["url", "modified", "member_index"]
+    lines = ledger_lines_of(archives).groupBy(*member).agg(F.count(F.lit(1)).alias("lines"))
+    return member_layout(archives).join(lines, member, "left").select(
+        *member, "member", "reason", F.coalesce("lines", F.lit(0)).alias("lines"))
+
+
 def read_spreadsheet_members(archives: DataFrame) -> DataFrame:
     """Rows of every workbook member of every archive version, keyed by sheet row number."""
     rows = spreadsheet_rows_of(archives)

@@ -1,22 +1,29 @@
 """ZIP archives of quarterly ledgers, stored as rows ``(url, modified, payload)``.
 
-Each archive is opened inside a Spark task (``mapInPandas``), one archive
-row at a time, and its members are streamed out as rows in bounded
-batches, so the work spreads over as many tasks as the archive table has
-partitions.  Text members are ``;``-separated Latin-1 with a header row;
-spreadsheet members are XLSX workbooks whose first sheet is read.
-Columns are bound by header name, never by position.
+Each archive is cut into its members by the member list at its end, and the
+still compressed members are dealt to tasks, so that one large archive uses
+many cores.  Members are unpacked and streamed out as rows in bounded batches.
+Text members are ``;``-separated Latin-1 with a header row; spreadsheet members
+are XLSX workbooks whose first sheet is read.  Columns are bound by header
+name, never by position.
+
+A damaged archive or member gives no lines and a reason, and affects no other:
+``not_zip``, ``incomplete`` (the member list is missing), ``corrupt`` (a member
+cannot be unpacked or fails its checksum), ``unclosed_quote``.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimsight.operators.ledger import LEDGER_COLUMNS
 from claimsight.sources.workbook import plain_number, serial_date, sheet_rows
@@ -24,6 +31,8 @@ from claimsight.sources.workbook import plain_number, serial_date, sheet_rows
 TEXT_SUFFIXES = (".csv", ".txt")
 SHEET_SUFFIXES = (".xlsx",)
 BATCH_ROWS = 10_000
+#: Follows the last line of a text, where only an unclosed quote can swallow it.
+_END = "\x03end of text"
 
 MEMBER_SCHEMA = "url string, modified timestamp, member_index int, member string, size bigint, kind string"
 LAYOUT_SCHEMA = ("url string, modified timestamp, member_index int, member string, header array<string>, "
@@ -32,6 +41,10 @@ LINE_SCHEMA = ("url string, modified timestamp, member_index int, member string,
                + ", ".join(f"{c} string" for c in LEDGER_COLUMNS) + ", final_is_number boolean")
 
 
+class UnclosedQuoteError(ValueError):
+    """A quoted field runs to the end of its text."""
+
+
 def member_kind(name: str) -> str:
     """``text`` for .csv/.txt, ``sheet`` for .xlsx (any case), else ``other``."""
     lower = name.lower()
@@ -44,11 +57,14 @@ def member_kind(name: str) -> str:
 
 def _text_records(stream, encoding: str = "latin-1") -> Iterator[list[str]]:
     """Records of a delimited member, decoded and parsed as the bytes stream in."""
+    csv.field_size_limit(sys.maxsize)
     text = io.TextIOWrapper(stream, encoding=encoding, newline="")
-    reader = csv.reader(text, delimiter=";", quotechar='"', doublequote=True)
-    for record in reader:
+    for record in csv.reader(chain(text, [_END]), delimiter=";", quotechar='"', doublequote=True):
+        if record == [_END]:
+            return
         if record:
             yield record
+    raise UnclosedQuoteError
 
 
 def member_records(name: str, data) -> tuple[list[str] | None, Iterator[tuple[int, list]]]:
@@ -92,54 +108,109 @@ def _ledger_value(column: str, cell) -> str | None:
     return serial_date(text) if column == "DATA" else plain_number(text)
 
 
-def _archive_members(payload: bytes):
-    book = zipfile.ZipFile(io.BytesIO(payload))
-    for index, info in enumerate(book.infolist()):
-        yield index, info, book
+_PACKED_SCHEMA = ("url string, modified timestamp, member_index int, member string, reason string, size bigint, "
+                  "method int, crc bigint, packed binary")
+
 
+def _cut(payload: bytes) -> Iterator[tuple]:
+    """``(index, name, reason, size, method, checksum, packed bytes)`` of each member, or one row with the reason."""
+    try:
+        members = zipfile.ZipFile(io.BytesIO(payload)).infolist()
+    except (zipfile.BadZipFile, ValueError, OSError, NotImplementedError):
+        reason = "incomplete" if payload.startswith(b"PK") else "not_zip"
+        yield None, None, reason, None, None, None, None
+        return
+    if not members:
+        yield None, None, "no_members", None, None, None, None
+    for index, info in enumerate(members):
+        head = payload[info.header_offset:info.header_offset + 30]
+        start = info.header_offset + 30 + int.from_bytes(head[26:28], "little") + int.from_bytes(head[28:30], "little")
+        encrypted = "corrupt" if info.flag_bits & 1 else None
+        yield (index, info.filename, encrypted, info.file_size, info.compress_type, info.CRC,
+               payload[start:start + info.compress_size])
 
-def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _cut_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
         for url, modified, payload in zip(pdf["url"], pdf["modified"], pdf["payload"]):
-            for index, info, _ in _archive_members(payload):
-                out.append((url, modified, index, info.filename, info.file_size, member_kind(info.filename)))
-        yield pd.DataFrame(out, columns=["url", "modified", "member_index", "member", "size", "kind"])
+            yield pd.DataFrame([(url, modified, *member) for member in _cut(payload)],
+                               columns=[part.split()[0] for part in _PACKED_SCHEMA.split(", ")])
+
+
+def _packed_members(archives: DataFrame) -> DataFrame:
+    """Every member, still compressed, and one row with a reason for each archive without readable members."""
+    return archives.select("url", "modified", "payload").mapInPandas(_cut_archives, _PACKED_SCHEMA)
+
+
+def _dealt_members(archives: DataFrame) -> DataFrame:
+    """The members of all archives, spread over the tasks whatever archive they are from."""
+    return _packed_members(archives).repartition("url", "modified", "member_index")
+
+
+def _unpack(row) -> zipfile.ZipExtFile:
+    info = zipfile.ZipInfo(row.member)
+    info.file_size, info.compress_size, info.compress_type, info.CRC = (
+        int(row.size), len(row.packed), int(row.method), int(row.crc))
+    return zipfile.ZipExtFile(io.BytesIO(row.packed), "r", info)
+
+
+def _damage(row) -> str | None:
+    """Why a member cannot be read: it does not unpack to its checksum, or has an unclosed quote or a broken sheet."""
+    try:
+        size = quotes = 0
+        with _unpack(row) as stream:
+            while piece := stream.read(1 << 20):
+                size, quotes = size + len(piece), quotes + piece.count(b'"')
+        if size != row.size:
+            return "corrupt"
+        kind = member_kind(row.member)
+        if kind == "sheet" or (kind == "text" and quotes % 2):  # only an odd quote can be left open
+            for _ in member_records(row.member, _unpack(row))[1]:
+                pass
+    except UnclosedQuoteError:
+        return "unclosed_quote"
+    except Exception:  # whatever a damaged member makes the readers raise, it must not stop the others
+        return "corrupt"
+    return None
 
 
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per member of every archive row: index, name, uncompressed size and kind."""
-    return _spread(archives).mapInPandas(_list_members, MEMBER_SCHEMA)
+    name = F.lower("member")
+    kind = F.when(name.rlike(r"\.(csv|txt)$"), "text").when(name.endswith(".xlsx"), "sheet").otherwise("other")
+    return _packed_members(archives).filter("member_index is not null").select(
+        "url", "modified", "member_index", "member", "size", kind.alias("kind"))
 
 
 def _layout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["url", "modified", "member_index", "member", "header", "usable", "reason"]
     for pdf in batches:
         out = []
-        for url, modified, payload in zip(pdf["url"], pdf["modified"], pdf["payload"]):
-            members = list(_archive_members(payload))
-            if not members:
-                out.append((url, modified, None, None, None, False, "no_members"))
-            for index, info, book in members:
-                kind = member_kind(info.filename)
-                if kind == "other":
-                    out.append((url, modified, index, info.filename, None, False, "format"))
-                    continue
-                header, rows = member_records(info.filename, book.open(info))
+        for row in pdf.itertuples():
+            header, reason = None, row.reason
+            if reason is None:
+                reason = _damage(row)
+            if reason is None and member_kind(row.member) == "other":
+                reason = "format"
+            if reason is None:
+                header, rows = member_records(row.member, _unpack(row))
                 header = list(header or [])
                 if any(c not in header for c in LEDGER_COLUMNS):
                     reason = "missing_columns"
                 elif next(rows, None) is None:
                     reason = "no_rows"
-                else:
-                    reason = None
-                out.append((url, modified, index, info.filename, header, reason is None, reason))
-        yield pd.DataFrame(out, columns=cols)
+            index = None if pd.isna(row.member_index) else int(row.member_index)
+            out.append((row.url, row.modified, index, row.member, header, reason is None, reason))
+        found = pd.DataFrame(out, columns=cols)
+        yield found.astype({"member_index": "Int32"})
 
 
 def member_layout(archives: DataFrame) -> DataFrame:
-    """Per member: its header and whether it reads as a ledger, with the first reason it does not."""
-    return _spread(archives).mapInPandas(_layout, LAYOUT_SCHEMA)
+    """Per member: its header and whether it reads as a ledger, with the first reason it does not.
+
+    An archive that cannot be opened or has no members gives one row without a member.
+    """
+    return _dealt_members(archives).mapInPandas(_layout, LAYOUT_SCHEMA)
 
 
 def _lines(require_all: bool, kinds: tuple[str, ...], sheet_row_numbers: bool = False):
@@ -148,45 +219,31 @@ def _lines(require_all: bool, kinds: tuple[str, ...], sheet_row_numbers: bool =
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for url, modified, payload in zip(pdf["url"], pdf["modified"], pdf["payload"]):
-                for index, info, book in _archive_members(payload):
-                    if member_kind(info.filename) not in kinds:
-                        continue
-                    header, rows = member_records(info.filename, book.open(info))
-                    header = list(header or [])
-                    if require_all and any(c not in header for c in LEDGER_COLUMNS):
-                        continue
-                    where = [header.index(c) if c in header else None for c in LEDGER_COLUMNS]
-                    out = []
-                    numbered = member_kind(info.filename) == "sheet" and sheet_row_numbers
-                    for position, (row_number, values) in enumerate(rows, start=1):
-                        line = row_number if numbered else position
-                        cells = [values[i] if i is not None and i < len(values) else None for i in where]
-                        final = cells[final_pos]
-                        out.append((url, modified, index, info.filename, line,
-                                    *[_ledger_value(c, cell) for c, cell in zip(LEDGER_COLUMNS, cells)],
-                                    bool(final is not None and final[1])))
-                        if len(out) >= BATCH_ROWS:
-                            yield pd.DataFrame(out, columns=cols)
-                            out = []
-                    if out:
+            for member in pdf.itertuples():
+                if member.reason or member_kind(member.member) not in kinds or _damage(member):
+                    continue
+                header, rows = member_records(member.member, _unpack(member))
+                header = list(header or [])
+                if require_all and any(c not in header for c in LEDGER_COLUMNS):
+                    continue
+                where = [header.index(c) if c in header else None for c in LEDGER_COLUMNS]
+                out = []
+                numbered = member_kind(member.member) == "sheet" and sheet_row_numbers
+                for position, (row_number, values) in enumerate(rows, start=1):
+                    line = row_number if numbered else position
+                    cells = [values[i] if i is not None and i < len(values) else None for i in where]
+                    final = cells[final_pos]
+                    out.append((member.url, member.modified, int(member.member_index), member.member, line,
+                                *[_ledger_value(c, cell) for c, cell in zip(LEDGER_COLUMNS, cells)],
+                                bool(final is not None and final[1])))
+                    if len(out) >= BATCH_ROWS:
                         yield pd.DataFrame(out, columns=cols)
+                        out = []
+                if out:
+                    yield pd.DataFrame(out, columns=cols)
     return run
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """Archive rows spread over the cluster when the scan gives fewer partitions than cores.
-
-    Each archive is opened by one task; a table stored in few large row
-    groups would otherwise leave most cores idle.
-    """
-    slim = archives.select("url", "modified", "payload")
-    parallelism = archives.sparkSession.sparkContext.defaultParallelism
-    if slim.rdd.getNumPartitions() < parallelism:
-        slim = slim.repartition(parallelism, "url", "modified")
-    return slim
-
-
 def ledger_lines_of(archives: DataFrame) -> DataFrame:
     """Data lines of every readable ledger member (.csv/.txt/.xlsx having all six columns).
 
@@ -194,7 +251,7 @@ def ledger_lines_of(archives: DataFrame) -> DataFrame:
     are text as read, NULL when empty; ``final_is_number`` marks a closing
     amount stored as a number in a workbook.
     """
-    return _spread(archives).mapInPandas(_lines(True, ("text", "sheet")), LINE_SCHEMA)
+    return _dealt_members(archives).mapInPandas(_lines(True, ("text", "sheet")), LINE_SCHEMA)
 
 
 def spreadsheet_rows_of(archives: DataFrame) -> DataFrame:
@@ -202,4 +259,4 @@ def spreadsheet_rows_of(archives: DataFrame) -> DataFrame:
 
     ``line`` is the sheet row number.
     """
-    return _spread(archives).mapInPandas(_lines(False, ("sheet",), sheet_row_numbers=True), LINE_SCHEMA)
+    return _dealt_members(archives).mapInPandas(_lines(False, ("sheet",), sheet_row_numbers=True), LINE_SCHEMA)

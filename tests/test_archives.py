@@ -7,7 +7,8 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from claimsight.plans.archives import parse_archive_ledgers, read_spreadsheet_members
+from claimsight.operators.ledger import LEDGER_COLUMNS
+from claimsight.plans.archives import archive_damage_report, parse_archive_ledgers, read_spreadsheet_members
 from claimsight.sources.archives import list_members, member_layout
 
 HEADER = "DATA;REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_INICIAL;VL_SALDO_FINAL"
@@ -153,3 +154,24 @@ def test_large_member_streams_in_batches(spark):
     rows = parse_archive_ledgers(df).select("line", "VL_SALDO_FINAL").collect()
     assert sorted(r.line for r in rows) == list(range(1, 25_004))
     assert {r.line: r.VL_SALDO_FINAL for r in rows}[25_003] == "25002,00"
+
+
+def test_damage_stays_with_its_archive_or_member(spark):
+    header = ";".join(LEDGER_COLUMNS)
+    row = "2025-03-31;1;411;{};1;2"
+    long_field = "x" * 200_000
+    # Made-up members: good ones, one with a very long field, one whose last quote is never closed.
+    whole = zip_of({"a.csv": f"{header}\n{row.format(long_field)}\n".encode(), "b.csv": f"{header}\n{row.format('b')}\n".encode(),
+                    "open.csv": f'{header}\n{row.format("c")}\n{row.format(chr(34) + "never closed")}\n'.encode()})
+    first = 30 + len("a.csv")
+    payloads = {"whole": whole, "half": whole[:len(whole) // 2], "page": b"<html>404</html>", "none": zip_of({}), "empty": b"",
+                "flipped": whole[:first] + bytes([whole[first] ^ 255]) + whole[first + 1:]}
+    archives = spark.createDataFrame([(u, dt.datetime(2025, 1, 1), bytearray(p)) for u, p in payloads.items()],
+                                     "url string, modified timestamp, payload binary")
+    found = {(r.url, r.member): (r.reason, r.lines) for r in archive_damage_report(archives).collect()}
+    assert found == {
+        ("whole", "a.csv"): (None, 1), ("whole", "b.csv"): (None, 1), ("whole", "open.csv"): ("unclosed_quote", 0),
+        ("half", None): ("incomplete", 0), ("page", None): ("not_zip", 0), ("none", None): ("no_members", 0),
+        ("empty", None): ("not_zip", 0), ("flipped", "a.csv"): ("corrupt", 0), ("flipped", "b.csv"): (None, 1),
+        ("flipped", "open.csv"): ("unclosed_quote", 0)}
+    assert {r.url for r in list_members(archives).collect()} == {"whole", "flipped"}
