@@ -62,32 +62,79 @@ def test_top_filers(claim_rows):
     assert all(abs(r.est_lines - counts[r.registration]) <= 0.001 * n for r in top)
 
 
-def test_forecast_matches_least_squares(claim_rows):
-    lines, rows = claim_rows
-    series = defaultdict(dict)
+def _series(rows):
+    series = defaultdict(lambda: defaultdict(float))
     for r in rows:
+        series[r.registration][r.ANO * 4 + r.TRIMESTRE - 1] += float(r.amount)
+    return series
+
+
+def _expected(known):
+    """Forecast from ``{quarter: total}``: each quarter further back weighs a tenth less."""
+    weights = {t: 0.9 ** (max(known) - t) for t in known}
+    return math.expm1(sum(w * math.log1p(known[t]) for t, w in weights.items()) / sum(weights.values()))
+
+
+def test_forecast_follows_one_rule_for_every_history(claim_rows):
+    lines, rows = claim_rows
+    series = _series(rows)
+    found = outlook.quarterly_claims_forecast(lines).collect()
+    assert {r.registration for r in found} == set(series)
+    for r in found:
+        known = series[r.registration]
+        assert r.ANO * 4 + r.TRIMESTRE - 1 == max(known) + 1 and r.quarters == len(known)
+        assert float(r.forecast) == pytest.approx(_expected(known), rel=1e-9, abs=0.01)
+        assert 0 <= r.low < r.forecast < r.high
+    for r in outlook.quarterly_claims_forecast(lines.filter("ANO = 2024 and TRIMESTRE = 2")).collect():
+        assert r.quarters == 1 and r.forecast == r.last_total
+
+
+def test_backtest_knows_only_earlier_quarters_and_beats_the_simple_guess(claim_rows):
+    lines, rows = claim_rows
+    series = _series(rows)
+    latest = max(max(s) for s in series.values())
+    right = {(k, t): (s[t], s[t - 4], _expected({u: y for u, y in s.items() if u < t}))
+             for k, s in list(series.items()) for t in list(s) if t > latest - 8 and t - 4 in s}
+    found = {(r.registration, r.ANO * 4 + r.TRIMESTRE - 1): (float(r.actual), float(r.naive), r.forecast)
+             for r in outlook.claims_forecast_backtest(lines).collect()}
+    assert found.keys() == right.keys() and len(found) > 100
+    assert all(found[k] == pytest.approx(right[k], rel=1e-6) for k in right)
+    assert sum(abs(f - a) for a, _, f in found.values()) <= sum(abs(n - a) for a, n, _ in found.values())
+
+
+def test_anomalies_against_own_quarters_and_peers(spark, claim_rows, data_root):
+    lines, rows = claim_rows
+    insurers = read_table(spark, f"{data_root}/sf0.01", "insurers")
+    kinds = {int(r.REGISTRO_OPERADORA): r.Modalidade for r in insurers.collect()}
+    sizes = {(k, t): math.log1p(y) for k, s in _series(rows).items() for t, y in s.items()}
+    own, peers = defaultdict(list), defaultdict(list)
+    for (k, t), x in sizes.items():
+        own[k].append(x)
+        peers[kinds.get(k, ""), t].append(x)
+    usual = np.mean([np.var(own[k]) for k, _ in sizes]), np.var(list(sizes.values()))
+
+    def z(x, group, typical):
+        return (x - np.mean(group)) / math.sqrt((np.var(group) * len(group) + typical) / (len(group) + 1))
+
+    found = outlook.filing_anomaly_scores(lines, insurers).collect()
+    assert len(found) == len(sizes)
+    for r in found:
         t = r.ANO * 4 + r.TRIMESTRE - 1
-        series[r.registration][t] = series[r.registration].get(t, 0) + float(r.amount)
-    for r in outlook.quarterly_claims_forecast(lines).collect():
-        s = series[r.registration]
-        ts = sorted(s)
-        assert r.ANO * 4 + r.TRIMESTRE - 1 == ts[-1] + 1
-        if len(ts) >= 3:
-            slope, intercept = np.polyfit(ts, [s[t] for t in ts], 1)
-            expected = max(intercept + slope * (ts[-1] + 1), 0.0)
-            assert math.isclose(float(r.forecast), expected, rel_tol=1e-6, abs_tol=0.02)
-        else:
-            assert float(r.forecast) == pytest.approx(s[ts[-1]], abs=0.01)
-
-
-def test_anomaly_mix_distance_matches_brute_force(claim_rows):
+        x = sizes[r.registration, t]
+        right = z(x, own[r.registration], usual[0]), z(x, peers[kinds.get(r.registration, ""), t], usual[1])
+        assert (r.amount_z, r.peer_z) == pytest.approx(right, abs=1e-6)
+        assert r.score == pytest.approx(abs(r.amount_z) + abs(r.peer_z) + 4 * r.mix_distance)
+
+
+def test_anomaly_mix_distance_matches_brute_force(spark, claim_rows, data_root):
     lines, rows = claim_rows
+    insurers = read_table(spark, f"{data_root}/sf0.01", "insurers")
     per = defaultdict(lambda: defaultdict(float))
     overall = defaultdict(lambda: defaultdict(float))
     for r in rows:
         per[(r.registration, r.ANO, r.TRIMESTRE)][r.CD_CONTA_CONTABIL] += float(r.amount)
         overall[r.registration][r.CD_CONTA_CONTABIL] += float(r.amount)
-    for r in outlook.filing_anomaly_scores(lines).collect():
+    for r in outlook.filing_anomaly_scores(lines, insurers).collect():
         mix = per[(r.registration, r.ANO, r.TRIMESTRE)]
         ref = overall[r.registration]
         qt, rt = sum(mix.values()), sum(ref.values())
