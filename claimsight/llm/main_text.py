@@ -22,6 +22,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,10 @@ from claimsight.llm.words import iter_words
 #: Pages the labeller is fitted on, at most, and rearranged pages added to them.
 SAMPLE_PAGES, REARRANGED = 300, 600
 HIDDEN, STEPS, BATCH = 16, 250, 32
+#: Blocks that training looks at together; longer pages are learned from in several stretches.
+STRETCH = 200
+#: Bytes of markup cut at a time, and blocks labelled at a time, padding included; a longer page is taken alone.
+TOGETHER, LABELLED = 4 << 20, 1 << 15
 PATH_SIZE, WORD_SIZE = 96, 16
 SIZE = PATH_SIZE + WORD_SIZE + 3
 
@@ -133,8 +138,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _run(weights: np.ndarray, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-    """One LSTM direction over ``x`` (time, page, feature); padding keeps the state."""
+def _run(weights: np.ndarray, x: np.ndarray, mask: np.ndarray, traced: bool) -> tuple[np.ndarray, list]:
+    """One LSTM direction over ``x`` (time, page, feature); padding keeps the state.  Only training needs a trace."""
     h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
     states, trace = np.empty((len(x), x.shape[1], HIDDEN), np.float32), []
     for t in range(len(x)):
@@ -145,7 +150,8 @@ def _run(weights: np.ndarray, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarr
         keep = mask[t][:, None]
         new = f * c + i * g
         squashed = np.tanh(new)
-        trace.append((joined, i, f, o, g, c, squashed, keep))
+        if traced:
+            trace.append((joined, i, f, o, g, c, squashed, keep))
         c, h = np.where(keep, new, c), np.where(keep, o * squashed, h)
         states[t] = h
     return states, trace
@@ -176,9 +182,9 @@ class Labeller:
     backward: np.ndarray
     out: np.ndarray
 
-    def margins(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, tuple]:
-        ahead, trace = _run(self.forward, x, mask)
-        behind, back_trace = _run(self.backward, x[::-1], mask[::-1])
+    def margins(self, x: np.ndarray, mask: np.ndarray, traced: bool = False) -> tuple[np.ndarray, tuple]:
+        ahead, trace = _run(self.forward, x, mask, traced)
+        behind, back_trace = _run(self.backward, x[::-1], mask[::-1], traced)
         both = np.concatenate([ahead, behind[::-1], np.ones((*mask.shape, 1), np.float32)], axis=2)
         return both @ self.out, (both, trace, back_trace)
 
@@ -186,8 +192,10 @@ class Labeller:
         """Whether each block is article text, page by page; pages of similar length run together."""
         found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
-        for begin in range(0, len(order), 128):
-            group = order[begin:begin + 128]
+        while order:
+            # From the longest page down, so that the first one tells how many fit.
+            count = max(1, LABELLED // len(pages[order[-1]]))
+            group, order = order[-count:], order[:-count]
             margins, _ = self.margins(*_padded([pages[i] for i in group]))
             for k, i in enumerate(group):
                 found[i] = margins[:len(pages[i]), k] > 0
@@ -236,7 +244,8 @@ def fit(htmls: list[str | None], seed: int = 0) -> Labeller:
     pages = [blocks for blocks in map(cut_blocks, htmls) if blocks] or [[(("html", "body", "p"), "text.", 0.0)]]
     known = [(blocks, np.array([markup_label(path) for path, _, _ in blocks])) for blocks in pages]
     known += [_rearranged(pages, random) for _ in range(REARRANGED)]
-    data = [(_vectors(blocks[:200]), labels[:200]) for blocks, labels in known]
+    data = [(_vectors(blocks[i:i + STRETCH]), labels[i:i + STRETCH]) for blocks, labels in known
+            for i in range(0, len(blocks), STRETCH)]
     weights = [model.forward, model.backward, model.out]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, STEPS + 1):
@@ -245,7 +254,7 @@ def fit(htmls: list[str | None], seed: int = 0) -> Labeller:
         target = np.zeros(mask.shape, np.float32)
         for k, (_, labels) in enumerate(picked):
             target[:len(labels), k] = labels
-        margins, (both, trace, back_trace) = model.margins(x, mask)
+        margins, (both, trace, back_trace) = model.margins(x, mask, traced=True)
         slope = np.where(mask, _sigmoid(margins) - target, 0) / mask.sum()
         states = slope[..., None] * model.out
         slopes = [_back(model.forward, trace, states[..., :HIDDEN]),
@@ -259,13 +268,19 @@ def fit(htmls: list[str | None], seed: int = 0) -> Labeller:
 
 
 def extract_main_text(pages: DataFrame, model: Labeller, html_col: str = "html") -> DataFrame:
-    """Replace the HTML of every page by ``text``, its article blocks joined by line feeds (empty if there are none)."""
+    """Replace the HTML of every page by ``text``, its article blocks joined by line feeds.
+
+    Null and empty pages, and pages without an article, have an empty text.  Repeated rows each give one.  A column named
+    ``text`` is replaced, all others stay.  Memory follows the longest page, not the number of pages.
+    """
     kept = [c for c in pages.columns if c not in (html_col, "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
+            size = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            piece = (np.cumsum(size) - size) // TOGETHER
+            for begin, end in zip(*(np.searchsorted(piece, np.unique(piece), side) for side in ("left", "right")), strict=True):
+                part = batch.slice(begin, end - begin)
                 cut = [cut_blocks(html) for html in part.column(0).to_pylist()]
                 flat = _vectors([block for blocks in cut for block in blocks])
                 ends = np.cumsum([len(blocks) for blocks in cut])
@@ -279,15 +294,26 @@ def extract_main_text(pages: DataFrame, model: Labeller, html_col: str = "html")
     return slim.mapInArrow(run, schema)
 
 
-def sample_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> list[str | None]:
-    """At most ``SAMPLE_PAGES`` pages, picked by a hash of their ids."""
+def fit_on_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> Labeller:
+    """Fit a labeller, in one task, to at most ``SAMPLE_PAGES`` pages picked by a hash of their ids."""
     ids = pages.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_PAGES)
-    rows = pages.select(id_col, html_col).join(F.broadcast(ids.distinct()), id_col).orderBy(id_col, html_col)
-    return [row[html_col] for row in rows.limit(SAMPLE_PAGES).collect()]
+    picked = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).join(
+        F.broadcast(ids.distinct().withColumnRenamed(id_col, "id")), "id").orderBy("id", "html").limit(SAMPLE_PAGES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit([html for batch in batches for html in batch.column("html").to_pylist()])
+        weights = [model.forward, model.backward, model.out]
+        yield pa.record_batch([pa.array([w.tobytes() for w in weights], pa.binary()), pa.array([0, 1, 2])], names=["w", "k"])
+
+    found = picked.coalesce(1).mapInArrow(run, "w binary, k long").orderBy("k").collect()
+    if not found:  # no pages
+        return fit([])
+    weights = [np.frombuffer(bytes(row["w"]), np.float32) for row in found]
+    return Labeller(*(w.reshape(-1, 4 * HIDDEN) for w in weights[:2]), weights[2])
 
 
 def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of all ``pages``."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    found = extract_main_text(pages.select("page_id", "url", "html"), fit(sample_pages(pages)))
+    found = extract_main_text(pages.select("page_id", "url", "html"), fit_on_pages(pages))
     return found.withColumn("n_chars", F.length("text").cast("long"))
