@@ -69,13 +69,14 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIG
     without any words no document is taken.  The same rows and seed give the same mix in any partitioning.
     """
     checkpoint_root(docs.sparkSession)
-    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "copies")]
     # The key tells a null source from every text and joins as an ordinary value.
     key = F.coalesce(F.concat(F.lit("s"), F.col(source_col)), F.lit("")).alias("_key")
     row = F.xxhash64(*[F.col(c) for c in kept])
     length = F.floor(-8 * F.log2(F.col("size") + 1)).cast("int")
-    rows = docs.withColumn("_size", size).select(*kept, F.col("_size").alias("size"), key).select(
-        "*", length.alias("_length"), row.alias("_row")).withColumn("_cell", F.pmod("_row", F.lit(CELLS)))
+    # The documents' own columns stay in one struct, where no name can clash with those added here.
+    rows = docs.select(F.struct(*kept).alias("_doc"), size.alias("size"), key, row.alias("_row")).select(
+        "*", length.alias("_length")).withColumn("_cell", F.pmod("_row", F.lit(CELLS)))
     cell = ["_key", "_length", "_cell"]
     slim = rows.select(*cell, "_row", "size").checkpoint()
     cells = slim.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_words"))
@@ -103,12 +104,13 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIG
         F.struct(F.abs(F.col(f"_taken{k}") - F.col("_goal")).alias("miss"), shift.alias("shift"))
         for k, shift in enumerate(shifts)]))["shift"].alias("_shift"))
     return placed(rows).join(best, "_key").select(
-        *kept, "size", "source_size", "target", copies(F.col("_shift")).cast("int").alias("copies"))
+        "_doc.*", "size", "source_size", "target", copies(F.col("_shift")).cast("int").alias("copies"))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """Emit every document as often as the mix takes it."""
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("_copy", "copies")
+    rest = [c for c in mixed.columns if c != "copies"]
+    return mixed.select(F.explode(F.array_repeat(F.struct(*rest), F.col("copies"))).alias("_doc")).select("_doc.*")
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:

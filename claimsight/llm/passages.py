@@ -266,7 +266,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     words stay as they are, or become one space each with ``single_blanks``.  Texts of fewer words than a window and
     rows without an id stay whole; rows with the same id count as one document; a null text stays null.
     """
-    kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     at = kept.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,8 +284,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     slim = docs.select(*kept)
     schema = T.StructType([*slim.schema.fields, *(T.StructField(c, T.LongType()) for c in ("n_words", "n_removed"))])
-    spans = repeated_spans(docs, id_col, text_col).withColumnRenamed("id", "_span_id").withColumnRenamed("spans", "_spans")
-    joined = slim.join(spans, F.col(id_col) == F.col("_span_id"), "left").select(*kept, "_spans")
+    # The documents' own columns stay in one struct for the join, and the spans get a name that none of them has.
+    unused = "_" * (1 + max(map(len, kept)))
+    joined = slim.select(F.struct(*kept).alias("doc"), F.col(id_col).alias("doc_id")).join(
+        repeated_spans(docs, id_col, text_col), F.col("doc_id") == F.col("id"), "left").select(
+        "doc.*", F.col("spans").alias(unused))
     return joined.mapInArrow(run, schema)
 
 

@@ -230,3 +230,17 @@ def test_null_ids_and_repeated_rows(spark):
     cut = passages.remove_repeated_passages(rows).collect()
     assert Counter((r.doc_id, r.n_removed) for r in cut) == {(None, 0): 2, (1, 0): 2, (2, 40): 1}
     assert hashlib.sha256(text.encode()).hexdigest() in {hashlib.sha256((r.text or "").encode()).hexdigest() for r in cut}
+
+
+def test_columns_with_clashing_names_stay(spark):
+    names = ["_size", "_key", "_row", "_doc", "_copy", "_spans", "_span_id", "spans", "id", "doc"]
+    text = " ".join(f"x{i}" for i in range(40))
+    rows = spark.createDataFrame([(i, text, "s", 9, *[f"{c}{i}" for c in names]) for i in range(4)],
+                                 ["doc_id", "text", "source", "Size", *names])
+    cut = passages.remove_repeated_passages(rows)
+    assert cut.columns == [*rows.columns, "n_words", "n_removed"]
+    mixed = mixing.mix_sources(rows, mixing.word_count(F.col("text")))
+    assert mixed.columns == ["doc_id", "text", "source", *names, "size", "source_size", "target", "copies"]
+    for result in (cut, mixed, mixing.take_copies(mixed)):
+        found = result.collect()
+        assert len(found) == 4 and all(r[c] == f"{c}{r.doc_id}" for r in found for c in names)
