@@ -76,7 +76,7 @@ def late_restatement_impact(ledger: DataFrame, insurers: DataFrame) -> DataFrame
     def step(at: str, archives: int, restates: str) -> F.Column:
         return F.struct(F.col(at).alias("at"), F.lit(archives).alias("archives"), F.expr(restates).alias("restates"))
 
-    steps = amounts.join(F.broadcast(versions), ["archive", "archive_modified"]).select(
+    steps = amounts.join(versions, ["archive", "archive_modified"]).select(
         "archive", *_PERIOD, "amount", F.inline(F.array(
             step("archive_modified", 1, "restates"), step("later", -1, "true")))).filter("at is not null").groupBy(
         *_PERIOD, "amount", "at", "archive").agg(F.sum("archives").alias("archives"), F.bool_or("restates").alias("restates"))
