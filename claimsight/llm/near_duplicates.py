@@ -137,19 +137,38 @@ class _Block:
         self.apart = rows.field("apart").to_numpy(zero_copy_only=False)
         self.signatures = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint8).reshape(len(rows), -1)
         self.earlier = rows.field("earlier").flatten().to_numpy().reshape(len(rows), -1)
-        self.sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.field("members")]
+        self.rows = rows
 
+    def sets(self) -> list[np.ndarray]:
+        return [np.frombuffer(x.as_buffer(), np.uint64) for x in self.rows.field("members")]
 
-def _link_blocks(batches: Iterator[pa.RecordBatch], least: float, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between two blocks that join parts, confirmed on full sets; parts already joined are not compared again.
+    def likely(self, i: int, others: _Block, least: float) -> np.ndarray:
+        """Documents of another block and part whose signatures agree with those of document ``i``.
 
-    Similar documents share several bands; a pair is compared only in the first one, where no earlier band is equal.
-    """
+        Similar documents share several bands; a pair is likely only in the first one, where no earlier band is equal.
+        """
+        found = (others.signatures == self.signatures[i]).mean(axis=1) >= least
+        found &= (others.parts != self.parts[i]) & ~(others.earlier == self.earlier[i]).any(axis=1)
+        return found & (~others.apart | (others.ids > self.ids[i]))  # of two asked documents the smaller id asks
+
+
+def _likely_documents(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Documents in any likely pair of two blocks, each once."""
+    for batch in batches:
+        for bucket, asks, block in zip(*(batch.column(c) for c in ("bucket", "asks", "block")), strict=True):
+            asked, others = _Block(asks.values), _Block(block.values)
+            likely = np.array([asked.likely(i, others, least) for i in range(len(asked.ids))]).reshape(len(asked.ids), -1)
+            ids = np.union1d(asked.ids[likely.any(axis=1)], others.ids[likely.any(axis=0)])
+            yield pa.record_batch([pa.array(np.full(len(ids), bucket.as_py())), pa.array(ids)], names=["bucket", "id"])
+
+
+def _link_blocks(batches: Iterator[pa.RecordBatch], least: float, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks that join parts, confirmed on full sets; parts already joined are not compared again."""
     for batch in batches:
         links = []
         for asks, block in zip(batch.column("asks"), batch.column("block"), strict=True):
             asked, others = _Block(asks.values), _Block(block.values)
-            joined = {}
+            own, sets, joined = asked.sets(), others.sets(), {}
 
             def root(part: int, joined: dict = joined) -> int:
                 while part in joined:
@@ -157,12 +176,9 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], least: float, percent: int)
                 return part
 
             for i, part in enumerate(asked.parts):
-                likely = (others.signatures == asked.signatures[i]).mean(axis=1) >= least
-                likely &= (others.parts != part) & ~(others.earlier == asked.earlier[i]).any(axis=1)
-                likely &= ~others.apart | (others.ids > asked.ids[i])  # of two asked documents the smaller id asks
-                for j in np.flatnonzero(likely):
+                for j in np.flatnonzero(asked.likely(i, others, least)):
                     a, b = root(part), root(others.parts[j])
-                    if a != b and _overlaps(asked.sets[i], others.sets[j], percent):
+                    if a != b and _overlaps(own[i], sets[j], percent):
                         joined[a] = b
                         links.append(sorted((int(asked.ids[i]), int(others.ids[j]))))
         yield pa.record_batch([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
@@ -202,23 +218,30 @@ class _Verifier:
         """
         least, percent = self.least, self.percent
         main = parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-        signed = apart.join(self.sketches, "id").join(self.sets, "id").join(main, "bucket").select(
-            "bucket", "id", "part", "signature", F.slice("bands", F.lit(1), F.col("band")).alias("earlier"), "members",
-            "shingles", (F.col("part") != F.col("main")).alias("apart")).checkpoint()
+        signed = apart.join(self.sketches, "id").join(main, "bucket").select(
+            "bucket", "id", "part", "signature", F.slice("bands", F.lit(1), F.col("band")).alias("earlier"),
+            (F.col("part") != F.col("main")).alias("apart")).checkpoint()
 
         def blocks(rows: DataFrame, name: str, number: str) -> DataFrame:
-            share = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)
+            share = F.count(F.lit(1)) / BLOCK
+            if "shingles" in rows.columns:
+                share = F.greatest(share, F.sum("shingles") / BLOCK_SHINGLES)
             sizes = rows.groupBy("bucket").agg(F.ceil(share).alias("_blocks"))
             return rows.join(sizes, "bucket").groupBy(
                 "bucket", "_blocks", F.pmod(F.xxhash64("id"), "_blocks").alias(number)).agg(
-                F.collect_list(F.struct("id", "part", "signature", "earlier", "members", "apart")).alias(name))
-
-        others = blocks(signed, "block", "number")
-        asks = blocks(signed.filter("apart"), "asks", "_asked").drop("_blocks").join(
-            others.select("bucket", "_blocks").distinct(), "bucket").select(
-            "bucket", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("number"), "asks")
-        return asks.join(others, ["bucket", "number"]).select("asks", "block").mapInArrow(
-            lambda batches: _link_blocks(batches, least, percent), "a long, b long")
+                F.collect_list(F.struct(*[c for c in rows.columns if c != "bucket"])).alias(name))
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            others = blocks(rows, "block", "number")
+            asks = blocks(rows.filter("apart"), "asks", "_asked").drop("_blocks").join(
+                others.select("bucket", "_blocks").distinct(), "bucket").select(
+                "bucket", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("number"), "asks")
+            return asks.join(others, ["bucket", "number"]).select("bucket", "asks", "block")
+
+        # Full sets are large: only documents that look like one of another part get theirs.
+        likely = dealt(signed).mapInArrow(lambda batches: _likely_documents(batches, least), "bucket long, id long").distinct()
+        whole = signed.join(likely, ["bucket", "id"]).join(self.sets, "id").checkpoint()
+        return dealt(whole).mapInArrow(lambda batches: _link_blocks(batches, least, percent), "a long, b long")
 
 
 def _group_links(members: DataFrame, verify: _Verifier) -> DataFrame:
