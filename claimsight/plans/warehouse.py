@@ -42,6 +42,8 @@ SUMMARY_DDL = ("razao_social VARCHAR(255), uf CHAR(2), total_despesas DECIMAL(18
 #: Files to load are UTF-8; everything else is as in published source files.
 FILE_OPTIONS = {"encoding": "UTF-8"}
 FACT_ORDER = ["ANO", "TRIMESTRE", "CNPJ", "ValorDespesas", "RazaoSocial"]
+#: Buckets of tables stored by tax id; more of them make a lookup read less and a full read open more files.
+TAX_ID_BUCKETS = 16
 FACT_COLUMNS = ["seq", "id", "cnpj", "ano", "trimestre", "valor_despesa", "accepted", "reason"]
 
 
@@ -251,17 +253,25 @@ def write_facts_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("id", "cnpj", "ano", "trimestre", "valor_despesa")
 
 
-def store_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
-    """Store ``df`` as a table clustered in ``buckets`` hash buckets of ``key``, sorted within each."""
-    df.write.bucketBy(buckets, key).sortBy(key).mode("overwrite").saveAsTable(table)
+def _bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def store_bucketed(df: DataFrame, table: str, key: str, buckets: int = TAX_ID_BUCKETS) -> DataFrame:
+    """Store ``df`` as a table with one folder per hash bucket of ``key``, every file sorted by ``key``.
+
+    Adaptive execution fits the writing tasks to the data: small buckets share a task, and a large one, such as that of a
+    key with very many rows, is split over several.  The stored table has the further column ``bucket``.
+    """
+    dealt = df.withColumn("bucket", _bucket_of(F.col(key), buckets)).hint("rebalance", "bucket")
+    dealt.sortWithinPartitions("bucket", key).write.partitionBy("bucket").mode("overwrite").saveAsTable(table)
     return df.sparkSession.table(table)
 
 
 def write_facts_bucketed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     db, facts = _accepted_facts(spark, data_dir)
-    stored = store_bucketed(facts.select("id", "cnpj", "ano", "trimestre", "valor_despesa"),
-                            f"{db}.despesas_por_cnpj", "cnpj", 16)
-    return stored
+    return store_bucketed(facts.select("id", "cnpj", "ano", "trimestre", "valor_despesa"),
+                          f"{db}.despesas_por_cnpj", "cnpj").drop("bucket")
 
 
 def store_by_period(df: DataFrame, path: str) -> DataFrame:
@@ -282,15 +292,9 @@ def expenses_for_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return expenses_for_period(stored, 2025, "2T")
 
 
-def expenses_for_tax_id(stored: DataFrame, cnpj: str) -> DataFrame:
-    """Rows of one tax id; on a tax-id-bucketed table only its bucket is read.
-
-    Spark drops the bucketed scan of a plain filter (nothing downstream needs
-    the bucketing), and with it bucket pruning; key lookups on bucketed tables
-    therefore keep bucketed scans on for the session.
-    """
-    stored.sparkSession.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    return stored.filter(F.col("CNPJ") == F.lit(cnpj))
+def expenses_for_tax_id(stored: DataFrame, cnpj: str, buckets: int = TAX_ID_BUCKETS) -> DataFrame:
+    """Rows of one tax id, read from its bucket alone; ``buckets`` is the number that the table was stored with."""
+    return stored.filter((F.col("bucket") == _bucket_of(F.lit(cnpj), buckets)) & (F.col("CNPJ") == cnpj)).drop("bucket")
 
 
 def expenses_for_tax_id_job(spark: SparkSession, data_dir: str, registration: str = "419991") -> DataFrame:
@@ -298,9 +302,9 @@ def expenses_for_tax_id_job(spark: SparkSession, data_dir: str, registration: st
     insurers = read_table(spark, data_dir, "insurers")
     found = insurers.filter(F.col("REGISTRO_OPERADORA") == registration).select("CNPJ").limit(1).collect()
     db = create_warehouse(spark, fresh_dir(spark, "warehouse"))
-    stored = store_bucketed(_consolidated(spark, data_dir), f"{db}.consolidado_por_cnpj", "CNPJ", 16)
+    stored = store_bucketed(_consolidated(spark, data_dir), f"{db}.consolidado_por_cnpj", "CNPJ")
     if not found or found[0][0] is None:
-        return stored.limit(0)
+        return stored.drop("bucket").limit(0)
     return expenses_for_tax_id(stored, found[0][0])
 
 

@@ -14,11 +14,15 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 import uuid
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +31,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 
 FORMAT = "zipped_csv"
 _STAGING = "_staging"
+BATCH_ROWS = 10_000
 
 
 @dataclass
@@ -35,8 +40,11 @@ class _Written(WriterCommitMessage):
     final: str | None
 
 
-def _fs(path: str):
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+def _fs(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of ``path`` and the path on it; ``s3a`` and ``s3n`` are Hadoop's names for S3."""
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
 class _ZippedCsvWriter(DataSourceArrowWriter):
@@ -51,29 +59,23 @@ class _ZippedCsvWriter(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        buffer = io.StringIO(newline="")
-        writer = csv.writer(buffer, delimiter=";", quotechar='"', doublequote=True,
-                            quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
-        header_done = False
-        rows = 0
-        for batch in batches:
-            if not header_done:
-                writer.writerow(batch.schema.names)
-                header_done = True
-            for record in zip(*[col.to_pylist() for col in batch.columns]):
-                writer.writerow([None if v is None else str(v) for v in record])
-                rows += 1
-        if rows == 0:
+        filled = (batch for batch in batches if batch.num_rows)
+        first = next(filled, None)
+        if first is None:
             return _Written(None, None)
         fs, root = _fs(self.path)
         staged = f"{root}/{_STAGING}-{self.job}/{part:05d}-{attempt}.zip"
         final = f"{root}/part-{part:05d}-{self.job}.zip"
         fs.create_dir(f"{root}/{_STAGING}-{self.job}", recursive=True)
-        data = io.BytesIO()
-        with zipfile.ZipFile(data, "w", compression=zipfile.ZIP_DEFLATED) as book:
-            book.writestr(self.member, buffer.getvalue().encode("utf-8"))
-        with fs.open_output_stream(staged) as out:
-            out.write(data.getvalue())
+        # Rows are compressed and stored as they arrive, so a task holds one batch at a time.
+        with (fs.open_output_stream(staged) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as book,
+              book.open(self.member, "w", force_zip64=True) as packed,
+              io.TextIOWrapper(packed, encoding="utf-8", newline="") as text):
+            writer = csv.writer(text, delimiter=";", quotechar='"', doublequote=True, quoting=csv.QUOTE_NOTNULL,
+                                lineterminator="\n")
+            writer.writerow(first.schema.names)
+            for batch in chain([first], filled):
+                writer.writerows(zip(*[column.to_pylist() for column in batch.columns]))
         return _Written(staged, final)
 
     def _drop_staging(self, fs, root: str) -> None:
@@ -113,21 +115,17 @@ def write_zipped_csv(df: DataFrame, path: str, member: str = "part.csv") -> None
      .option("job", uuid.uuid4().hex).save())
 
 
-def _read_members(batches):
-    import pandas as pd
-
-    for pdf in batches:
-        for content in pdf["content"]:
-            book = zipfile.ZipFile(io.BytesIO(content))
-            for info in book.infolist():
-                text = book.read(info).decode("utf-8")
-                reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"',
-                                    doublequote=True, quoting=csv.QUOTE_NOTNULL)
-                header = next(reader, None)
-                if header is None:
-                    continue
-                rows = [r for r in reader if r]
-                yield pd.DataFrame(rows, columns=header, dtype=object)
+def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)
+    for content in chain.from_iterable(pdf["content"] for pdf in batches):
+        book = zipfile.ZipFile(io.BytesIO(content))
+        for info in book.infolist():
+            with io.TextIOWrapper(book.open(info), encoding="utf-8", newline="") as text:
+                records = filter(None, csv.reader(text, delimiter=";", quotechar='"', doublequote=True,
+                                                  quoting=csv.QUOTE_NOTNULL))
+                header = next(records, None)
+                while rows := list(islice(records, BATCH_ROWS)):
+                    yield pd.DataFrame(rows, columns=header, dtype=object)
 
 
 def read_zipped_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimsight.plans.claims import quarterly_claims_by_insurer_job, top_insurers_per_state_job
@@ -45,13 +46,39 @@ def test_period_lookup_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(ANO" in plan and "(ANO#" in plan
 
 
-def test_tax_id_lookup_reads_one_bucket(spark):
+@pytest.fixture
+def bucket_db(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS t_buckets LOCATION '" + fresh_dir(spark, "t_buckets") + "'")
+    yield "t_buckets"
+    spark.sql("DROP DATABASE t_buckets CASCADE")
+
+
+def test_tax_id_lookup_reads_one_bucket(spark, bucket_db):
     df = spark.range(0, 200).select(F.format_string("%014d", "id").alias("CNPJ"), F.col("id").alias("v"))
-    stored = store_bucketed(df, "t_buckets.by_cnpj", "CNPJ", 8)
-    found = expenses_for_tax_id(stored, "00000000000042")
-    assert [r.v for r in found.collect()] == [42]
-    assert "SelectedBucketsCount: 1 out of 8" in plan_text(found)
+    df = df.unionByName(spark.createDataFrame([(None, -1)], "CNPJ string, v long"))
+    stored = store_bucketed(df, f"{bucket_db}.by_cnpj", "CNPJ", 8)
+    assert {tuple(r) for r in stored.drop("bucket").collect()} == {tuple(r) for r in df.collect()}
+    assert stored.select("bucket").distinct().count() == 8
+    before = spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    found = expenses_for_tax_id(stored, "00000000000042", 8)
+    assert [tuple(r) for r in found.collect()] == [("00000000000042", 42)]
+    assert "PartitionFilters: [isnotnull(bucket" in plan_text(found)
+    assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == before
+
+
+def test_a_tax_id_with_most_rows_has_several_writers(spark, bucket_db):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        df = spark.range(0, 100000, numPartitions=8).select(
+            F.when(F.col("id") % 10 > 0, "hot").otherwise(F.col("id").cast("string")).alias("CNPJ"), F.rand(1).alias("v"))
+        stored = store_bucketed(df, f"{bucket_db}.hot", "CNPJ", 4)
+    finally:
+        spark.conf.set(size, before)
+    hot = stored.filter("CNPJ = 'hot'").select(F.input_file_name().alias("file"))
+    assert hot.select("file").distinct().count() > 1
+    assert stored.count() == 100000
 
 
 def test_consolidation_reads_claim_lines_once(spark, small_dir):

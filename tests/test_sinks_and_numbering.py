@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimsight.operators.numbering import number_rows
 from claimsight.plans.delivery import fixed_decimals_round_trip, numbered_round_trip, zipped_round_trip
 from claimsight.session import fresh_dir
+from claimsight.sinks.zipped import _fs, read_zipped_csv, write_zipped_csv
 
 # Invented consolidated rows with text that breaks naive CSV handling.
 ROWS = [
@@ -65,11 +66,23 @@ def test_number_rows_is_gapless_and_ordered(spark, partitions):
 def test_failed_zipped_write_publishes_nothing(spark):
     import os
 
-    from claimsight.sinks.zipped import write_zipped_csv
-
     path = fresh_dir(spark, "t_zip_fail")
     rows = spark.range(0, 1000, numPartitions=4).select(
         F.col("id"), F.when(F.col("id") == 999, F.raise_error(F.lit("task fails on purpose"))).alias("boom"))
     with pytest.raises(Exception):
         write_zipped_csv(rows, path)
     assert [f for f in os.listdir(path) if f.endswith(".zip") or f.startswith("_staging")] == []
+
+
+def test_zipped_files_hold_long_fields_and_many_batches(spark):
+    path = fresh_dir(spark, "t_zip_long")
+    rows = spark.range(0, 25000, numPartitions=1).select(
+        F.col("id").cast("int").alias("ANO"), F.when(F.col("id") == 7, F.repeat(F.lit('é;"'), 100000)).alias("CNPJ"))
+    write_zipped_csv(rows, path)
+    back = read_zipped_csv(spark, path, "ANO int, CNPJ string")
+    assert back.exceptAll(rows).count() == 0 and back.count() == 25000
+
+
+def test_hadoop_names_of_s3_are_understood():
+    system, path = _fs("s3a://bucket/folder?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/folder")
