@@ -69,21 +69,24 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def claim_lines(ledger: DataFrame, *prefixes: str) -> DataFrame:
+def claim_lines(ledger: DataFrame, *prefixes: str, opening: bool = False) -> DataFrame:
     """Claim lines that every claim statistic counts, or lines of other accounts by the same rules.
 
     Current archive versions only, each line once, claim accounts (or those
     starting with one of ``prefixes``), a readable statement date, a positive
     closing amount and an integer registration.
     Columns: the line key, ``REG_ANS``, ``CD_CONTA_CONTABIL``, ``registration``,
-    ``ANO``, ``TRIMESTRE`` (1-4) and ``amount`` (decimal(18,2)).
+    ``ANO``, ``TRIMESTRE`` (1-4) and ``amount`` (decimal(18,2)); with ``opening``
+    also the opening balance as text, ``VL_SALDO_INICIAL``.
     """
+    balance = ["VL_SALDO_INICIAL"] if opening else []
     current = claim_accounts(latest_versions(ledger), *prefixes)
-    slim = current.select(*LINE_KEY, "DATA", "REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_FINAL")
-    typed = typed_lines(distinct_lines(slim).withColumn("VL_SALDO_INICIAL", F.lit(None).cast("string")))
+    slim = current.select(*LINE_KEY, "DATA", "REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_FINAL", *balance)
+    lines = distinct_lines(slim)
+    typed = typed_lines(lines if opening else lines.withColumn("VL_SALDO_INICIAL", F.lit(None).cast("string")))
     return typed.filter(
         F.col("statement_date").isNotNull() & (F.col("amount") > 0) & F.col("registration").isNotNull()
-    ).select(*LINE_KEY, "REG_ANS", "CD_CONTA_CONTABIL", "registration", "ANO", "TRIMESTRE", "amount")
+    ).select(*LINE_KEY, "REG_ANS", "CD_CONTA_CONTABIL", "registration", "ANO", "TRIMESTRE", "amount", *balance)
 
 
 def registry_by_number(insurers: DataFrame, *columns: str) -> DataFrame:

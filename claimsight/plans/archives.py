@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.amounts import locale_amount, plain_amount
@@ -44,6 +44,34 @@ def archive_damage_report(archives: DataFrame) -> DataFrame:
         *member, "member", "reason", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
+def archive_version_changes(archives: DataFrame) -> DataFrame:
+    """What each later upload at an address changed: whether the file did, and how many ledger lines stayed, went and came.
+
+    Lines are compared by their six ledger columns and as often as they occur; where they stand makes no difference.  Every
+    version is read once, counted as the later one of its pair and as the earlier one of the next.
+    """
+    by_time = Window.partitionBy("url").orderBy("modified")
+    versions = archives.select("url", "modified", F.sha2("payload", 256).alias("file")).distinct().select(
+        "url", "modified", F.lag("modified").over(by_time).alias("previous_modified"),
+        F.lead("modified").over(by_time).alias("next"), (F.lag("file").over(by_time) == F.col("file")).alias("same_file"))
+    uploaded_again = versions.filter("previous_modified is not null or next is not null").select("url", "modified")
+    lines = ledger_lines_of(archives.join(uploaded_again, ["url", "modified"], "left_semi")).groupBy(
+        "url", "modified", *LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    pairs = lines.join(versions, ["url", "modified"]).select(
+        "url", *LEDGER_COLUMNS, F.inline(F.array(
+            F.struct(F.when(F.col("previous_modified").isNotNull(), F.col("modified")).alias("modified"),
+                     F.lit(0).cast("long").alias("earlier"), F.col("n").alias("later")),
+            F.struct(F.col("next").alias("modified"), F.col("n").alias("earlier"), F.lit(0).cast("long").alias("later"))))).filter("modified is not null")
+    compared = pairs.groupBy("url", "modified", *LEDGER_COLUMNS).agg(
+        F.sum("earlier").alias("earlier"), F.sum("later").alias("later"))
+    stayed = F.least("earlier", "later")
+    counts = compared.groupBy("url", "modified").agg(
+        F.sum(stayed).alias("kept"), F.sum(F.col("earlier") - stayed).alias("removed"), F.sum(F.col("later") - stayed).alias("added"))
+    return versions.filter("previous_modified is not null").join(counts, ["url", "modified"], "left").select(
+        "url", "modified", "previous_modified", "same_file",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("kept", "removed", "added")])
+
+
 def read_spreadsheet_members(archives: DataFrame) -> DataFrame:
     """Rows of every workbook member of every archive version, keyed by sheet row number."""
     rows = spreadsheet_rows_of(archives)
@@ -130,3 +158,7 @@ def archive_publication_delays(archives: DataFrame) -> DataFrame:
 
 def archive_publication_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_publication_delays(read_table(spark, data_dir, "ledger_archives"))
+
+
+def archive_version_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive_version_changes(read_table(spark, data_dir, "ledger_archives"))

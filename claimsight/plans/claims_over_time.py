@@ -67,12 +67,15 @@ def filing_compliance(ledger: DataFrame, releases: DataFrame) -> DataFrame:
                         F.coalesce("lines", F.lit(0)).alias("lines"), "situacao").filter("finding is not null")
 
 
+def persons_covered(covered: DataFrame, *by: str) -> DataFrame:
+    """Covered persons per registration and quarter, and per value of the columns ``by``."""
+    return covered.distinct().groupBy(registration_number(F.col("REG_ANS")).alias("registration"), "ANO", "TRIMESTRE", *by).agg(
+        F.sum(F.col("BENEFICIARIOS").cast("bigint")).alias("persons"))
+
+
 def claims_per_beneficiary(claims: DataFrame, covered: DataFrame) -> DataFrame:
     """Quarterly totals per covered person; persons are NULL where an insurer's count is not known for that quarter."""
-    persons = covered.distinct().groupBy(
-        registration_number(F.col("REG_ANS")).alias("registration"), "ANO", "TRIMESTRE").agg(
-        F.sum(F.col("BENEFICIARIOS").cast("bigint")).alias("persons"))
-    return quarterly_claims_by_insurer(claims).join(persons, ["registration", "ANO", "TRIMESTRE"], "left").select(
+    return quarterly_claims_by_insurer(claims).join(persons_covered(covered), ["registration", "ANO", "TRIMESTRE"], "left").select(
         "registration", "ANO", "TRIMESTRE", "total", "persons",
         F.when(F.col("persons") > 0, F.col("total").cast("double") / F.col("persons")).alias("claims_per_person"))
 

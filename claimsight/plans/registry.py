@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.amounts import plain_amount
+from claimsight.functions.names import name_key
 from claimsight.functions.registration import registration_number
 from claimsight.functions.taxid import normalize_tax_id, tax_id_is_valid, tax_id_status
 from claimsight.operators.components import connected_components
@@ -59,6 +60,25 @@ def tax_id_rejects(extracts: DataFrame) -> DataFrame:
     return rows.select("extract", "row_no", rejection_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def recover_rejected_expenses(extracts: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Extract rows that validation drops for their tax id, with the valid tax id that the registry holds for their name.
+
+    Names are compared by letters and digits alone, whatever their case and accents.  ``outcome``: ``recovered`` (one tax
+    id), ``ambiguous`` (several), ``unknown`` (none) or ``no_name``.
+    """
+    rows = extracts.select("extract", "row_no", "CNPJ", "RazaoSocial", "ValorDespesas").distinct().filter(
+        rejection_reason().isin("missing_cnpj", "bad_cnpj"))
+    known = insurers.select(name_key(F.col("Razao_Social")).alias("name"), normalize_tax_id(F.col("CNPJ")).alias("found")).filter(
+        (F.col("name") != "") & tax_id_is_valid(F.col("found")))
+    candidates = known.groupBy("name").agg(F.min("found").alias("found"), (F.min("found") == F.max("found")).alias("one"))
+    named = rows.withColumn("name", F.coalesce(name_key(F.col("RazaoSocial")), F.lit("")))
+    outcome = (F.when(F.col("name") == "", "no_name").when(F.col("one").isNull(), "unknown")
+               .when(F.col("one"), "recovered").otherwise("ambiguous"))
+    return named.join(candidates, "name", "left").select(
+        "extract", "row_no", outcome.alias("outcome"), F.when(F.col("one"), F.col("found")).alias("CNPJ"),
+        plain_amount(F.col("ValorDespesas")).alias("amount"))
+
+
 def shared_tax_id_registrations(insurers: DataFrame) -> DataFrame:
     """Tax ids held by two or more registrations, with those registrations and names."""
     return insurers.filter(F.col("CNPJ").isNotNull()).groupBy("CNPJ").agg(
@@ -158,6 +178,10 @@ def tax_id_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax_id_rejects(read_table(spark, data_dir, "expense_extracts"))
 
 
+def recover_rejected_expenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recover_rejected_expenses(read_table(spark, data_dir, "expense_extracts"), read_table(spark, data_dir, "insurers"))
+
+
 def shared_tax_id_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_tax_id_registrations(read_table(spark, data_dir, "insurers"))
 

@@ -33,6 +33,21 @@ SELECT extract, row_no, reason FROM (
         FROM expense_extracts)
 ) WHERE reason IS NOT NULL"""
 
+_NAME_KEY = "regexp_replace(strip_accents(upper({c})), '[^\\p{{L}}\\p{{Nd}}]', '', 'g')"
+
+RECOVER_REJECTED_EXPENSES_SQL = f"""WITH r AS (
+  SELECT DISTINCT ON (e.extract, e.row_no) e.extract, e.row_no, {_NAME_KEY.format(c='e.RazaoSocial')} AS k,
+         CAST(round(TRY_CAST(e.ValorDespesas AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS amount
+  FROM expense_extracts e JOIN ({TAX_ID_REJECTS_SQL}) t USING (extract, row_no) WHERE t.reason IN ('missing_cnpj', 'bad_cnpj')
+), i AS (
+  SELECT DISTINCT {_NAME_KEY.format(c='Razao_Social')} AS k, normalized
+  FROM insurers JOIN ({REGISTRY_TAX_ID_AUDIT_SQL}) a USING (REGISTRO_OPERADORA) WHERE a.status = 'valid'
+), n AS (SELECT k, count(*) AS n, min(normalized) AS id FROM i GROUP BY k)
+SELECT extract, row_no, CASE WHEN coalesce(r.k, '') = '' THEN 'no_name' WHEN n IS NULL THEN 'unknown'
+                             WHEN n = 1 THEN 'recovered' ELSE 'ambiguous' END,
+       CASE WHEN n = 1 AND r.k <> '' THEN id END, amount
+FROM r LEFT JOIN n USING (k)"""
+
 SHARED_TAX_ID_REGISTRATIONS_SQL = """
 SELECT CNPJ, count(*) AS registrations, list_sort(list(REGISTRO_OPERADORA)) AS registration_list,
        list_sort(list(DISTINCT Razao_Social) FILTER (WHERE Razao_Social IS NOT NULL)) AS names

@@ -33,7 +33,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        # Doubles hold 15 digits; the order of a sum changes those of large amounts beyond the 13th.
+        return round(v, 6) if abs(v) < 1e7 else float(f"{v:.13g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:

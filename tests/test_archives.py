@@ -3,13 +3,19 @@
 import datetime as dt
 import io
 import zipfile
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimsight.operators.ledger import LEDGER_COLUMNS
-from claimsight.plans.archives import archive_damage_report, parse_archive_ledgers, read_spreadsheet_members
-from claimsight.sources.archives import list_members, member_layout
+from claimsight.plans.archives import (
+    archive_damage_report,
+    archive_version_changes,
+    parse_archive_ledgers,
+    read_spreadsheet_members,
+)
+from claimsight.sources.archives import ledger_lines_of, list_members, member_layout
 
 HEADER = "DATA;REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_INICIAL;VL_SALDO_FINAL"
 
@@ -175,3 +181,35 @@ def test_damage_stays_with_its_archive_or_member(spark):
         ("empty", None): ("not_zip", 0), ("flipped", "a.csv"): ("corrupt", 0), ("flipped", "b.csv"): (None, 1),
         ("flipped", "open.csv"): ("unclosed_quote", 0)}
     assert {r.url for r in list_members(archives).collect()} == {"whole", "flipped"}
+
+
+def test_version_changes_count_repeated_and_moved_lines(spark):
+    # Made-up ledger lines: "a" is repeated, and later uploads move lines to other members.
+    a, b, c = (f"2025-01-01;{n};411;;0,00;1,00\n" for n in (1, 2, 3))
+    text = lambda *lines: (HEADER + "\n" + "".join(lines)).encode()
+    uploads = [zip_of({"x.csv": text(a, a, a, b)}), zip_of({"y.csv": text(b), "z.csv": text(a, c)}), b"an error page"]
+    uploads += [uploads[2], uploads[0]]
+    rows = [("u", dt.datetime(2025, 1, day), "1T2025.zip", data) for day, data in enumerate(uploads, start=1)]
+    rows += [("only once", dt.datetime(2025, 1, 1), "1T2025.zip", uploads[0])]
+    found = archive_version_changes(spark.createDataFrame(rows, "url string, modified timestamp, archive string, payload binary"))
+    assert sorted((r.url, r.modified.day, r.previous_modified.day, r.same_file, r.kept, r.removed, r.added)
+                  for r in found.collect()) == [
+        ("u", 2, 1, False, 2, 2, 1), ("u", 3, 2, False, 0, 3, 0), ("u", 4, 3, True, 0, 0, 0), ("u", 5, 4, False, 0, 0, 4)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_version_changes_equal_counting_each_pair(spark, request, folder):
+    archives = spark.read.parquet(f"{request.getfixturevalue(folder)}/ledger_archives.parquet")
+    payloads, lines = defaultdict(dict), defaultdict(Counter)
+    for r in archives.collect():
+        payloads[r.url][r.modified] = bytes(r.payload)
+    for r in ledger_lines_of(archives.distinct()).collect():
+        lines[r.url, r.modified][tuple(r[c] for c in LEDGER_COLUMNS)] += 1
+    expected = set()
+    for url, versions in payloads.items():
+        times = sorted(versions)
+        for before, after in zip(times, times[1:]):
+            old, new = lines[url, before], lines[url, after]
+            expected.add((url, after, before, versions[before] == versions[after],
+                          (old & new).total(), (old - new).total(), (new - old).total()))
+    assert {tuple(r) for r in archive_version_changes(archives).collect()} == expected and expected

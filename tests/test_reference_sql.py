@@ -8,6 +8,8 @@ from claimsight.plans import (
     archives,
     archives_sql,
     claims,
+    claims_breakdown,
+    claims_breakdown_sql,
     claims_over_time,
     claims_over_time_sql,
     claims_sql,
@@ -37,7 +39,8 @@ def _pairs():
     pairs = []
     for jobs, sqls in [(archives, archives_sql), (expenses, expenses_sql), (claims, claims_sql), (registry, registry_sql),
                        (quality, quality_sql), (discovery, discovery_sql), (warehouse, warehouse_sql),
-                       (claims_over_time, claims_over_time_sql), (reconciliation, reconciliation_sql),
+                       (claims_over_time, claims_over_time_sql), (claims_breakdown, claims_breakdown_sql),
+                       (reconciliation, reconciliation_sql),
                        (restatements, restatements_sql), (ledger_table, ledger_table_sql)]:
         for name in dir(sqls):
             if name.endswith("_SQL") and not name.startswith("_"):
