@@ -6,10 +6,11 @@ equal anchors wherever they stand.  Texts are cut into pieces of neighbouring
 windows with one anchor, and pieces are dealt to shards by anchor: all copies
 of a window meet in one shard, and no document is compared with every shard.
 
-A shard drops pieces whose anchor only one document has, builds an FM-index of
-the others and streams them through it backwards, word by word.  Each step
-gives the suffix interval of the longest match so far; once a match is as long
-as a window, the interval tells the first document that has the window.
+A shard drops pieces whose anchor only one document has, builds FM-indexes of
+the others, some anchors at a time so that memory does not follow the shard, and
+streams them through backwards, word by word.  Each step gives the suffix
+interval of the longest match so far; once a match is as long as a window, the
+interval tells the first document that has the window.
 """
 
 from __future__ import annotations
@@ -35,17 +36,20 @@ PIECE_WINDOWS = 32
 TOGETHER = 12 << 20
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_PIECES = pa.schema([("anchor", pa.uint32()), ("doc", pa.int64()), ("start", pa.int32()), ("text", pa.string())])
+#: Pieces that are searched with one index; more only if one anchor has them.
+SEARCHED = 1 << 15
+#: Repeated spans that are dealt out together.
+FOUND = 1 << 18
 #: Word positions of piece copies that are looked at together.
 COPIED = 1 << 20
 
 
-def _pieces(words: Words, ids: np.ndarray) -> tuple[np.ndarray, pa.Table]:
-    """Pieces of some texts and the anchor hash that deals them out."""
+def _pieces(words: Words, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pieces of some texts: anchor hash, document, first word, and the bytes of ``words.data`` where each begins and ends."""
     short, short_at = windows(words, ANCHOR_WORDS)
     counts = np.maximum(np.diff(words.offsets) - WINDOW + 1, 0)
     if not counts.sum():
-        return np.zeros(0, np.uint64), _PIECES.empty_table()
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(4))
     span, lowest = 1, short
     while span * 2 <= WINDOW - ANCHOR_WORDS + 1:
         lowest = np.minimum(lowest[:-span], lowest[span:])
@@ -62,30 +66,38 @@ def _pieces(words: Words, ids: np.ndarray) -> tuple[np.ndarray, pa.Table]:
     begins = np.flatnonzero(fresh)
     ends = np.append(begins[1:], len(text)) - 1
     first = words.offsets[text[begins]] + within[begins]
-    low, high = words.starts[first], words.ends[first + (ends - begins) + WINDOW - 1]
+    return (anchor[begins], ids[text[begins]], within[begins],
+            words.starts[first], words.ends[first + (ends - begins) + WINDOW - 1])
+
+
+def _texts(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.StringArray:
+    """The texts that stand at ``[low, high)`` in ``data``."""
     at = np.concatenate([[0], np.cumsum(high - low)])
     taken = np.repeat(low - at[:-1], high - low) + np.arange(at[-1])
-    texts = pa.StringArray.from_buffers(len(begins), pa.py_buffer(at.astype(np.int32)),
-                                        pa.py_buffer(words.data[taken]))
-    return anchor[begins], pa.table(
-        [pa.array(anchor[begins].astype(np.uint32)), pa.array(ids[text[begins]]),
-         pa.array(within[begins].astype(np.int32)), texts], schema=_PIECES)
+    return pa.StringArray.from_buffers(len(low), pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data[taken]))
+
 
+def _blocks(parts: list[tuple[np.ndarray, tuple[np.ndarray, ...]]], shards: int) -> pa.RecordBatch:
+    """One compressed block of pieces per shard, in which equal texts stand once.
 
-def _blocks(parts: list[tuple[np.ndarray, pa.Table]], shards: int) -> pa.RecordBatch:
-    """One compressed block of pieces per shard, in which equal texts stand once."""
+    Pieces overlap, so together they are several times as long as their texts: only one shard's are copied at a time.
+    """
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
-    shard = (np.concatenate([anchors for anchors, _ in parts]) >> np.uint64(32)) % np.uint64(shards)
+    data = np.concatenate([d for d, _ in parts])
+    before = np.repeat(np.cumsum([0, *(len(d) for d, _ in parts[:-1])]), [len(p[0]) for _, p in parts])
+    anchor, doc, start, low, high = (np.concatenate(column) for column in zip(*(p for _, p in parts), strict=True))
+    shard = (anchor >> np.uint64(32)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
-    table = pa.concat_tables([t for _, t in parts]).take(pa.array(order)).combine_chunks()
     numbers, starts = np.unique(shard[order], return_index=True)
     blocks = []
-    for start, end in zip(starts, np.append(starts[1:], len(order)), strict=True):
+    for begin, end in zip(starts, np.append(starts[1:], len(order)), strict=True):
+        own = order[begin:end]
+        table = pa.table({
+            "anchor": anchor[own].astype(np.uint32), "doc": doc[own], "start": start[own].astype(np.int32),
+            "text": _texts(data, low[own] + before[own], high[own] + before[own]).dictionary_encode()})
         sink = pa.BufferOutputStream()
-        own = table.slice(start, end - start)
-        own = own.set_column(3, "text", own["text"].combine_chunks().dictionary_encode())
-        with pa.ipc.new_stream(sink, own.schema, options=options) as writer:
-            writer.write_table(own)
+        with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+            writer.write_table(table)
         blocks.append(sink.getvalue().to_pybytes())
     return pa.record_batch([pa.array(numbers.astype(np.int32)), pa.array(blocks, pa.binary())],
                            names=["shard", "block"])
@@ -97,7 +109,7 @@ def _deal(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for words in iter_words(batch.column(1)):
-            parts.append(_pieces(words, ids[words.first:words.first + len(words)]))
+            parts.append((words.data, _pieces(words, ids[words.first:words.first + len(words)])))
             size += len(words.data)
             if size >= TOGETHER:
                 yield _blocks(parts, shards)
@@ -106,15 +118,39 @@ def _deal(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
         yield _blocks(parts, shards)
 
 
-def _shared(pieces: pa.Table) -> pa.Table:
-    """Pieces whose anchor at least two documents have."""
-    anchor, doc = pieces["anchor"].to_numpy(), pieces["doc"].to_numpy()
+def _read(block: bytes, columns: list[int] | None = None) -> pa.Table:
+    return pa.ipc.open_stream(block, options=pa.ipc.IpcReadOptions(included_fields=columns)).read_all()
+
+
+def _some(pieces: pa.Table, keep: np.ndarray) -> pa.Table:
+    """The pieces to keep, without texts that only others have."""
+    kept = pieces.filter(pa.array(keep)).combine_chunks()
+    if not len(kept):
+        return kept.slice(0, 0).set_column(3, "text", pa.array([], pieces["text"].type))
+    text = kept["text"].combine_chunks()
+    used, code = np.unique(text.indices.to_numpy(), return_inverse=True)
+    return kept.set_column(3, "text", pa.DictionaryArray.from_arrays(
+        pa.array(code.astype(np.int32)), text.dictionary.take(pa.array(used))))
+
+
+def _shared(blocks: list[bytes]) -> Iterator[pa.Table]:
+    """Pieces of a shard whose anchor at least two documents have, all pieces of some anchors at a time."""
+    keys = [_read(block, [0, 1]) for block in blocks]
+    ends = np.cumsum([len(k) for k in keys])
+    keys = pa.concat_tables(keys)
+    anchor, doc = keys["anchor"].to_numpy(), keys["doc"].to_numpy()
     order = np.argsort(anchor, kind="stable")
     starts = np.flatnonzero(np.concatenate([[True], np.diff(anchor[order]) != 0]))
     several = np.minimum.reduceat(doc[order], starts) < np.maximum.reduceat(doc[order], starts)
     keep = np.empty(len(order), bool)
     keep[order] = np.repeat(several, np.diff(np.append(starts, len(order))))
-    return pieces.filter(pa.array(keep))
+    groups = int(np.count_nonzero(keep)) // SEARCHED + 1
+    del keys, doc, order
+    tables = [_some(_read(block), own) for block, own in zip(blocks, np.split(keep, ends[:-1]), strict=True)]
+    for group in range(groups):
+        pieces = pa.concat_tables([_some(t, t["anchor"].to_numpy() % groups == group) for t in tables])
+        if len(pieces):
+            yield pieces.unify_dictionaries().combine_chunks()
 
 
 def first_documents(symbols: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -150,11 +186,6 @@ def _spans(pieces: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     Equal pieces are searched once; what was found is then laid over their copies, some at a time.
     """
-    if not len(pieces):
-        return
-    pieces = _shared(pieces).unify_dictionaries().combine_chunks()
-    if not len(pieces):
-        return
     doc, start, text = pieces["doc"].to_numpy(), pieces["start"].to_numpy(), pieces["text"].combine_chunks()
     used, code = np.unique(text.indices.to_numpy(), return_inverse=True)
     hashes, sizes = [], []
@@ -198,15 +229,28 @@ def _search(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Recor
     for batch in batches:
         for shard, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             blocks[shard].append(block)
+    found, size = [], 0
     for shard in list(blocks):
-        for doc, spans in _spans(pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in blocks.pop(shard)])):
-            part = (mix(doc.astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            numbers, at = np.unique(part[order], return_index=True)
-            rows = np.concatenate([doc[order, None], spans[order]], axis=1)
-            yield pa.record_batch([pa.array(numbers), pa.array(
-                [rows[i:j].tobytes() for i, j in zip(at, np.append(at[1:], len(rows)), strict=True)], pa.binary())],
-                names=["part", "found"])
+        for pieces in _shared(blocks.pop(shard)):
+            for doc, spans in _spans(pieces):
+                found.append(np.concatenate([doc[:, None], spans], axis=1))
+                size += len(doc)
+                if size >= FOUND:
+                    yield _by_part(np.concatenate(found), shards)
+                    found, size = [], 0
+    if found:
+        yield _by_part(np.concatenate(found), shards)
+
+
+def _by_part(rows: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Rows of document and span, packed by the part that the document belongs to."""
+    part = (mix(rows[:, 0].astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    numbers, at = np.unique(part[order], return_index=True)
+    rows = rows[order]
+    return pa.record_batch([pa.array(numbers), pa.array(
+        [rows[i:j].tobytes() for i, j in zip(at, np.append(at[1:], len(rows)), strict=True)], pa.binary())],
+        names=["part", "found"])
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -125,6 +126,22 @@ def test_passages_equal_brute_force(docs, texts):
         assert (row.text or "") == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_one_shard_is_searched_with_several_small_indexes(monkeypatch):
+    # Made-up texts, each there twice, so that every piece is shared.
+    rng, sizes, build = random.Random(3), [], passages.FMIndex
+    texts = [shuffled_text(rng, 200) for _ in range(60)]
+    monkeypatch.setattr(passages, "SEARCHED", 200, raising=False)
+    monkeypatch.setattr(passages, "FMIndex", lambda text, window: sizes.append(len(text)) or build(text, window))
+    rows = pa.record_batch([pa.array(range(120)), pa.array(texts + texts)], names=["doc_id", "text"])
+    found = passages._gather(passages._search(passages._deal(iter([rows]), 1), 1))
+    covered = {}
+    for batch in found:
+        for doc, spans in zip(batch["id"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+            covered[doc] = {k for i, j in zip(spans[::2], spans[1::2], strict=True) for k in range(i, j)}
+    assert covered == {doc: set(range(200)) for doc in range(60, 120)}
+    assert len(sizes) > 10 and max(sizes) < sum(sizes) / 4
+
+
 def test_untouched_texts_keep_their_blanks(docs, texts):
     for row in passages.remove_repeated_passages(docs).filter("n_removed = 0").collect():
         assert row.text == texts[row.doc_id]
