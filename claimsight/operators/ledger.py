@@ -36,6 +36,15 @@ def first_versions(lines: DataFrame) -> DataFrame:
     return lines.join(oldest, ["archive", "archive_modified"], "left_semi")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """The same lines, dealt out by their values, so that equal ones meet.
+
+    Hardly any lines are equal, so grouping them first where they are read would hold a whole file split in memory and
+    save nothing.  Grouped after this, a task holds one shuffle partition.
+    """
+    return lines.repartition(*lines.columns)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once.
 
@@ -47,7 +56,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     missing = [c for c in LINE_KEY if c not in lines.columns]
     if missing:
         raise ValueError(f"distinct_lines needs the line key columns, missing {missing}")
-    return lines.distinct()
+    return spread_lines(lines).distinct()
 
 
 def claim_accounts(lines: DataFrame, *prefixes: str) -> DataFrame:

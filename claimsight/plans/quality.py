@@ -18,6 +18,7 @@ from claimsight.operators.ledger import (
     distinct_lines,
     latest_versions,
     registry_by_number,
+    spread_lines,
     typed_lines,
 )
 from claimsight.operators.numbering import number_rows
@@ -55,12 +56,12 @@ def ledger_parse_quarantine(ledger: DataFrame) -> DataFrame:
 
 def duplicate_ledger_lines(ledger: DataFrame) -> DataFrame:
     """Lines delivered more than once, every archive version, with their number of copies."""
-    return ledger.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    return spread_lines(ledger.select(*LINE_KEY)).groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 
 def number_ledger_rows(ledger: DataFrame) -> DataFrame:
     """Number all distinct lines 0, 1, ... in file order (version, archive, member, line)."""
-    keys = ledger.select(*LINE_KEY).distinct()
+    keys = distinct_lines(ledger.select(*LINE_KEY))
     return number_rows(keys, ["archive_modified", "archive", "member", "line_no"], name="row_number", start=0)
 
 

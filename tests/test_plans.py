@@ -5,8 +5,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from claimsight.operators.ledger import distinct_lines
 from claimsight.plans.claims import quarterly_claims_by_insurer_job, top_insurers_per_state_job
 from claimsight.plans.expenses import consolidate_expenses_job, insurer_expense_ranking_job
+from claimsight.plans.quality import duplicate_ledger_lines
 from claimsight.plans.warehouse import expenses_for_period, expenses_for_tax_id, store_bucketed, store_by_period
 from claimsight.session import fresh_dir
 
@@ -86,3 +88,12 @@ def test_consolidation_reads_claim_lines_once(spark, small_dir):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("StringStartsWith(CD_CONTA_CONTABIL") == 1
+
+
+def test_lines_are_dealt_out_before_they_are_grouped(spark):
+    df = spark.createDataFrame([("a", "v", "m", i % 3, "x") for i in range(9)],
+                               "archive string, archive_modified string, member string, line_no long, DATA string")
+    for grouped, rows in ((distinct_lines(df), 3), (duplicate_ledger_lines(df), 3)):
+        plan = plan_text(grouped)
+        assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+        assert grouped.count() == rows
