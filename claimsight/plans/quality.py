@@ -146,7 +146,7 @@ def ledger_quality_by_archive(ledger: DataFrame, insurers: DataFrame) -> DataFra
     # Copies of a line are whole-row duplicates: grouping by the columns used
     # counts them with a hash aggregation.
     used = [*LINE_KEY, "DATA", "REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_INICIAL", "VL_SALDO_FINAL"]
-    per_line = ledger.groupBy(*used).agg(F.count(F.lit(1)).alias("_copies"))
+    per_line = spread_lines(ledger.select(*used)).groupBy(*used).agg(F.count(F.lit(1)).alias("_copies"))
     t = typed_lines(per_line)
     known = registry_by_number(insurers).distinct().withColumn("_known", F.lit(True))
     t = t.join(known, "registration", "left")

@@ -1,5 +1,6 @@
 """Physical plans: pushdown, pruning, no Python in the hot path, bounded planning time."""
 
+import re
 import time
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from claimsight.operators.ledger import distinct_lines
 from claimsight.plans.claims import quarterly_claims_by_insurer_job, top_insurers_per_state_job
 from claimsight.plans.expenses import consolidate_expenses_job, insurer_expense_ranking_job
-from claimsight.plans.quality import duplicate_ledger_lines
+from claimsight.plans.quality import duplicate_ledger_lines, ledger_quality_by_archive_job
 from claimsight.plans.warehouse import expenses_for_period, expenses_for_tax_id, store_bucketed, store_by_period
 from claimsight.session import fresh_dir
 
@@ -97,3 +98,9 @@ def test_lines_are_dealt_out_before_they_are_grouped(spark):
         plan = plan_text(grouped)
         assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
         assert grouped.count() == rows
+
+
+def test_archive_quality_groups_lines_after_they_are_dealt_out(spark, small_dir):
+    plan = plan_text(ledger_quality_by_archive_job(spark, small_dir))
+    below = re.findall(r"Exchange hashpartitioning\([^\n]*line_no[^\n]*\n([^\n]*)", plan)
+    assert below and not any("HashAggregate" in line for line in below)
