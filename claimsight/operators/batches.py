@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.sources.paths import has_data
+from claimsight.sources.paths import has_data, remove_folder
 
 _LOG = "batch string, replaces array<string>"
 
@@ -65,8 +65,6 @@ class BatchTable:
 
     def remove_replaced(self) -> None:
         """Delete the files of replaced batches that this object wrote, once nobody reads them any more."""
-        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
         for batch in self._written - set(self.batches()):
-            folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/batch={batch}")
-            folder.getFileSystem(conf).delete(folder, True)
+            remove_folder(self.spark, f"{self.path}/data/batch={batch}")
         self._written &= set(self.batches())

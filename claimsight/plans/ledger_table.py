@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsight.operators.batches import BatchTable
 from claimsight.plans.quality import ledger_line_parsing
-from claimsight.session import fresh_dir
+from claimsight.session import checkpoint_root, fresh_dir
+from claimsight.sources.paths import remove_folder
 from claimsight.sources.tables import read_table
 
 LINES = ("archive string, archive_modified timestamp, member string, line_no bigint, registration bigint, account string, "
@@ -23,14 +24,22 @@ def ledger_table(spark: SparkSession, path: str) -> BatchTable:
 def append_versions(table: BatchTable, ledger: DataFrame) -> int:
     """Append each archive version that the table lacks, the oldest first; returns how many.
 
+    The missing versions' lines are first laid apart in one pass, a folder for each, so an append reads only its own.
     A run that stopped is carried on by the next one: what was appended is in the table, the rest is still missing.
     """
+    checkpoint_root(table.spark)
     missing = ledger.select(*_VERSION).distinct().join(table.read().select(*_VERSION).distinct(), _VERSION, "left_anti")
-    versions = missing.orderBy(*_VERSION).collect()
-    for version in versions:
-        lines = ledger.filter((F.col("archive") == version["archive"]) & (F.col("archive_modified") == version["archive_modified"]))
-        table.append(ledger_line_parsing(lines))
-    return len(versions)
+    numbered = missing.dropna().select("*", F.row_number().over(Window.orderBy(*_VERSION)).alias("version")).checkpoint()
+    if not (versions := numbered.count()):
+        return 0
+    apart = fresh_dir(table.spark, "ledger-versions")
+    lines = ledger.drop("DESCRICAO").join(F.broadcast(numbered), _VERSION)
+    lines.hint("rebalance", "version").write.partitionBy("version").parquet(f"{apart}/lines")
+    schema = lines.drop("version").schema
+    for version in range(1, versions + 1):
+        table.append(ledger_line_parsing(table.spark.read.schema(schema).parquet(f"{apart}/lines/version={version}")))
+    remove_folder(table.spark, apart)
+    return versions
 
 
 def quarters_stored(table: BatchTable) -> DataFrame:

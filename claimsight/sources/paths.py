@@ -21,3 +21,9 @@ def has_data(spark: SparkSession, path: str) -> bool:
         return False
     return any(not s.getPath().getName().startswith(("_", ".")) or "=" in s.getPath().getName()
                for s in fs.listStatus(hpath))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made, with all that is in it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -70,6 +70,17 @@ def test_a_merge_limits_rows_per_file_and_a_stopped_run_is_carried_on(spark, odd
     assert all(r.files <= -(-r.lines // 1000) for r in merged)
 
 
+def test_each_append_reads_only_its_own_version(spark, odd_dir, monkeypatch):
+    ledger = spark.read.parquet(f"{odd_dir}/ledger_lines.parquet")
+    names = sorted(r[0] for r in ledger.select("archive").distinct().collect())[:2]
+    table = ledger_table(spark, fresh_dir(spark, "t_apart"))
+    files, append = [], table.append
+    monkeypatch.setattr(table, "append", lambda rows: (files.append(set(rows.inputFiles())), append(rows)))
+    count = append_versions(table, ledger.filter(F.col("archive").isin(names)))
+    assert count == len(table.batches()) == len(files) > 1
+    assert all(files) and len(set().union(*files)) == sum(map(len, files))
+
+
 def test_versions_are_carried_forward(spark):
     day = datetime.date
     versions = spark.createDataFrame(
