@@ -17,14 +17,17 @@ LINE_KEY = ["archive", "archive_modified", "member", "line_no"]
 LEDGER_COLUMNS = ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL"]
 # Ledger account codes of claim expenses start with this prefix.
 CLAIM_PREFIX = "411"
+#: Stored bytes of ledger lines that one task groups, a few hundred thousand lines.
+TASK_BYTES = 4 << 20
 
 
 def latest_versions(lines: DataFrame, archive: str = "archive", version: str = "archive_modified") -> DataFrame:
     """Keep only the lines of each archive's newest version.
 
     The newest version per archive is a small aggregate (one row per archive)
-    that the lines are semi-joined against, so the lines themselves are never
-    shuffled by archive, which would put a whole quarter in one task.
+    that the lines are semi-joined against.  It is broadcast whatever Spark
+    expects its size to be, so the lines themselves are never shuffled by
+    archive, which would put a whole quarter in one task.
     """
     newest = lines.groupBy(archive).agg(F.max(version).alias(version))
     return lines.join(newest, [archive, version], "left_semi")
@@ -36,17 +39,28 @@ def first_versions(lines: DataFrame) -> DataFrame:
     return lines.join(oldest, ["archive", "archive_modified"], "left_semi")
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """The same lines, dealt out by their values, so that equal ones meet.
+def line_tasks(lines: DataFrame) -> int | None:
+    """Tasks that group ``lines`` in little memory each, by the size Spark expects of them.
+
+    None where that is no more than a shuffle has anyway, or where the size is not known, as for lines not read from files.
+    """
+    size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = -(-size // TASK_BYTES)
+    return tasks if int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) < tasks < 1 << 20 else None
+
+
+def spread_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """The same lines, dealt out by the columns ``by``, or by all their values, so that equal ones meet.
 
     Hardly any lines are equal, so grouping them first where they are read would hold a whole file split in memory and
-    save nothing.  Grouped after this, a task holds one shuffle partition.
+    save nothing.  Grouped after this, a task holds one shuffle partition.  A longer ledger is dealt out to more of them.
     """
-    return lines.repartition(*lines.columns)
+    tasks = line_tasks(lines)
+    return lines.repartition(*([tasks] if tasks else []), *(by or lines.columns))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once.
+def distinct_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """Each line once, dealt out by the columns ``by``, so that grouping by these needs no further shuffle.
 
     Repeated deliveries of a line are whole-row copies, so a plain
     ``distinct`` over the (already projected) columns, which must include the
@@ -56,7 +70,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     missing = [c for c in LINE_KEY if c not in lines.columns]
     if missing:
         raise ValueError(f"distinct_lines needs the line key columns, missing {missing}")
-    return spread_lines(lines).distinct()
+    return spread_lines(lines, *by).distinct()
 
 
 def claim_accounts(lines: DataFrame, *prefixes: str) -> DataFrame:
