@@ -30,13 +30,13 @@ def latest_versions(lines: DataFrame, archive: str = "archive", version: str = "
     archive, which would put a whole quarter in one task.
     """
     newest = lines.groupBy(archive).agg(F.max(version).alias(version))
-    return lines.join(newest, [archive, version], "left_semi")
+    return lines.join(F.broadcast(newest), [archive, version], "left_semi")
 
 
 def first_versions(lines: DataFrame) -> DataFrame:
     """Keep only the lines of each archive's oldest version, the ledger before anything was republished."""
     oldest = lines.groupBy("archive").agg(F.min("archive_modified").alias("archive_modified"))
-    return lines.join(oldest, ["archive", "archive_modified"], "left_semi")
+    return lines.join(F.broadcast(oldest), ["archive", "archive_modified"], "left_semi")
 
 
 def line_tasks(lines: DataFrame) -> int | None:
