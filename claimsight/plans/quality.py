@@ -71,23 +71,17 @@ def restated_lines(ledger: DataFrame) -> DataFrame:
     w = Window.partitionBy("archive").orderBy(F.col("archive_modified").desc())
     ranked = versions.withColumn("_v", F.row_number().over(w)).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("archive"))).filter((F.col("_n") >= 2) & (F.col("_v") <= 2))
-    lines = distinct_lines(ledger.drop("DESCRICAO").join(ranked.select("archive", "archive_modified"), ["archive", "archive_modified"],
-                                       "left_semi")).join(ranked.select("archive", "archive_modified", "_v"),
-                                                          ["archive", "archive_modified"])
-    grouped = lines.groupBy("archive", "_v", "REG_ANS", "CD_CONTA_CONTABIL", "DATA").agg(
-        F.sum(locale_amount(F.col("VL_SALDO_FINAL"))).alias("value"), F.count(F.lit(1)).alias("n"))
-    latest = grouped.filter(F.col("_v") == 1).alias("l")
-    previous = grouped.filter(F.col("_v") == 2).alias("p")
+    current = ledger.drop("DESCRICAO").join(
+        F.broadcast(ranked.select("archive", "archive_modified")), ["archive", "archive_modified"], "left_semi")
     keys = ["archive", "REG_ANS", "CD_CONTA_CONTABIL", "DATA"]
-    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]
-    both = latest.join(previous, cond, "full_outer")
-    out = both.select(
-        *[F.coalesce(F.col(f"l.{k}"), F.col(f"p.{k}")).alias(k) if k != "DATA" else
-          F.when(F.col("l._v").isNotNull(), F.col("l.DATA")).otherwise(F.col("p.DATA")).alias("DATA") for k in keys],
-        F.col("p.value").cast(MONEY).alias("previous_value"), F.col("l.value").cast(MONEY).alias("latest_value"),
-        F.coalesce(F.col("p.n"), F.lit(0)).alias("previous_lines"), F.coalesce(F.col("l.n"), F.lit(0)).alias("latest_lines"),
-    )
-    return out.filter(~F.col("previous_value").eqNullSafe(F.col("latest_value")))
+    # Both versions of a group's lines meet in one task.
+    lines = distinct_lines(current, *keys).join(
+        F.broadcast(ranked.select("archive", "archive_modified", "_v")), ["archive", "archive_modified"])
+    amount, latest = locale_amount(F.col("VL_SALDO_FINAL")), F.col("_v") == 1
+    return lines.groupBy(*keys).agg(
+        F.sum(F.when(~latest, amount)).cast(MONEY).alias("previous_value"), F.sum(F.when(latest, amount)).cast(MONEY).alias("latest_value"),
+        F.count_if(~latest).alias("previous_lines"), F.count_if(latest).alias("latest_lines"),
+    ).filter(~F.col("previous_value").eqNullSafe(F.col("latest_value")))
 
 
 def _reported_vs_archive(lines: DataFrame) -> DataFrame:

@@ -42,3 +42,11 @@ def test_versions_are_broadcast_whatever_their_expected_size(spark, lines):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_restated_groups_are_compared_in_one_grouping(lines):
+    found = restated_lines(lines)
+    assert {(r.CD_CONTA_CONTABIL, r.DATA, *map(str, r[4:])) for r in found.collect()} == {
+        ("411", "2024-03-31", "10.00", "12.00", "1", "1"), ("4111", None, "5.00", "6.00", "1", "1"),
+        ("4112", "2024-03-31", "2.00", "None", "1", "0")}
+    assert "FullOuter" not in found._jdf.queryExecution().executedPlan().toString()
