@@ -105,9 +105,10 @@ def parent_child_double_count(ledger: DataFrame) -> DataFrame:
     Each code is matched to its candidate parents by its own prefixes, an
     equi-join, so no group ever forms all pairs of its codes.
     """
-    lines = distinct_lines(claim_accounts(latest_versions(ledger.drop("DESCRICAO"))))
+    keys = ["archive", "REG_ANS", "DATA", "CD_CONTA_CONTABIL"]
+    lines = distinct_lines(claim_accounts(latest_versions(ledger.drop("DESCRICAO"))), *keys)
     amount = locale_amount(F.col("VL_SALDO_FINAL"))
-    per_code = lines.groupBy("archive", "REG_ANS", "DATA", "CD_CONTA_CONTABIL").agg(
+    per_code = lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(amount > 0, amount)).alias("pos"))
     code = F.col("CD_CONTA_CONTABIL")
     children = per_code.select(

@@ -44,6 +44,16 @@ def test_versions_are_broadcast_whatever_their_expected_size(spark, lines):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [balance_movement, parent_child_double_count])
+def test_a_longer_ledger_is_dealt_out_to_more_tasks(lines, monkeypatch, job):
+    expected = {tuple(r) for r in job(lines).collect()}
+    assert not dealt_to(job(lines))
+    monkeypatch.setattr(ledger, "TASK_BYTES", 100)
+    found = job(lines)
+    assert min(dealt_to(found)) > 8
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_restated_groups_are_compared_in_one_grouping(lines):
     found = restated_lines(lines)
     assert {(r.CD_CONTA_CONTABIL, r.DATA, *map(str, r[4:])) for r in found.collect()} == {
