@@ -44,7 +44,7 @@ def test_versions_are_broadcast_whatever_their_expected_size(spark, lines):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("job", [account_code_catalog, balance_movement, parent_child_double_count])
+@pytest.mark.parametrize("job", [account_code_catalog, ledger_parse_quarantine, balance_movement, parent_child_double_count])
 def test_a_longer_ledger_is_dealt_out_to_more_tasks(lines, monkeypatch, job):
     expected = {tuple(r) for r in job(lines).collect()}
     assert not dealt_to(job(lines))
