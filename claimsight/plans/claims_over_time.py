@@ -44,9 +44,10 @@ def filing_compliance(ledger: DataFrame, releases: DataFrame) -> DataFrame:
     both days, without a line; ``unlisted``: lines, but in the registry on neither day; ``inactive``: lines, but active on
     neither day.
     """
-    lines = latest_versions(ledger).select("archive", "archive_modified", "member", "line_no", "DATA", "REG_ANS", *[
-        F.lit(None).cast("string").alias(c) for c in ("VL_SALDO_INICIAL", "VL_SALDO_FINAL")])
-    filed = typed_lines(distinct_lines(lines)).filter("registration is not null and ANO is not null").groupBy(
+    lines = distinct_lines(latest_versions(ledger).select("archive", "archive_modified", "member", "line_no", "DATA", "REG_ANS"))
+    # Columns of one value are added last: with them Spark would shuffle the lines again before removing copies.
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in ("VL_SALDO_INICIAL", "VL_SALDO_FINAL")})
+    filed = typed_lines(lines).filter("registration is not null and ANO is not null").groupBy(
         "registration", F.col("ANO").cast("int").alias("ANO"), F.col("TRIMESTRE").cast("int").alias("TRIMESTRE")).agg(
         F.count(F.lit(1)).alias("lines"))
     versions = _registry_versions(releases)

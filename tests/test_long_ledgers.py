@@ -54,6 +54,18 @@ def test_a_longer_ledger_is_dealt_out_to_more_tasks(lines, monkeypatch, job):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_filings_of_a_longer_ledger_are_dealt_out_to_more_tasks(spark, lines, monkeypatch):
+    releases = spark.createDataFrame([("2023-12-31", "7", "1", "A", "k", "SP", None, "ATIVA")], (
+        "release_date string, REGISTRO_OPERADORA string, CNPJ string, Razao_Social string, Modalidade string, UF string, "
+        "Data_Registro_ANS string, situacao string")).selectExpr("cast(release_date as date) release_date", "* except (release_date)")
+    monkeypatch.setattr(ledger, "TASK_BYTES", 100)
+    found = filing_compliance(lines, releases)
+    assert min(dealt_to(found)) > 8
+    # Lines are shuffled once only: no second exchange has their numbers.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^\n]*line_no[^\n]*ENSURE_REQUIREMENTS", plan)
+
+
 def test_restated_groups_are_compared_in_one_grouping(lines):
     found = restated_lines(lines)
     assert {(r.CD_CONTA_CONTABIL, r.DATA, *map(str, r[4:])) for r in found.collect()} == {
