@@ -42,11 +42,15 @@ def first_versions(lines: DataFrame) -> DataFrame:
 def line_tasks(lines: DataFrame) -> int | None:
     """Tasks that group ``lines`` in little memory each, by the size Spark expects of them.
 
-    None where that is no more than a shuffle has anyway, or where the size is not known, as for lines not read from files.
+    None where every core has less than one such task to do anyway, or where the size is not known, as for lines not read
+    from files.  Otherwise the number must be given even if a shuffle has more partitions: adaptive execution would merge
+    those into a few large ones, and a task's memory would grow with the ledger.
     """
     size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = -(-size // TASK_BYTES)
-    return tasks if int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) < tasks < 1 << 20 else None
+    spark = lines.sparkSession
+    least = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return tasks if least < tasks < 1 << 20 else None
 
 
 def spread_lines(lines: DataFrame, *by: str) -> DataFrame:

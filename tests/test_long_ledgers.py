@@ -54,6 +54,19 @@ def test_a_longer_ledger_is_dealt_out_to_more_tasks(lines, monkeypatch, job):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("job", [account_code_catalog])
+def test_tasks_stay_small_where_a_shuffle_has_more_partitions(spark, lines, monkeypatch, job):
+    # Partitions without a given number would be merged into a few large ones.
+    monkeypatch.setattr(ledger, "TASK_BYTES", 100)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        found = dealt_to(job(lines))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found and 4 < min(found) < 5000
+
+
 def test_filings_of_a_longer_ledger_are_dealt_out_to_more_tasks(spark, lines, monkeypatch):
     releases = spark.createDataFrame([("2023-12-31", "7", "1", "A", "k", "SP", None, "ATIVA")], (
         "release_date string, REGISTRO_OPERADORA string, CNPJ string, Razao_Social string, Modalidade string, UF string, "
