@@ -54,7 +54,7 @@ def test_a_longer_ledger_is_dealt_out_to_more_tasks(lines, monkeypatch, job):
     assert {tuple(r) for r in found.collect()} == expected
 
 
-@pytest.mark.parametrize("job", [account_code_catalog])
+@pytest.mark.parametrize("job", [account_code_catalog, ledger_parse_quarantine])
 def test_tasks_stay_small_where_a_shuffle_has_more_partitions(spark, lines, monkeypatch, job):
     # Partitions without a given number would be merged into a few large ones.
     monkeypatch.setattr(ledger, "TASK_BYTES", 100)
