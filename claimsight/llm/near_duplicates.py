@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.llm.words import Words, iter_words, mix, odd_constants, windows
-from claimsight.operators.components import star_components
-from claimsight.session import checkpoint_root
+from claimsight.operators.components import both_ways, star_components
+from claimsight.session import checkpoint_root, freed_shuffles
 
 SHINGLE_WORDS = 5
 BANDS = 40
@@ -190,8 +190,10 @@ class _Verifier:
     def __init__(self, texts: DataFrame, sketches: DataFrame, members: DataFrame, percent: int):
         """``members`` holds the ids of all documents that may occur in a pair."""
         self.percent = percent
-        self.sketches = sketches.select("id", "bands", "signature")
-        self.sets = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
+        ids = members.select("id").distinct()
+        # Most documents share no bucket: the sketches of the others are picked once, not for every comparison.
+        self.sketches = sketches.select("id", "bands", "signature").join(ids, "id", "left_semi").checkpoint()
+        self.sets = texts.join(ids, "id", "left_semi").mapInArrow(
             _full_sets, _SETS).dropDuplicates(["id"]).checkpoint()
         # Four standard errors below the threshold: of pairs right at it, fewer than one in ten thousand are lost.
         share = percent / 100
@@ -218,7 +220,7 @@ class _Verifier:
         """
         least, percent = self.least, self.percent
         main = parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-        signed = apart.join(self.sketches, "id").join(main, "bucket").select(
+        signed = apart.join(main, "bucket").join(self.sketches, "id").select(
             "bucket", "id", "part", "signature", F.slice("bands", F.lit(1), F.col("band")).alias("earlier"),
             (F.col("part") != F.col("main")).alias("apart")).checkpoint()
 
@@ -251,33 +253,35 @@ def _group_links(members: DataFrame, verify: _Verifier) -> DataFrame:
     """
     links = tried = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     apart, before = members.withColumn("part", F.col("id")), None
+    # Links are few: adding those of each turn must not add tasks to all later steps.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for turn in count():
-        # Pairs of one bucket that are still in different parts, counted without listing them.
-        parts = apart.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+        rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
+        parts = apart.groupBy("bucket", "part").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct(rank.alias("rank"), F.col("id").alias("other"))).alias("first"))
+        # Pairs of one bucket that are still in different parts, counted without listing them, and the bucket's pivot.
         open_buckets = parts.groupBy("bucket").agg(
-            F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs")).filter("pairs > 0").checkpoint()
+            F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs"),
+            F.min(F.struct("first", F.col("part").alias("other_part"))).alias("pivot")).filter("pairs > 0").checkpoint()
         pairs = open_buckets.agg(F.sum("pairs")).first()[0]
         if not pairs:
             return links
-        apart = apart.join(open_buckets.select("bucket"), "bucket").checkpoint()
+        apart = apart.join(open_buckets.select("bucket", "pivot.first.other", "pivot.other_part"), "bucket").checkpoint()
         # Pivots pay as long as each halves what is left; then the rest is compared block by block.
         last = before is not None and 2 * pairs > before
         before = pairs
         if last:
-            return links.unionByName(verify.across_parts(apart, parts)).checkpoint()
-        rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-        pivot = apart.groupBy("bucket").agg(F.min(F.struct(
-            rank.alias("rank"), F.col("id").alias("other"), F.col("part").alias("other_part"))).alias("p"))
-        fresh = apart.join(pivot.select("bucket", "p.*"), "bucket").filter("part <> other_part").select(
+            parts = apart.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+            return links.unionByName(verify.across_parts(apart, parts)).coalesce(tasks).checkpoint()
+        fresh = apart.filter("part <> other_part").select(
             F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         fresh = fresh.distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-        links = links.unionByName(verify(fresh)).checkpoint()
+        links = links.unionByName(verify(fresh)).coalesce(tasks).checkpoint()
         tried = tried.unionByName(fresh)
         # Documents with the same smallest neighbour are connected; what one step leaves apart is compared again.
-        nearest = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(
-            F.col("a").alias("id")).agg(F.min("b").alias("nearest"))
-        apart = apart.drop("part").join(nearest, "id", "left").select(
-            "bucket", "band", "id", F.least("id", "nearest").alias("part"))
+        nearest = both_ways(links).groupBy(F.col("hub").alias("id")).agg(F.min("far").alias("nearest"))
+        apart = apart.select("bucket", "band", "id").join(nearest, "id", "left").select(
+            "bucket", "band", "id", F.least("id", "nearest").alias("part")).checkpoint()
     raise AssertionError("unreachable")
 
 
@@ -293,15 +297,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = texts.filter("id is not null").mapInArrow(_sketch, _SKETCH).checkpoint()
-    same_set = ["set_hash", "shingles"]
-    merged = sketches.groupBy(*same_set).agg(F.min("id").alias("id"))
-    lone = sketches.join(merged.select("id"), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "signature")
-    dealt = lone.select("id", F.posexplode("bands").alias("band", "bucket"))
-    shared = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    members = dealt.join(shared, "bucket").checkpoint()
-    links = _group_links(members, _Verifier(texts, lone, members, percent))
-    groups = merged.join(star_components(links), F.col("id") == F.col("node"), "left").select(
+    with freed_shuffles(docs.sparkSession):
+        sketches = texts.filter("id is not null").mapInArrow(_sketch, _SKETCH).checkpoint()
+        same_set = ["set_hash", "shingles"]
+        merged = sketches.groupBy(*same_set).agg(F.min("id").alias("id"))
+        lone = sketches.join(merged.select("id"), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "signature")
+        dealt = lone.select("id", F.posexplode("bands").alias("band", "bucket"))
+        shared = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
+        members = dealt.join(shared, "bucket").checkpoint()
+        links = _group_links(members, _Verifier(texts, lone, members, percent))
+        components = star_components(links)
+    groups = merged.join(components, F.col("id") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "id").alias("component_id"))
     grouped = sketches.select("id", *same_set).join(groups, same_set).select("id", "shingles", "component_id")
     return texts.select("id").join(grouped.dropDuplicates(["id"]), "id", "left").select(

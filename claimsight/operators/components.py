@@ -24,6 +24,12 @@ def _relink(ordered: DataFrame, lowest: DataFrame) -> DataFrame:
     return ordered.join(lowest, "hub").select(F.col("far").alias("a"), F.col("low").alias("b")).filter("a > b")
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Every link ``(a, b)`` as ``(hub, far)`` from either end, in one pass over the links."""
+    return links.select(F.inline(F.array(F.struct(F.col("a").alias("hub"), F.col("b").alias("far")),
+                                         F.struct(F.col("b").alias("hub"), F.col("a").alias("far")))))
+
+
 def star_components(links: DataFrame) -> DataFrame:
     """Components of the graph with undirected ``links`` ``(a, b)`` of any orderable type.
 
@@ -38,10 +44,8 @@ def star_components(links: DataFrame) -> DataFrame:
     before = None
     while before != (now := edges.select(state.alias("s")).first()["s"]):
         before = now
-        both = edges.select(F.col("a").alias("hub"), F.col("b").alias("far")).unionByName(
-            edges.select(F.col("b").alias("hub"), F.col("a").alias("far")))
-        lowest = both.groupBy("hub").agg(F.min("far").alias("low")).select("hub", F.least("hub", "low").alias("low"))
-        large = _relink(both.filter("far > hub"), lowest).distinct()
+        lowest = both_ways(edges).groupBy("hub").agg(F.min("far").alias("low")).select("hub", F.least("hub", "low").alias("low"))
+        large = _relink(edges.select(F.col("b").alias("hub"), F.col("a").alias("far")), lowest).distinct()
         down = large.select(F.col("a").alias("hub"), F.col("b").alias("far"))
         lowest = down.groupBy("hub").agg(F.min("far").alias("low"))
         own = lowest.select(F.col("hub").alias("a"), F.col("low").alias("b"))

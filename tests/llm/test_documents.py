@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -67,6 +68,19 @@ def test_near_duplicates_equal_brute_force(docs, texts):
         i: (len(sets[i]), group[i], group[i] == i) for i in range(len(sets))}
 
 
+def test_grouping_leaves_no_shuffle_files_behind(spark, docs):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    near_duplicates.near_duplicate_groups(docs)
+    end = time.monotonic() + 20
+    while (left := shuffle_files() - before) and time.monotonic() < end:
+        time.sleep(0.2)  # files are deleted in the background
+    assert not left
+
+
 def test_pairs_are_compared_in_the_first_band_they_really_share(spark):
     # Made-up sketches: all signature places agree, but only the last of all bands is equal.
     bands = near_duplicates.BANDS
